@@ -1,0 +1,3 @@
+"""DuckDB SQL stating exactly what some named queries return, over the same tables."""
+
+REFERENCE_SQL: dict[str, str] = {}
