@@ -25,7 +25,8 @@ def scan_song_files(spark: SparkSession, corpus: str, pattern: str = "*.h5") ->
     return (spark.read.format("binaryFile")
             .option("recursiveFileLookup", "true")
             .option("pathGlobFilter", pattern)
-            .load(corpus))
+            .load(corpus)
+            .withColumnRenamed("modificationTime", "modification_time"))
 
 
 def decode_once(files: DataFrame, columns: list[str] = SONGS_COLUMNS) -> DataFrame:

@@ -23,6 +23,7 @@ DEFAULT_CONF = {
     # more than a few hundred files in Python at once.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
