@@ -30,9 +30,15 @@ def squared_distance(x: Column, centre: list[float]) -> Column:
 
 
 def nearest(x: Column, centres: list[list[float]]) -> Column:
-    """0-based index of the nearest centre; the lowest index wins a tie."""
+    """0-based index of the nearest centre; the lowest index wins a tie.
+
+    The distance array is built once and reduced with a single ``array_min`` over
+    (distance, index) pairs, so each distance is computed exactly once per row.
+    """
     distances = F.array(*[squared_distance(x, c) for c in centres])
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    pairs = F.zip_with(distances, F.sequence(F.lit(0), F.lit(len(centres) - 1)),
+                       lambda d, i: F.struct(d.alias("d"), i.alias("i")))
+    return F.array_min(pairs).getField("i").cast("int")
 
 
 def nearest_distance(x: Column, centres: list[list[float]]) -> Column:

@@ -47,19 +47,26 @@ def with_silhouette(df: DataFrame, array: str = "scaled", cluster: str = "cluste
         if single_cluster == "error":
             raise ValueError("silhouette needs at least two non-empty clusters")
         return df.withColumn(output, F.lit(None).cast("double"))
+    ids = sorted(stats)
     x = F.col(array)
-    c = F.col(cluster)
-    norm = F.aggregate(x, F.lit(0.0).cast("double"), lambda s, v: s + v * v)
-    mean_to = {cid: norm - 2.0 * _dot(x, mu) + F.lit(q) for cid, (n, mu, q) in stats.items()}
-    own_mean = F.coalesce(*[F.when(c == cid, d) for cid, d in mean_to.items()])
-    own_n = F.coalesce(*[F.when(c == cid, F.lit(n)) for cid, (n, _, _) in stats.items()])
-    a = own_mean * own_n / (own_n - 1)
-    b = F.least(*[F.when(c != cid, d) for cid, d in mean_to.items()])
+    # Squared norm first, then the mean distance to every cluster, each computed once
+    # per row; Catalyst keeps these projections apart because later steps reference
+    # the arrays several times.
+    with_norm = df.withColumn("_xx", F.aggregate(x, F.lit(0.0).cast("double"),
+                                                  lambda s, v: s + v * v))
+    mean_to = [F.col("_xx") - 2.0 * _dot(x, stats[cid][1]) + F.lit(stats[cid][2]) for cid in ids]
+    with_d = with_norm.withColumn("_d", F.array(*mean_to))
+    pos = F.array_position(F.array(*[F.lit(cid) for cid in ids]), F.col(cluster)).cast("int")
+    own_n = F.element_at(F.array(*[F.lit(stats[cid][0]) for cid in ids]), pos).cast("double")
+    a = F.element_at(F.col("_d"), pos) * own_n / (own_n - 1.0)
+    others = F.filter(F.transform(F.col("_d"), lambda v, i: F.when(i != pos - 1, v)),
+                      lambda v: v.isNotNull())
+    b = F.array_min(others)
     s = (F.when(own_n <= 1, 0.0)
          .when(a < b, 1.0 - a / b)
          .when(a > b, b / a - 1.0)
          .otherwise(0.0))
-    return df.withColumn(output, s.cast("double"))
+    return with_d.withColumn(output, s.cast("double")).drop("_xx", "_d")
 
 
 def mean_silhouette(df: DataFrame, array: str = "scaled", cluster: str = "cluster",
