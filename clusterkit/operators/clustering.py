@@ -1,26 +1,28 @@
 """K-means on scaled feature vectors, with stable cluster numbering.
 
-Fitting uses MLlib's distributed k-means (k-means|| initialization, Lloyd
-iterations as Spark jobs). The fitted centres are model-sized (k x d doubles), so
-they are held on the driver and applied as column expressions: the nearest centre
-is found with JVM higher-order functions, ties going to the lower cluster id.
-
-Cluster ids are renumbered by each cluster's smallest training key, so a cluster's
-id does not depend on MLlib's internal ordering. Clusters no training row falls in
-are numbered last.
+Fitting and assignment use MLlib's distributed k-means (k-means|| initialization,
+Lloyd iterations as Spark jobs, nearest-centre search in compiled JVM code). The
+fitted centres are model-sized (k x d doubles).
+
+Cluster ids are renumbered by each cluster's smallest training key, so an id does
+not depend on MLlib's internal ordering: one aggregation over the training rows
+finds each cluster's smallest key, and a k-entry lookup maps MLlib's index to the
+new id. Clusters that no training row falls in are numbered last.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clusterkit.schema import KEY
 
+PREDICTION = "_kmeans_index"
+
 
 def squared_distance(x: Column, centre: list[float]) -> Column:
     """Squared Euclidean distance between an array column and a fixed point."""
@@ -29,30 +31,20 @@ def squared_distance(x: Column, centre: list[float]) -> Column:
     return F.aggregate(diffs, F.lit(0.0).cast("double"), lambda s, v: s + v)
 
 
-def nearest(x: Column, centres: list[list[float]]) -> Column:
-    """0-based index of the nearest centre; the lowest index wins a tie.
-
-    The distance array is built once and reduced with a single ``array_min`` over
-    (distance, index) pairs, so each distance is computed exactly once per row.
-    """
-    distances = F.array(*[squared_distance(x, c) for c in centres])
-    pairs = F.zip_with(distances, F.sequence(F.lit(0), F.lit(len(centres) - 1)),
-                       lambda d, i: F.struct(d.alias("d"), i.alias("i")))
-    return F.array_min(pairs).getField("i").cast("int")
-
-
-def nearest_distance(x: Column, centres: list[list[float]]) -> Column:
-    return F.array_min(F.array(*[squared_distance(x, c) for c in centres]))
-
-
 @dataclass(frozen=True)
 class ClusterModel:
-    """Centres ordered by cluster id, with the training rows each cluster holds."""
+    """A fitted k-means model with centres ordered by cluster id.
+
+    ``order[i]`` is the MLlib index of cluster i; ``train_sizes[i]`` the number of
+    training rows nearest to it.
+    """
 
     centres: tuple[tuple[float, ...], ...]
     train_sizes: tuple[int, ...]
     training_cost: float
     seed: int
+    model: KMeansModel
+    order: tuple[int, ...]
 
     @property
     def k(self) -> int:
@@ -62,11 +54,19 @@ class ClusterModel:
     def non_empty(self) -> list[int]:
         return [i for i, n in enumerate(self.train_sizes) if n > 0]
 
-    def assign(self, x: Column) -> Column:
-        return nearest(x, [list(c) for c in self.centres])
+    def cluster_of(self, index: Column) -> Column:
+        """Map MLlib's centre index to the cluster id."""
+        new_id = [0] * len(self.order)
+        for cid, idx in enumerate(self.order):
+            new_id[idx] = cid
+        return F.element_at(F.array(*[F.lit(i) for i in new_id]), index + 1).cast("int")
 
-    def distance(self, x: Column) -> Column:
-        return nearest_distance(x, [list(c) for c in self.centres])
+    def assign(self, df: DataFrame, vector: str = "features", output: str = "cluster"
+               ) -> DataFrame:
+        """Add ``output``: the id of the centre nearest to ``vector``."""
+        self.model.setFeaturesCol(vector).setPredictionCol(PREDICTION)
+        scored = self.model.transform(df)
+        return scored.withColumn(output, self.cluster_of(F.col(PREDICTION))).drop(PREDICTION)
 
     def centres_frame(self, spark: SparkSession, only_non_empty: bool = True) -> DataFrame:
         ids = self.non_empty if only_non_empty else range(self.k)
@@ -77,40 +77,47 @@ class ClusterModel:
         ])
         return spark.createDataFrame(rows, schema)
 
+    def save(self, path: str) -> None:
+        """Save the MLlib model and the id order under ``path``."""
+        self.model.write().overwrite().save(f"{path}/kmeans")
+        spark = SparkSession.getActiveSession()
+        rows = [(cid, idx, n) for cid, (idx, n) in enumerate(zip(self.order, self.train_sizes))]
+        spark.createDataFrame(rows, "cluster int, kmeans_index int, train_rows long") \
+            .coalesce(1).write.mode("overwrite").parquet(f"{path}/order")
 
-def fit_kmeans(train: DataFrame, k: int = 4, seed: int = 123, max_iter: int = 20,
-               tol: float = 1e-4, vector: str = "features", array: str = "scaled",
-               key: str = KEY) -> ClusterModel:
-    """Fit Euclidean k-means on ``vector`` and renumber clusters by smallest key.
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ClusterModel:
+        model = KMeansModel.load(f"{path}/kmeans")
+        rows = sorted(spark.read.parquet(f"{path}/order").collect(), key=lambda r: r["cluster"])
+        raw = [list(map(float, c)) for c in model.clusterCenters()]
+        order = tuple(r["kmeans_index"] for r in rows)
+        return cls(tuple(tuple(raw[i]) for i in order), tuple(r["train_rows"] for r in rows),
+                   float("nan"), -1, model, order)
 
-    ``train`` must hold the same values as an array column ``array`` (used for the
-    nearest-centre expression) and the key column.
-    """
+
+def fit_kmeans(train: DataFrame, k: int = 4, seed: int = 123, max_iter: int = 20,
+               tol: float = 1e-4, vector: str = "features", key: str = KEY) -> ClusterModel:
+    """Fit Euclidean k-means on ``vector`` and renumber clusters by smallest key."""
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol=vector,
-                   predictionCol="_kmeans_prediction", distanceMeasure="euclidean").fit(
-        train.select(vector))
+                   predictionCol=PREDICTION, distanceMeasure="euclidean").fit(train.select(vector))
     raw = [list(map(float, c)) for c in model.clusterCenters()]
     cost = float(model.summary.trainingCost)
-    stats = (train.select(F.col(key), nearest(F.col(array), raw).alias("_c"))
-             .groupBy("_c").agg(F.min(key).alias("_first"), F.count(F.lit(1)).alias("_n"))
+    stats = (model.transform(train.select(key, vector))
+             .groupBy(PREDICTION).agg(F.min(key).alias("_first"), F.count(F.lit(1)).alias("_n"))
              .collect())
-    by_index = {r["_c"]: (r["_first"], r["_n"]) for r in stats}
-    used = sorted((i for i in by_index), key=lambda i: (by_index[i][0] is None,
-                                                        by_index[i][0] or "", i))
+    by_index = {r[PREDICTION]: (r["_first"], r["_n"]) for r in stats}
+    used = sorted(by_index, key=lambda i: (by_index[i][0] is None, by_index[i][0] or "", i))
     order = used + [i for i in range(len(raw)) if i not in by_index]
     return ClusterModel(
         centres=tuple(tuple(raw[i]) for i in order),
         train_sizes=tuple(int(by_index[i][1]) if i in by_index else 0 for i in order),
         training_cost=cost,
         seed=seed,
+        model=model,
+        order=tuple(order),
     )
 
 
-def training_cost(train: DataFrame, model: ClusterModel, array: str = "scaled") -> DataFrame:
-    """Sum over rows of the squared distance to the nearest centre, as a one-row frame."""
-    return train.agg(F.sum(model.distance(F.col(array))).alias("training_cost"))
-
-
 def multi_start(train: DataFrame, k: int = 4, seeds: tuple[int, ...] = (123, 124, 125, 126, 127),
                 **kwargs) -> list[ClusterModel]:
     """One fit per seed; the caller keeps the lowest cost, ties to the lower seed."""

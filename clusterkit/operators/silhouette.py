@@ -11,6 +11,7 @@ ClusteringEvaluator uses, but it also yields per-row and per-cluster values.
 
 from __future__ import annotations
 
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,6 +77,23 @@ def mean_silhouette(df: DataFrame, array: str = "scaled", cluster: str = "cluste
     return scored.agg(F.avg("silhouette").alias("silhouette"))
 
 
+def mean_silhouette_value(df: DataFrame, vector: str = "features", cluster: str = "cluster",
+                          single_cluster: str = "null") -> float | None:
+    """Mean silhouette computed by MLlib's evaluator from per-cluster statistics.
+
+    The evaluator runs the same estimator as ``with_silhouette`` in compiled JVM
+    code; with one non-empty cluster the result is None or an error.
+    """
+    n_clusters = df.select(cluster).distinct().limit(2).count()
+    if n_clusters < 2:
+        if single_cluster == "error":
+            raise ValueError("silhouette needs at least two non-empty clusters")
+        return None
+    evaluator = ClusteringEvaluator(featuresCol=vector, predictionCol=cluster,
+                                    metricName="silhouette", distanceMeasure="squaredEuclidean")
+    return float(evaluator.evaluate(df.withColumn(cluster, F.col(cluster).cast("double"))))
+
+
 def silhouette_by_cluster(df: DataFrame, array: str = "scaled", cluster: str = "cluster",
                           width: int = 49) -> DataFrame:
     """Per non-empty cluster: row count and mean silhouette."""

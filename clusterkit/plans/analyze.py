@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterkit.operators.projection import fit_pca
-from clusterkit.operators.silhouette import mean_silhouette
+from clusterkit.operators.silhouette import mean_silhouette_value
 from clusterkit.operators.terms import crosstab, top_terms, top_terms_grid
 from clusterkit.plans.clusters import ClusteredFeatures, cluster_features
 from clusterkit.plans.find_k import SWEEP_KS, k_sweep
@@ -45,7 +45,8 @@ def analyze(features: DataFrame, k: int = 4, seed: int = 123, n_top: int = 6) ->
     return Analysis(
         fitted=fitted,
         coordinates=coords,
-        test_silhouette=mean_silhouette(test, single_cluster="error"),
+        test_silhouette=features.sparkSession.createDataFrame(
+            [(mean_silhouette_value(test, single_cluster="error"),)], "silhouette double"),
         crosstab=crosstab(train, k),
         top_terms=top,
         grid=top_terms_grid(features.sparkSession, top, k, n_top),

@@ -42,5 +42,5 @@ def cluster_features(features: DataFrame, k: int = 4, seed: int = 123, max_iter:
     ranges, scaled = scale_features(features)
     train = scaled.where(F.col(SPLIT_SET) == TRAIN_SET)
     model = fit_kmeans(train, k=k, seed=seed, max_iter=max_iter, tol=tol)
-    rows = scaled.withColumn("cluster", model.assign(F.col("scaled")))
+    rows = model.assign(scaled)
     return ClusteredFeatures(ranges, model, rows)

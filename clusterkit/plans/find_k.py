@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from clusterkit.operators.clustering import fit_kmeans
-from clusterkit.operators.silhouette import mean_silhouette
+from clusterkit.operators.silhouette import mean_silhouette_value
 from clusterkit.plans.clusters import scale_features
 from clusterkit.schema import SPLIT_SET, TRAIN_SET
 
@@ -28,8 +28,7 @@ def _sweep(features: DataFrame, ks, seed: int, score: bool) -> list[tuple]:
         for k in ks:
             model = fit_kmeans(train, k=k, seed=seed)
             if score:
-                assigned = train.withColumn("cluster", model.assign(F.col("scaled")))
-                value = mean_silhouette(assigned).first()["silhouette"]
+                value = mean_silhouette_value(model.assign(train))
             else:
                 value = model.training_cost
             out.append((int(k), None if value is None else float(value)))

@@ -15,7 +15,8 @@ from clusterkit.plans.analyze import analyze, write_analysis
 from clusterkit.plans.clusters import cluster_features
 from clusterkit.plans.find_k import SWEEP_KS, k_sweep
 from clusterkit.schema import FEATURE_COLUMNS, KEY, SPLIT_SET, TRAIN_SET
-from clusterkit.session import work_path
+from clusterkit.operators.scaling import with_scaled
+from clusterkit.session import checkpoint_root, work_path
 from clusterkit.sources.formats import (
     read_feature_parquet, read_feature_splits, read_report, read_songs_json,
     write_feature_parquet, write_feature_splits, write_report, write_songs_json,
@@ -45,7 +46,8 @@ def find_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_clusters_from_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which six terms dominate each of four k-means clusters of training songs."""
-    features = featurize(songs(spark, data_dir), split_column=SPLIT_SET)
+    checkpoint_root(spark)
+    features = featurize(songs(spark, data_dir), split_column=SPLIT_SET).checkpoint(eager=True)
     fitted = cluster_features(features, k=4)
     return top_terms(fitted.train, 6)
 
@@ -54,8 +56,8 @@ def assign_new_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Featurize the songs table and assign each row to the model fitted on feature rows."""
     fitted = cluster_features(feature_rows(spark, data_dir), k=4, seed=123)
     new = featurize(songs(spark, data_dir), split_column=SPLIT_SET)
-    scaled = new.withColumn("scaled", fitted.ranges.scaled_array())
-    return scaled.select(KEY, fitted.model.assign(F.col("scaled")).alias("cluster"))
+    scaled = with_scaled(new, fitted.ranges, "scaled", vector="features")
+    return fitted.model.assign(scaled).select(KEY, "cluster")
 
 
 def write_songs_json_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from clusterkit.operators.clustering import best_of, fit_kmeans, multi_start
 from clusterkit.operators.projection import covariance_matrix, fit_pca
 from clusterkit.operators.scaling import FeatureRanges, assemble, select_model_inputs, train_rows
-from clusterkit.operators.silhouette import mean_silhouette, silhouette_by_cluster
+from clusterkit.operators.silhouette import mean_silhouette_value, silhouette_by_cluster
 from clusterkit.operators.terms import crosstab, term_split_counts, top_terms, top_terms_grid
 from clusterkit.plans.clusters import cluster_features, scale_features
 from clusterkit.plans.find_k import SWEEP_KS, cost_by_k, k_sweep
@@ -79,7 +79,8 @@ def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean silhouette of the test rows under the train fit; one cluster is an error."""
     fitted = cluster_features(feature_rows(spark, data_dir))
     test = fitted.rows.where(F.col(SPLIT_SET) == TEST_SET)
-    return mean_silhouette(test, single_cluster="error")
+    value = mean_silhouette_value(test, single_cluster="error")
+    return spark.createDataFrame([(value,)], "silhouette double")
 
 
 def silhouette_per_cluster(spark: SparkSession, data_dir: str) -> DataFrame:

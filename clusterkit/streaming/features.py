@@ -6,19 +6,19 @@ it arrives, and the file sink writes train and test rows into split partitions
 exactly once per row, with progress in the checkpoint.
 
 Assignment scores arriving rows against a model fitted once on the training rows.
-The model (training ranges and centres) is a handful of numbers saved next to the
-output and loaded once when the stream starts; scoring is column arithmetic.
+The model (training ranges and the MLlib k-means model with its cluster numbering)
+is saved next to the output and loaded once when the stream starts; each batch is
+scaled with column arithmetic and scored by the loaded model.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clusterkit.operators.clustering import ClusterModel
 from clusterkit.operators.featurize import featurize
-from clusterkit.operators.scaling import FeatureRanges
+from clusterkit.operators.scaling import FeatureRanges, with_scaled
 from clusterkit.schema import KEY
 
 
@@ -35,30 +35,23 @@ def start_featurize(songs: DataFrame, output: str, checkpoint: str,
 
 def save_model(spark: SparkSession, ranges: FeatureRanges, model: ClusterModel,
                path: str) -> None:
-    """Save training ranges and centres (model-sized tables) under ``path``."""
+    """Save training ranges and the k-means model (both model-sized) under ``path``."""
     ranges.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/ranges")
-    model.centres_frame(spark, only_non_empty=False).coalesce(1).write.mode(
-        "overwrite").parquet(f"{path}/centres")
+    model.save(f"{path}/clusters")
 
 
 def load_model(spark: SparkSession, path: str) -> tuple[FeatureRanges, ClusterModel]:
-    """Load a saved model once; the result is plain numbers held by the driver."""
+    """Load a saved model once; ranges are plain numbers held by the driver."""
     r = sorted(spark.read.parquet(f"{path}/ranges").collect(), key=lambda x: x["slot"])
     ranges = FeatureRanges(tuple(x["feature"] for x in r), tuple(x["min"] for x in r),
                            tuple(x["max"] for x in r))
-    c = spark.read.parquet(f"{path}/centres").collect()
-    k = max(x["cluster"] for x in c) + 1
-    width = max(x["slot"] for x in c) + 1
-    centres = [[0.0] * width for _ in range(k)]
-    for x in c:
-        centres[x["cluster"]][x["slot"]] = x["centre"]
-    model = ClusterModel(tuple(tuple(v) for v in centres), tuple([0] * k), float("nan"), 0)
-    return ranges, model
+    return ranges, ClusterModel.load(spark, f"{path}/clusters")
 
 
 def assign_rows(rows: DataFrame, ranges: FeatureRanges, model: ClusterModel) -> DataFrame:
     """Filename and nearest-centre cluster of each row, scaled with training ranges."""
-    return rows.select(KEY, model.assign(ranges.scaled_array()).alias("cluster"))
+    scaled = with_scaled(rows, ranges, "scaled", vector="features")
+    return model.assign(scaled).select(KEY, "cluster")
 
 
 def start_assignment(rows: DataFrame, model_path: str, output: str, checkpoint: str,
@@ -72,5 +65,4 @@ def start_assignment(rows: DataFrame, model_path: str, output: str, checkpoint:
     return writer.start(output)
 
 
-__all__ = ["start_featurize", "save_model", "load_model", "assign_rows", "start_assignment",
-           "F"]
+__all__ = ["start_featurize", "save_model", "load_model", "assign_rows", "start_assignment"]

@@ -91,7 +91,7 @@ def test_kmeans_with_fewer_points_than_k(spark):
                          ("d", [9.0, 0.0])], cluster=False)
     model = fit_kmeans(df, k=5)
     assert len(model.non_empty) == 3
-    assigned = df.withColumn("cluster", model.assign(F.col("scaled")))
+    assigned = model.assign(df)
     by_key = {r["filename"]: r["cluster"] for r in assigned.collect()}
     assert by_key["a"] == 0 and by_key["c"] == by_key["d"]
 
