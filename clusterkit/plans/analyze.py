@@ -19,8 +19,8 @@ from clusterkit.operators.silhouette import mean_silhouette_value
 from clusterkit.operators.terms import crosstab, top_terms, top_terms_grid
 from clusterkit.plans.clusters import ClusteredFeatures, cluster_features
 from clusterkit.plans.find_k import SWEEP_KS, k_sweep
-from clusterkit.schema import KEY, SPLIT_SET, TEST_SET
-from clusterkit.sources.formats import read_feature_splits, write_report
+from clusterkit.schema import KEY, SPLIT_SET, TEST_SET, TRAIN_SET
+from clusterkit.sources.formats import read_feature_split, read_feature_splits, write_report
 
 
 @dataclass
@@ -71,6 +71,8 @@ def analyze_job(spark: SparkSession, feature_root: str, output: str, k: int = 4)
 
 def find_k_job(spark: SparkSession, feature_root: str, output: str) -> DataFrame:
     """Entry point: train split in, one headed CSV of (k, silhouette) out."""
-    sweep = k_sweep(read_feature_splits(spark, feature_root), SWEEP_KS)
+    train = read_feature_split(spark, feature_root, TRAIN_SET).withColumn(SPLIT_SET,
+                                                                         F.lit(TRAIN_SET))
+    sweep = k_sweep(train, SWEEP_KS)
     write_report(sweep, output, ["k"])
     return sweep

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clusterkit.operators.featurize import featurize
-from clusterkit.schema import SPLIT_SET, TEST_SET, TRAIN_SET
+from clusterkit.schema import FEATURE_SOURCE_COLUMNS, SPLIT_SET, TEST_SET, TRAIN_SET
+from clusterkit.session import checkpoint_root
 from clusterkit.sources.formats import read_feature_splits, read_songs_json, write_feature_splits
-from clusterkit.sources.songfile import decode_song_files, decoded_songs
+from clusterkit.sources.songfile import decode_song_files, decoded_songs, quarantined
 
 
 def featurize_to_splits(songs: DataFrame, output: str) -> int:
@@ -34,10 +35,7 @@ def files_to_features(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Only the 26 columns featurization needs are decoded.
     """
-    from clusterkit.schema import FEATURE_SOURCE_COLUMNS
-
+    checkpoint_root(files.sparkSession)
     decoded = decode_song_files(files, FEATURE_SOURCE_COLUMNS).checkpoint(eager=True)
     songs = decoded_songs(decoded, FEATURE_SOURCE_COLUMNS)
-    from clusterkit.sources.songfile import quarantined
-
     return featurize(songs, split_column="split"), quarantined(decoded)
