@@ -19,6 +19,11 @@ def element_or_null(array: str | Column, index: int) -> Column:
     return F.get(_col(array), F.lit(index))
 
 
+def array_to_columns(array: str | Column, width: int, prefix: str) -> list[Column]:
+    """Positions 0..width-1 as columns ``<prefix>_<j>``; extras are ignored, gaps are NULL."""
+    return [element_or_null(array, j).alias(f"{prefix}_{j}") for j in range(width)]
+
+
 def array_sum(array: str | Column) -> Column:
     """Sum of the elements in double; NULL if the array or any element is NULL."""
     return F.aggregate(_col(array), F.lit(0.0).cast("double"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from clusterkit.functions.arrays import (
     array_mean, array_std, element_or_null, matrix_column_mean, null_safe_size, pick_term,
@@ -106,6 +107,25 @@ def featurize(songs: DataFrame, split_column: str = "split", term_index: int = 1
     )
 
 
+def group_mean(df: DataFrame, key: str = KEY) -> DataFrame:
+    """Per key, the mean of every numeric column (NULLs skipped), named ``avg_<column>``.
+
+    Partial averages are combined on the map side, so a key held by many rows sends
+    one partial row per task through the shuffle.
+    """
+    numeric = [f.name for f in df.schema.fields
+               if f.name != key and isinstance(f.dataType, NumericType)]
+    return df.groupBy(key).agg(*[F.avg(c).alias(f"avg_{c}") for c in numeric])
+
+
+def preview_rows(df: DataFrame, key: str = KEY, n: int = 1) -> DataFrame:
+    """The first ``n`` rows by key: a repeatable look at an intermediate table.
+
+    Spark plans this as a per-partition top-n followed by a merge of n rows per task.
+    """
+    return df.orderBy(F.col(key).asc_nulls_last()).limit(n)
+
+
 def explode_matrix(songs: DataFrame, matrix: str = "segments_timbre", prefix: str = "timbre",
                    width: int = MATRIX_WIDTH) -> DataFrame:
     """One row per matrix row: key, 0-based position and the first ``width`` values.

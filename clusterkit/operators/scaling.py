@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml import Pipeline
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import MinMaxScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,3 +97,21 @@ def with_scaled(features: DataFrame, ranges: FeatureRanges, output: str = "scale
     if vector:
         out = out.withColumn(vector, array_to_vector(F.col(output)))
     return out
+
+
+def feature_pipeline(inputs: list[str] = MODEL_INPUTS, k: int | None = None, seed: int = 123,
+                     max_iter: int = 20, tol: float = 1e-4) -> Pipeline:
+    """An MLlib pipeline: assemble the inputs, min-max scale them and optionally cluster.
+
+    Fit it on the training rows and apply the fitted ``PipelineModel`` unchanged to
+    any table; it can be saved and loaded with MLlib's persistence. The scaling is
+    the same as ``FeatureRanges`` (0.5 for a constant input, no clipping), here in
+    vector form.
+    """
+    stages = [VectorAssembler(inputCols=list(inputs), outputCol="features_raw",
+                              handleInvalid="error"),
+              MinMaxScaler(inputCol="features_raw", outputCol="features")]
+    if k is not None:
+        stages.append(KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
+                             predictionCol="prediction"))
+    return Pipeline(stages=stages)

@@ -74,8 +74,17 @@ def files_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_reextracted_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded songs merged into an empty table: one row per filename, latest copy wins."""
+    """Decoded songs upserted by filename into a stored songs table, latest copy winning.
+
+    The files are merged in two batches (split by a hash of their path): the first
+    batch creates the stored table, the second is merged into it, as a re-copy of
+    part of a corpus would be.
+    """
     decoded = decode_song_files(song_files(spark, data_dir), SONGS_COLUMNS,
                                 carry=["modification_time"])
     incoming = decoded.where(F.col("reason").isNull()).drop("reason")
-    return merge_songs(None, incoming).select(*SONGS_COLUMNS)
+    first = F.conv(F.substring(F.md5(F.col("path")), 1, 1), 16, 10).cast("int") < 8
+    table = work_path(spark, "songs-table")
+    merge_songs(None, incoming.where(first)).write.parquet(table)
+    merged = merge_songs(spark.read.parquet(table), incoming.where(~first))
+    return merged.select(*SONGS_COLUMNS)

@@ -54,3 +54,9 @@ def canonical(value):
 def as_multiset(rows):
     from collections import Counter
     return Counter(canonical(tuple(r)) for r in rows)
+
+
+@pytest.fixture(scope="session")
+def bag():
+    """Rows as a rounding-tolerant multiset."""
+    return as_multiset

@@ -190,3 +190,28 @@ def test_all_pairs_of_cluster_ids_are_distinct(spark, sf001):
         by_cluster.setdefault(r["cluster"], []).append(r["centre"])
     for a, b in itertools.combinations(by_cluster.values(), 2):
         assert a != b
+
+
+def test_feature_pipeline_scales_like_feature_ranges(spark, sf001):
+    from pyspark.ml.functions import vector_to_array
+
+    from clusterkit.operators.scaling import feature_pipeline
+
+    rows = feature_rows(spark, sf001)
+    train = rows.where(F.col(SPLIT_SET) == TRAIN_SET)
+    model = feature_pipeline().fit(train)
+    via_pipeline = {r["filename"]: r["v"] for r in model.transform(rows).select(
+        "filename", vector_to_array("features").alias("v")).collect()}
+    _, scaled = scale_features(rows)
+    for r in scaled.select("filename", "scaled").collect():
+        assert np.allclose(via_pipeline[r["filename"]], r["scaled"], atol=1e-12)
+
+
+def test_group_mean_and_preview(spark):
+    from clusterkit.operators.featurize import group_mean, preview_rows
+
+    rows = [("b", 1.0, None), ("a", 2.0, 4), ("a", None, 6), ("c", 5.0, 1)]
+    df = spark.createDataFrame(rows, "filename string, x double, y int")
+    got = {r["filename"]: (r["avg_x"], r["avg_y"]) for r in group_mean(df).collect()}
+    assert got == {"a": (2.0, 5.0), "b": (1.0, None), "c": (5.0, 1.0)}
+    assert [r["filename"] for r in preview_rows(df, n=2).collect()] == ["a", "a"]

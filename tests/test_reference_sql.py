@@ -11,7 +11,6 @@ from clusterkit.queries import jobs as qj
 from clusterkit.queries import models as qm
 from clusterkit.queries import quality as qq
 from clusterkit.queries.reference_sql import REFERENCE_SQL
-from conftest import as_multiset
 
 QUERIES = {
     "file_basename": qi.file_basename,
@@ -58,10 +57,10 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_matches_reference_sql(spark, tables, name):
+def test_query_matches_reference_sql(spark, tables, name, bag):
     folder, con = tables
     expected = con.execute(REFERENCE_SQL[name]).fetchall()
     df = QUERIES[name](spark, folder)
     actual = df.collect()
     assert len(df.columns) == len(con.execute(REFERENCE_SQL[name]).description)
-    assert as_multiset(actual) == as_multiset(expected)
+    assert bag(actual) == bag(expected)

@@ -170,3 +170,30 @@ def test_feature_csv_round_trip(spark, tmp_path, sf001):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, want.collect()))
     assert back.where(F.col("artist_terms") == " a, b ").first()["start_of_fade_out"] == \
         float("inf")
+
+
+def test_merge_keeps_latest_copy_in_any_order(spark):
+    from clusterkit.plans.extract import merge_songs
+
+    early = dt.datetime(2010, 1, 1, tzinfo=dt.timezone.utc)
+    late = dt.datetime(2012, 1, 1, tzinfo=dt.timezone.utc)
+    files = [
+        ("file:/c/A/TRAAA.h5", early, 0, make_song(1)),
+        ("file:/c/copy 2/TRAAA.h5", late, 0, make_song(2)),
+        ("file:/c/B/TRBBB.h5", early, 0, make_song(3)),
+        ("file:/c/copy 3/TRBBB.h5", early, 0, make_song(4)),
+        ("file:/c/C/TRCCC.h5", late, 0, b""),
+    ]
+    df = spark.createDataFrame(files, SONG_FILES_SCHEMA)
+    decoded = decode_song_files(df, SONGS_COLUMNS, carry=["modification_time"]) \
+        .where(F.col("reason").isNull()).drop("reason")
+    one = decoded.where(F.col("path").contains("copy"))
+    other = decoded.where(~F.col("path").contains("copy"))
+    results = []
+    for first, second in ((one, other), (other, one)):
+        merged = merge_songs(merge_songs(None, first), second)
+        results.append({r["filename"]: r["artist_id"] for r in merged.collect()})
+    again = merge_songs(merge_songs(None, decoded), decoded)
+    results.append({r["filename"]: r["artist_id"] for r in again.collect()})
+    assert results[0] == results[1] == results[2] == {
+        "TRAAA.h5": "artist_id-2", "TRBBB.h5": "artist_id-4"}
