@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-
 from clusterkit.schema import SPLIT_SET, TERMS, TEST_SET, TRAIN_SET
 
 

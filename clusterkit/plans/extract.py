@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 from clusterkit.schema import KEY, SONGS_COLUMNS
 from clusterkit.session import checkpoint_root
 from clusterkit.sources.formats import write_songs_json
-from clusterkit.sources.songfile import decode_song_files, decoded_songs, quarantined
+from clusterkit.sources.songfile import EMPTY, decode_song_files, decoded_songs, quarantined
 
 
 def scan_song_files(spark: SparkSession, corpus: str, pattern: str = "*.h5") -> DataFrame:
@@ -29,21 +29,46 @@ def scan_song_files(spark: SparkSession, corpus: str, pattern: str = "*.h5") ->
             .withColumnRenamed("modificationTime", "modification_time"))
 
 
+def empty_song_files(spark: SparkSession, corpus: str, suffix: str = ".h5") -> DataFrame:
+    """(path, reason) for the zero-length song files under ``corpus``.
+
+    Spark's binary-file source skips files with no bytes, so they never reach the
+    decoder; this listing (the same recursive listing the file source performs)
+    finds them so that they are quarantined as ``empty``.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(corpus)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    if fs.exists(root):
+        files = fs.listFiles(root, True)
+        while files.hasNext():
+            status = files.next()
+            path = status.getPath()
+            if status.getLen() == 0 and path.getName().endswith(suffix):
+                found.append((path.toString(), EMPTY))
+    return spark.createDataFrame(found, "path string, reason string")
+
+
 def decode_once(files: DataFrame, columns: list[str] = SONGS_COLUMNS) -> DataFrame:
     """Decode files and checkpoint the result, cutting lineage back to the payloads."""
     checkpoint_root(files.sparkSession)
     return decode_song_files(files, columns).checkpoint(eager=True)
 
 
-def extract(files: DataFrame, output: str, quarantine: str | None = None) -> DataFrame:
+def extract(files: DataFrame, output: str, quarantine: str | None = None,
+            empty: DataFrame | None = None) -> DataFrame:
     """Decode song files, write the songs as gzip JSON lines and return the quarantine.
 
     ``output`` is overwritten. When ``quarantine`` is given, undecodable files are
-    written there as Parquet (path, reason), also overwriting.
+    written there as Parquet (path, reason), also overwriting. ``empty`` adds files
+    the listing could not deliver (zero-length files) to the quarantine.
     """
     decoded = decode_once(files)
     write_songs_json(decoded_songs(decoded), output)
     bad = quarantined(decoded)
+    if empty is not None:
+        bad = bad.unionByName(empty).dropDuplicates(["path"])
     if quarantine:
         bad.write.mode("overwrite").parquet(quarantine)
     return bad
@@ -51,7 +76,8 @@ def extract(files: DataFrame, output: str, quarantine: str | None = None) -> Dat
 
 def extract_job(spark: SparkSession, corpus: str, output: str) -> None:
     """Entry point: corpus folder in, songs JSON folder and its quarantine out."""
-    extract(scan_song_files(spark, corpus), output, quarantine=f"{output.rstrip('/')}_quarantine")
+    extract(scan_song_files(spark, corpus), output,
+            quarantine=f"{output.rstrip('/')}_quarantine", empty=empty_song_files(spark, corpus))
 
 
 def latest_versions(songs_with_time: DataFrame) -> DataFrame:

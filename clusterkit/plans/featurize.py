@@ -30,12 +30,21 @@ def featurize_job(spark: SparkSession, songs_json: str, output: str) -> int:
     return count
 
 
-def files_to_features(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def files_to_features(files: DataFrame, output: str | None = None
+                      ) -> tuple[DataFrame, DataFrame]:
     """Song files straight to split feature rows, plus the quarantine of bad files.
 
-    Only the 26 columns featurization needs are decoded.
+    Only the 26 columns featurization needs are decoded, once: the decoded rows are
+    checkpointed, then featurized. With ``output``, the rows are written to
+    ``output/trainSet`` and ``output/testSet`` as headed CSV and the quarantine to
+    ``output/quarantine`` as Parquet, all overwriting.
     """
     checkpoint_root(files.sparkSession)
     decoded = decode_song_files(files, FEATURE_SOURCE_COLUMNS).checkpoint(eager=True)
     songs = decoded_songs(decoded, FEATURE_SOURCE_COLUMNS)
-    return featurize(songs, split_column="split"), quarantined(decoded)
+    features, bad = featurize(songs, split_column="split"), quarantined(decoded)
+    if output:
+        root = output.rstrip("/")
+        write_feature_splits(features, root, "split", (TRAIN_SET, TEST_SET))
+        bad.write.mode("overwrite").parquet(f"{root}/quarantine")
+    return features, bad

@@ -12,10 +12,7 @@ from pyspark.sql import functions as F
 from clusterkit.functions.arrays import pick_term
 from clusterkit.functions.split import split_label
 from clusterkit.operators import featurize as fz
-from clusterkit.schema import (
-    KEY, PITCH_MEANS, SCALARS, SERIES_MEANS, SERIES_STDS, SONGS_COLUMNS, TERMS,
-    TIMBRE_MEANS,
-)
+from clusterkit.schema import KEY, PITCH_MEANS, SCALARS, SONGS_COLUMNS, TERMS, TIMBRE_MEANS
 from clusterkit.sources.tables import songs
 
 
@@ -109,9 +106,3 @@ def split_train_test_random(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = rows.randomSplit([0.8, 0.2], seed=123)
     return (train.select(KEY, F.lit("train").alias("split"))
             .unionByName(test.select(KEY, F.lit("test").alias("split"))))
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "DataFrame", "SparkSession", "F", "annotations", "pick_term", "split_label", "fz",
-    "KEY", "PITCH_MEANS", "SCALARS", "SERIES_MEANS", "SERIES_STDS", "SONGS_COLUMNS",
-    "TERMS", "TIMBRE_MEANS", "songs"}]

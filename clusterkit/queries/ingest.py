@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clusterkit.functions.text import path_basename
 from clusterkit.plans.extract import extract, merge_songs
@@ -13,7 +14,6 @@ from clusterkit.session import work_path
 from clusterkit.sources.formats import read_songs_json
 from clusterkit.sources.songfile import decode_song_files, decoded_songs, quarantined, song_file_rows
 from clusterkit.sources.tables import song_files
-from pyspark.sql import types as T
 
 TEXT_FIELDS = [n for n, t in SONGS_FIELDS
                if isinstance(t, T.StringType)
@@ -69,7 +69,8 @@ def extract_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def files_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Song files straight to split feature rows in one job."""
-    features, _ = files_to_features_plan(song_files(spark, data_dir))
+    features, _ = files_to_features_plan(song_files(spark, data_dir),
+                                         work_path(spark, "file-features"))
     return features
 
 

@@ -203,11 +203,22 @@ def _values_column(column: str, rows: list) -> pa.Array:
     return pa.array(vals, _arrow_type(kind))
 
 
+# Files decoded per output batch, whatever the session's Arrow batch size, so the
+# Python worker's memory stays bounded by a few hundred song files.
+FILES_PER_BATCH = 128
+
+
+def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, size):
+            yield batch.slice(start, size)
+
+
 def _decoder(columns: list[str], carry: list[str]):
     value_columns = [c for c in columns if c != "filename"]
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches, FILES_PER_BATCH):
             paths = batch.column("path").to_pylist()
             contents = batch.column("content")
             reasons, rows = [], []

@@ -18,7 +18,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.storagelevel import StorageLevel
@@ -76,7 +75,18 @@ class _StopRequested(Exception):
     pass
 
 
-def _batch_writer(output: str, max_batches: int | None):
+def _new_empty_files(spark: SparkSession, corpus: str, output: str) -> DataFrame:
+    """Zero-length song files in the corpus not yet in any published quarantine batch."""
+    from clusterkit.plans.extract import empty_song_files
+
+    empty = empty_song_files(spark, corpus)
+    published, fs = _hadoop_fs(spark, f"{output}/quarantine")
+    if not fs.exists(published):
+        return empty
+    return empty.join(read_quarantine(spark, output).select("path"), "path", "left_anti")
+
+
+def _batch_writer(output: str, max_batches: int | None, corpus: str | None):
     done = {"n": 0}
 
     def write_batch(files: DataFrame, batch_id: int) -> None:
@@ -92,7 +102,10 @@ def _batch_writer(output: str, max_batches: int | None):
             try:
                 publish(spark, decoded_songs(decoded), songs_dir, "json",
                         {"compression": "gzip"})
-                publish(spark, quarantined(decoded), quarantine_dir, "parquet")
+                bad = quarantined(decoded)
+                if corpus:
+                    bad = bad.unionByName(_new_empty_files(spark, corpus, output))
+                publish(spark, bad, quarantine_dir, "parquet")
             finally:
                 decoded.unpersist()
         done["n"] += 1
@@ -101,15 +114,18 @@ def _batch_writer(output: str, max_batches: int | None):
 
 
 def start_extraction(files: DataFrame, output: str, checkpoint: str,
-                     available_now: bool = True, max_batches: int | None = None
-                     ) -> StreamingQuery:
+                     available_now: bool = True, max_batches: int | None = None,
+                     corpus: str | None = None) -> StreamingQuery:
     """Start extracting a stream of song files into ``output``.
 
     With ``available_now`` the query processes every file present and stops;
     otherwise it keeps polling for new files. ``max_batches`` ends this run after
-    that many batches; a later run with the same checkpoint carries on.
+    that many batches; a later run with the same checkpoint carries on. With
+    ``corpus``, zero-length song files there (which the file source never delivers)
+    are quarantined once, with the batch that first sees them.
     """
-    writer = (files.writeStream.foreachBatch(_batch_writer(output.rstrip("/"), max_batches))
+    writer = (files.writeStream.foreachBatch(_batch_writer(output.rstrip("/"), max_batches,
+                                                           corpus))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="10 seconds")
@@ -117,9 +133,9 @@ def start_extraction(files: DataFrame, output: str, checkpoint: str,
 
 
 def run_extraction(files: DataFrame, output: str, checkpoint: str,
-                   max_batches: int | None = None) -> bool:
+                   max_batches: int | None = None, corpus: str | None = None) -> bool:
     """Process the files available now; return False if stopped early by ``max_batches``."""
-    query = start_extraction(files, output, checkpoint, True, max_batches)
+    query = start_extraction(files, output, checkpoint, True, max_batches, corpus)
     try:
         query.awaitTermination()
     except Exception as exc:
@@ -140,4 +156,4 @@ def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
 
 
 __all__ = ["song_file_stream", "start_extraction", "run_extraction", "read_extracted",
-           "read_quarantine", "publish", "F"]
+           "read_quarantine", "publish"]
