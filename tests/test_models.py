@@ -215,3 +215,38 @@ def test_group_mean_and_preview(spark):
     got = {r["filename"]: (r["avg_x"], r["avg_y"]) for r in group_mean(df).collect()}
     assert got == {"a": (2.0, 5.0), "b": (1.0, None), "c": (5.0, 1.0)}
     assert [r["filename"] for r in preview_rows(df, n=2).collect()] == ["a", "a"]
+
+
+def test_profile_means_lie_within_train_ranges(spark, sf001):
+    ranges = {r["feature"]: (r["min"], r["max"]) for r in
+              qm.fit_feature_ranges(spark, sf001).collect()}
+    rows = qm.cluster_feature_profile(spark, sf001).collect()
+    assert {r["feature"] for r in rows} == set(MODEL_INPUTS)
+    for r in rows:
+        lo, hi = ranges[r["feature"]]
+        assert lo - 1e-9 <= r["mean"] <= hi + 1e-9
+
+
+def test_crosstab_totals_match_train_rows(spark, sf001):
+    rows = qm.term_cluster_crosstab(spark, sf001).collect()
+    train = feature_rows(spark, sf001).where(F.col(SPLIT_SET) == TRAIN_SET)
+    per_term = {r["artist_terms"]: r["count"] for r in train.groupBy("artist_terms").count()
+                .collect()}
+    assert {r["term"]: sum(tuple(r)[1:]) for r in rows} == per_term
+
+
+def test_components_are_orthonormal_and_shares_decrease(spark, sf001):
+    loadings = qm.pca_loadings(spark, sf001).collect()
+    m = np.zeros((3, len(MODEL_INPUTS)))
+    for r in loadings:
+        m[r["component"] - 1, r["slot"]] = r["loading"]
+    assert np.allclose(m @ m.T, np.eye(3), atol=1e-9)
+    shares = [r["variance_share"] for r in
+              sorted(qm.pca_explained_variance(spark, sf001).collect(), key=lambda r: r[0])]
+    assert shares == sorted(shares, reverse=True) and sum(shares) <= 1 + 1e-12
+
+
+def test_cost_sweep_is_non_negative(spark, sf001):
+    rows = qm.kmeans_cost_by_k(spark, sf001).collect()
+    assert [r["k"] for r in rows] == [3, 4, 5, 6, 7, 8, 9, 10, 15, 20, 30]
+    assert all(r["training_cost"] >= 0 for r in rows)
