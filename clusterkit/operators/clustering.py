@@ -12,6 +12,7 @@ new id. Clusters that no training row falls in are numbered last.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -119,9 +120,13 @@ def fit_kmeans(train: DataFrame, k: int = 4, seed: int = 123, max_iter: int = 20
 
 
 def multi_start(train: DataFrame, k: int = 4, seeds: tuple[int, ...] = (123, 124, 125, 126, 127),
-                **kwargs) -> list[ClusterModel]:
-    """One fit per seed; the caller keeps the lowest cost, ties to the lower seed."""
-    return [fit_kmeans(train, k=k, seed=s, **kwargs) for s in seeds]
+                parallelism: int = 4, **kwargs) -> list[ClusterModel]:
+    """One fit per seed, submitted concurrently; results keep the order of ``seeds``.
+
+    The caller keeps the lowest cost, ties to the lower seed (``best_of``).
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(lambda s: fit_kmeans(train, k=k, seed=s, **kwargs), seeds))
 
 
 def best_of(models: list[ClusterModel]) -> ClusterModel:

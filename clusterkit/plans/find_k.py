@@ -7,6 +7,8 @@ Only per-k numbers reach the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -20,30 +22,34 @@ from clusterkit.schema import SPLIT_SET, TRAIN_SET
 SWEEP_KS = (3, 4, 5, 6, 7, 8, 9, 10, 15, 20, 30)
 
 
-def _sweep(features: DataFrame, ks, seed: int, score: bool) -> list[tuple]:
+def _sweep(features: DataFrame, ks, seed: int, score: bool, parallelism: int) -> list[tuple]:
     _, scaled = scale_features(features)
     train = scaled.where(F.col(SPLIT_SET) == TRAIN_SET).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def one(k: int) -> tuple:
+        model = fit_kmeans(train, k=k, seed=seed)
+        value = mean_silhouette_value(model.assign(train)) if score else model.training_cost
+        return int(k), None if value is None else float(value)
+
     try:
-        out = []
-        for k in ks:
-            model = fit_kmeans(train, k=k, seed=seed)
-            if score:
-                value = mean_silhouette_value(model.assign(train))
-            else:
-                value = model.training_cost
-            out.append((int(k), None if value is None else float(value)))
-        return out
+        # Fits are independent Spark jobs; submitting a few at once keeps the cluster
+        # busy while each fit waits on its per-iteration jobs, as MLlib's own model
+        # selection does with its ``parallelism`` setting.
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            return list(pool.map(one, ks))
     finally:
         train.unpersist()
 
 
-def k_sweep(features: DataFrame, ks=SWEEP_KS, seed: int = 123) -> DataFrame:
+def k_sweep(features: DataFrame, ks=SWEEP_KS, seed: int = 123, parallelism: int = 4
+            ) -> DataFrame:
     """(k, silhouette) of the training rows under a fit for each k; NULL for one cluster."""
-    rows = _sweep(features, ks, seed, score=True)
+    rows = _sweep(features, ks, seed, score=True, parallelism=parallelism)
     return features.sparkSession.createDataFrame(rows, "k int, silhouette double")
 
 
-def cost_by_k(features: DataFrame, ks=SWEEP_KS, seed: int = 123) -> DataFrame:
+def cost_by_k(features: DataFrame, ks=SWEEP_KS, seed: int = 123, parallelism: int = 4
+              ) -> DataFrame:
     """(k, training_cost): squared distance of train rows to their nearest centre, summed."""
-    rows = _sweep(features, ks, seed, score=False)
+    rows = _sweep(features, ks, seed, score=False, parallelism=parallelism)
     return features.sparkSession.createDataFrame(rows, "k int, training_cost double")
