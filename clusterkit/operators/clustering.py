@@ -16,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -131,3 +131,30 @@ def multi_start(train: DataFrame, k: int = 4, seeds: tuple[int, ...] = (123, 124
 
 def best_of(models: list[ClusterModel]) -> ClusterModel:
     return min(models, key=lambda m: (m.training_cost, m.seed))
+
+
+def adjusted_rand_index(df: DataFrame, a: str, b: str) -> DataFrame:
+    """Adjusted Rand index between two labelings of the same rows, as a one-row frame.
+
+    Computed from the contingency table of label pairs (at most k x k cells after
+    one partial aggregation), never from pairs of rows. Each cell carries its row
+    and column totals from windows over that small table, and a marginal sum over
+    labels is taken over cells as C(n_a, 2) * n / n_a. Two identical single-cluster
+    labelings score 1.
+    """
+    def pairs(c):
+        return c * (c - 1) / 2.0
+
+    cells = (df.groupBy(a, b).agg(F.count(F.lit(1)).alias("n"))
+             .withColumn("_na", F.sum("n").over(Window.partitionBy(a)))
+             .withColumn("_nb", F.sum("n").over(Window.partitionBy(b))))
+    n = F.col("n")
+    totals = cells.agg(
+        F.sum(pairs(n)).alias("index"), F.sum(n).alias("total"),
+        F.sum(pairs(F.col("_na")) * n / F.col("_na")).alias("sum_a"),
+        F.sum(pairs(F.col("_nb")) * n / F.col("_nb")).alias("sum_b"))
+    expected = F.col("sum_a") * F.col("sum_b") / pairs(F.col("total"))
+    maximum = (F.col("sum_a") + F.col("sum_b")) / 2.0
+    ari = F.when(maximum == expected, F.lit(1.0)).otherwise(
+        (F.col("index") - expected) / (maximum - expected))
+    return totals.select(ari.alias("adjusted_rand_index"))

@@ -56,3 +56,23 @@ def term_split_counts(features: DataFrame, term: str = TERMS) -> DataFrame:
                  F.count(F.when(F.col(SPLIT_SET) == TEST_SET, 1)).alias("n_test")))
 
 
+
+
+def term_lift(df: DataFrame, term: str = TERMS, cluster: str = "cluster") -> DataFrame:
+    """Per (cluster, term): rows, and lift = share of the cluster's rows holding the term
+    over the share of all rows holding it.
+
+    Lift above 1 marks a term over-represented in the cluster, so a term common
+    everywhere does not top every cluster's list. Counts come from one partial
+    aggregation; the cluster totals (k rows, the overall total added by a window
+    over those k rows) are joined by broadcast.
+    """
+    counts = term_cluster_counts(df, term, cluster).where(F.col("term").isNotNull())
+    by_cluster = (counts.groupBy("cluster").agg(F.sum("n_rows").alias("_cluster_rows"))
+                  .withColumn("_total", F.sum("_cluster_rows").over(Window.partitionBy())))
+    by_term = counts.groupBy("term").agg(F.sum("n_rows").alias("_term_rows"))
+    joined = counts.join(F.broadcast(by_cluster), "cluster").join(by_term, "term")
+    lift = ((F.col("n_rows") / F.col("_cluster_rows"))
+            / (F.col("_term_rows") / F.col("_total")))
+    return joined.select(F.col("cluster").cast("int"), "term", F.col("n_rows").cast("long"),
+                         lift.alias("lift"))

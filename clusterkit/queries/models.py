@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clusterkit.operators.clustering import best_of, fit_kmeans, multi_start
+from clusterkit.operators.clustering import adjusted_rand_index, best_of, fit_kmeans, multi_start
 from clusterkit.operators.projection import covariance_matrix, fit_pca
 from clusterkit.operators.scaling import FeatureRanges, assemble, select_model_inputs, train_rows
 from clusterkit.operators.silhouette import mean_silhouette_value, silhouette_by_cluster
-from clusterkit.operators.terms import crosstab, term_split_counts, top_terms, top_terms_grid
+from clusterkit.operators.terms import (
+    crosstab, term_lift, term_split_counts, top_terms, top_terms_grid,
+)
 from clusterkit.plans.clusters import cluster_features, scale_features
 from clusterkit.plans.find_k import SWEEP_KS, cost_by_k, k_sweep
 from clusterkit.schema import KEY, MODEL_INPUTS, SPLIT_SET, TERMS, TEST_SET, TRAIN_SET
@@ -194,3 +196,29 @@ def attach_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     x = F.col("scaled")
     return fitted.train.select(KEY, TERMS, "cluster",
                                *[comps.project(x, i).alias(f"pc{i + 1}") for i in range(3)])
+
+
+def term_lift_per_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cluster and term of the train rows: rows and lift over the term's overall share."""
+    fitted = cluster_features(feature_rows(spark, data_dir))
+    return term_lift(fitted.train)
+
+
+def cluster_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjusted Rand index of the train assignments of seeds 124..127 against seed 123.
+
+    Values near 1 mean the four-cluster solution does not depend on the seed.
+    """
+    _, scaled = scale_features(feature_rows(spark, data_dir))
+    train = scaled.where(F.col(SPLIT_SET) == TRAIN_SET)
+    models = multi_start(train)
+    labeled = train
+    for i, m in enumerate(models):
+        labeled = m.assign(labeled, output=f"_c{i}")
+    parts = [adjusted_rand_index(labeled, "_c0", f"_c{i}")
+             .select(F.lit(m.seed).cast("int").alias("seed"), "adjusted_rand_index")
+             for i, m in enumerate(models) if i > 0]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

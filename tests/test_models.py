@@ -250,3 +250,46 @@ def test_cost_sweep_is_non_negative(spark, sf001):
     rows = qm.kmeans_cost_by_k(spark, sf001).collect()
     assert [r["k"] for r in rows] == [3, 4, 5, 6, 7, 8, 9, 10, 15, 20, 30]
     assert all(r["training_cost"] >= 0 for r in rows)
+
+
+def _brute_ari(a, b):
+    from collections import Counter
+    from math import comb
+
+    n = len(a)
+    index = sum(comb(c, 2) for c in Counter(zip(a, b)).values())
+    sa = sum(comb(c, 2) for c in Counter(a).values())
+    sb = sum(comb(c, 2) for c in Counter(b).values())
+    expected = sa * sb / comb(n, 2)
+    maximum = (sa + sb) / 2
+    return 1.0 if maximum == expected else (index - expected) / (maximum - expected)
+
+
+@pytest.mark.parametrize("a, b", [
+    ([0, 0, 1, 1, 2, 2], [1, 1, 0, 0, 2, 2]),
+    ([0, 0, 0, 1, 1, 1, 2], [0, 0, 1, 1, 2, 2, 2]),
+    ([0, 0, 0, 0], [0, 0, 0, 0]),
+    ([0, 1, 2, 3, 0, 1], [0, 0, 1, 1, 2, 2]),
+])
+def test_adjusted_rand_index_matches_brute_force(spark, a, b):
+    from clusterkit.operators.clustering import adjusted_rand_index
+
+    df = spark.createDataFrame(list(zip(a, b)), "a int, b int")
+    got = adjusted_rand_index(df, "a", "b").first()["adjusted_rand_index"]
+    assert got == pytest.approx(_brute_ari(a, b), abs=1e-12)
+
+
+def test_term_lift(spark):
+    from clusterkit.operators.terms import term_lift
+
+    rows = [("x", 0), ("x", 0), ("y", 0), ("y", 1), ("y", 1), ("y", 1)]
+    df = spark.createDataFrame(rows, "artist_terms string, cluster int")
+    got = {(r["cluster"], r["term"]): (r["n_rows"], r["lift"]) for r in term_lift(df).collect()}
+    assert got[(0, "x")] == (2, pytest.approx((2 / 3) / (2 / 6)))
+    assert got[(1, "y")] == (3, pytest.approx(1.0 / (4 / 6)))
+
+
+def test_cluster_stability_runs(spark, sf001):
+    rows = qm.cluster_stability(spark, sf001).collect()
+    assert [r["seed"] for r in rows] == [124, 125, 126, 127]
+    assert all(-1.0 <= r["adjusted_rand_index"] <= 1.0 + 1e-12 for r in rows)
