@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from clusterkit.operators.clustering import fit_kmeans
-from clusterkit.operators.silhouette import mean_silhouette_value
+from clusterkit.operators.silhouette import mean_silhouette_value, silhouette_by_cluster
 from clusterkit.plans.clusters import scale_features
 from clusterkit.schema import SPLIT_SET, TRAIN_SET
 
@@ -53,3 +53,27 @@ def cost_by_k(features: DataFrame, ks=SWEEP_KS, seed: int = 123, parallelism: in
     """(k, training_cost): squared distance of train rows to their nearest centre, summed."""
     rows = _sweep(features, ks, seed, score=False, parallelism=parallelism)
     return features.sparkSession.createDataFrame(rows, "k int, training_cost double")
+
+
+def k_sweep_by_cluster(features: DataFrame, ks=SWEEP_KS, seed: int = 123,
+                       parallelism: int = 4) -> DataFrame:
+    """(k, cluster, n_rows, silhouette) of the training rows for each k of the sweep.
+
+    Shows which clusters a larger k splits off and how well each holds together;
+    the n_rows-weighted mean over a k's clusters is that k's sweep silhouette.
+    """
+    _, scaled = scale_features(features)
+    train = scaled.where(F.col(SPLIT_SET) == TRAIN_SET).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def one(k: int) -> list[tuple]:
+        model = fit_kmeans(train, k=k, seed=seed)
+        rows = silhouette_by_cluster(model.assign(train)).collect()
+        return [(int(k), int(r["cluster"]), int(r["n_rows"]), r["silhouette"]) for r in rows]
+
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            rows = [row for part in pool.map(one, ks) for row in part]
+    finally:
+        train.unpersist()
+    return features.sparkSession.createDataFrame(
+        rows, "k int, cluster int, n_rows bigint, silhouette double")

@@ -19,7 +19,7 @@ from clusterkit.operators.terms import (
     crosstab, term_lift, term_split_counts, top_terms, top_terms_grid,
 )
 from clusterkit.plans.clusters import cluster_features, scale_features
-from clusterkit.plans.find_k import SWEEP_KS, cost_by_k, k_sweep
+from clusterkit.plans.find_k import SWEEP_KS, cost_by_k, k_sweep, k_sweep_by_cluster
 from clusterkit.schema import KEY, MODEL_INPUTS, SPLIT_SET, TERMS, TEST_SET, TRAIN_SET
 from clusterkit.sources.tables import feature_rows
 
@@ -222,3 +222,8 @@ def cluster_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def silhouette_by_k_per_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per k of the sweep and cluster: train rows and their mean silhouette."""
+    return k_sweep_by_cluster(feature_rows(spark, data_dir), SWEEP_KS)

@@ -293,3 +293,14 @@ def test_cluster_stability_runs(spark, sf001):
     rows = qm.cluster_stability(spark, sf001).collect()
     assert [r["seed"] for r in rows] == [124, 125, 126, 127]
     assert all(-1.0 <= r["adjusted_rand_index"] <= 1.0 + 1e-12 for r in rows)
+
+
+def test_per_cluster_sweep_agrees_with_sweep(spark, sf001):
+    per = qm.silhouette_by_k_per_cluster(spark, sf001).collect()
+    sweep = {r["k"]: r["silhouette"] for r in qm.k_sweep_query(spark, sf001).collect()}
+    n_train = feature_rows(spark, sf001).where(F.col(SPLIT_SET) == TRAIN_SET).count()
+    for k, overall in sweep.items():
+        rows = [r for r in per if r["k"] == k]
+        assert sum(r["n_rows"] for r in rows) == n_train
+        weighted = sum(r["n_rows"] * r["silhouette"] for r in rows) / n_train
+        assert weighted == pytest.approx(overall, abs=1e-9)
