@@ -14,10 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterkit.operators.projection import fit_pca
 from clusterkit.operators.silhouette import mean_silhouette_value
 from clusterkit.operators.terms import crosstab, top_terms, top_terms_grid
-from clusterkit.plans.clusters import ClusteredFeatures, cluster_features
+from clusterkit.plans.clusters import ClusteredFeatures, cluster_and_project
 from clusterkit.plans.find_k import SWEEP_KS, k_sweep
 from clusterkit.schema import KEY, SPLIT_SET, TEST_SET, TRAIN_SET
 from clusterkit.sources.formats import read_feature_split, read_feature_splits, write_report
@@ -34,9 +33,8 @@ class Analysis:
 
 
 def analyze(features: DataFrame, k: int = 4, seed: int = 123, n_top: int = 6) -> Analysis:
-    fitted = cluster_features(features, k=k, seed=seed)
+    fitted, comps = cluster_and_project(features, k=k, seed=seed, components=3)
     train = fitted.train
-    comps = fit_pca(train, k=3)
     x = F.col("scaled")
     coords = train.select(KEY, *[comps.project(x, i).alias(f"pc{i + 1}") for i in range(3)],
                           F.col("cluster"))

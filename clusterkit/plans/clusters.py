@@ -7,12 +7,14 @@ scaled training vectors and attach each row's nearest centre.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clusterkit.operators.clustering import ClusterModel, fit_kmeans
+from clusterkit.operators.projection import Components, fit_pca
 from clusterkit.operators.scaling import FeatureRanges, train_rows, with_scaled
 from clusterkit.schema import MODEL_INPUTS, SPLIT_SET, TRAIN_SET
 
@@ -44,3 +46,19 @@ def cluster_features(features: DataFrame, k: int = 4, seed: int = 123, max_iter:
     model = fit_kmeans(train, k=k, seed=seed, max_iter=max_iter, tol=tol)
     rows = model.assign(scaled)
     return ClusteredFeatures(ranges, model, rows)
+
+
+def cluster_and_project(features: DataFrame, k: int = 4, seed: int = 123,
+                        components: int = 3) -> tuple[ClusteredFeatures, Components]:
+    """``cluster_features`` plus the top principal components of the scaled train rows.
+
+    The k-means and PCA fits read the same scaled training rows but do not depend
+    on each other, so they are submitted together.
+    """
+    ranges, scaled = scale_features(features)
+    train = scaled.where(F.col(SPLIT_SET) == TRAIN_SET)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        model_future = pool.submit(fit_kmeans, train, k, seed)
+        pca_future = pool.submit(fit_pca, train, components)
+        model, comps = model_future.result(), pca_future.result()
+    return ClusteredFeatures(ranges, model, model.assign(scaled)), comps

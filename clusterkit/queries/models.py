@@ -18,7 +18,7 @@ from clusterkit.operators.silhouette import mean_silhouette_value, silhouette_by
 from clusterkit.operators.terms import (
     crosstab, term_lift, term_split_counts, top_terms, top_terms_grid,
 )
-from clusterkit.plans.clusters import cluster_features, scale_features
+from clusterkit.plans.clusters import cluster_and_project, cluster_features, scale_features
 from clusterkit.plans.find_k import SWEEP_KS, cost_by_k, k_sweep, k_sweep_by_cluster
 from clusterkit.schema import KEY, MODEL_INPUTS, SPLIT_SET, TERMS, TEST_SET, TRAIN_SET
 from clusterkit.sources.tables import feature_rows
@@ -119,8 +119,7 @@ def kmeans_multi_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pca_rows(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
-    fitted = cluster_features(feature_rows(spark, data_dir))
-    comps = fit_pca(fitted.train, k=3)
+    fitted, comps = cluster_and_project(feature_rows(spark, data_dir), components=3)
     x = F.col("scaled")
     return fitted.train.select(KEY, *[comps.project(x, i).alias(f"pc{i + 1}") for i in range(k)],
                                F.col("cluster"))
@@ -191,8 +190,7 @@ def attach_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     Assignments, terms and coordinates are columns of the same rows, so pairing
     them needs no positional zip and no join that could multiply repeated keys.
     """
-    fitted = cluster_features(feature_rows(spark, data_dir))
-    comps = fit_pca(fitted.train, k=3)
+    fitted, comps = cluster_and_project(feature_rows(spark, data_dir), components=3)
     x = F.col("scaled")
     return fitted.train.select(KEY, TERMS, "cluster",
                                *[comps.project(x, i).alias(f"pc{i + 1}") for i in range(3)])
