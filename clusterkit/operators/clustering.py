@@ -78,10 +78,9 @@ class ClusterModel:
         ])
         return spark.createDataFrame(rows, schema)
 
-    def save(self, path: str) -> None:
+    def save(self, spark: SparkSession, path: str) -> None:
         """Save the MLlib model and the id order under ``path``."""
         self.model.write().overwrite().save(f"{path}/kmeans")
-        spark = SparkSession.getActiveSession()
         rows = [(cid, idx, n) for cid, (idx, n) in enumerate(zip(self.order, self.train_sizes))]
         spark.createDataFrame(rows, "cluster int, kmeans_index int, train_rows long") \
             .coalesce(1).write.mode("overwrite").parquet(f"{path}/order")

@@ -37,7 +37,7 @@ def save_model(spark: SparkSession, ranges: FeatureRanges, model: ClusterModel,
                path: str) -> None:
     """Save training ranges and the k-means model (both model-sized) under ``path``."""
     ranges.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/ranges")
-    model.save(f"{path}/clusters")
+    model.save(spark, f"{path}/clusters")
 
 
 def load_model(spark: SparkSession, path: str) -> tuple[FeatureRanges, ClusterModel]:

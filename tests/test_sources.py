@@ -29,7 +29,7 @@ def _scalar_dtype(name):
     return {"StringType": "S64", "FloatType": "<f8", "IntegerType": "<i4"}[kind]
 
 
-def make_song(seed=1, rows=1, title=b"Made Up Title", drop=None, segments=5):
+def make_song(seed=1, rows=1, title=b"Made Up Title", drop=None, segments=5, bars=0):
     """A made-up song file: an archive of .npy arrays named by dataset path."""
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_STORED) as z:
@@ -65,7 +65,7 @@ def make_song(seed=1, rows=1, title=b"Made Up Title", drop=None, segments=5):
                 elif kind == "IntegerType":
                     arr = np.array([seed, seed + 1], dtype=np.int32)
                 elif f in ("bars_start", "bars_confidence"):
-                    arr = np.zeros(0, dtype=np.float32)
+                    arr = np.arange(bars, dtype=np.float32) + seed
                 else:
                     arr = (np.arange(segments, dtype=np.float32) + seed) / 4
                 put(f"{group}/{f}", arr)
