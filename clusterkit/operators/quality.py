@@ -1,8 +1,9 @@
 """Data quality over the songs table: profiles, repeats and structural checks.
 
-All of these are single aggregations or row-local checks. Repeats are found by
-grouping on the full row, which Spark partially aggregates on the map side, so a
-hot artist or a heavily repeated song never funnels into one task as raw rows.
+All of these are single aggregations or row-local checks. Exact repeats are removed
+by grouping on the full row, which Spark partially aggregates on the map side, so a
+heavily repeated song collapses before the shuffle. Counting versions needs no
+rows at all: a 128-bit fingerprint per row stands in for the row.
 """
 
 from __future__ import annotations
@@ -60,14 +61,22 @@ def dedupe(songs: DataFrame) -> DataFrame:
     return songs.where(F.col(KEY).isNotNull()).dropDuplicates(songs.columns)
 
 
+def row_fingerprint(columns: list[str]) -> list[Column]:
+    """Two independently seeded 64-bit hashes of a row's values (NaN and NULL hash alike)."""
+    cols = [F.col(c) for c in columns]
+    return [F.xxhash64(*cols).alias("_fp1"), F.xxhash64(F.lit("fp2"), *cols).alias("_fp2")]
+
+
 def duplicate_keys(songs: DataFrame) -> DataFrame:
     """Keys held by two or more rows, with their row count and number of distinct versions.
 
-    Rows are first collapsed to distinct versions with a count (partial aggregation
-    makes this cheap even for heavily repeated rows), then grouped by key.
+    A version is identified by a 128-bit fingerprint of the whole row, so the
+    shuffle carries the key and two longs per distinct row instead of the rows and
+    their arrays; partial aggregation collapses repeated rows before it.
     """
     versions = (songs.where(F.col(KEY).isNotNull())
-                .groupBy(*songs.columns).agg(F.count(F.lit(1)).alias("_copies")))
+                .select(KEY, *row_fingerprint(songs.columns))
+                .groupBy(KEY, "_fp1", "_fp2").agg(F.count(F.lit(1)).alias("_copies")))
     per_key = versions.groupBy(KEY).agg(F.sum("_copies").alias("n_rows"),
                                         F.count(F.lit(1)).alias("n_versions"))
     return per_key.where(F.col("n_rows") >= 2).select(
