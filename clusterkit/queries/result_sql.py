@@ -251,7 +251,7 @@ ROW_DEFECTS_SQL = (
     + "], lambda x: x IS NOT NULL)) AS problems FROM tracks) d WHERE len(problems) > 0")
 
 # Query name -> SQL stating its exact result.
-REFERENCE_SQL: dict[str, str] = {
+RESULT_SQL: dict[str, str] = {
     "file_basename": FILE_KEYS_SQL,
     "scan_song_files": SONG_FILE_LISTING_SQL,
     "conform_songs_schema": CONFORMED_SONGS_SQL,

@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns exactly the rows DuckDB computes from the same tables."""
+"""Each query with result SQL returns exactly the rows DuckDB computes from the same tables."""
 
 import os
 
@@ -10,7 +10,7 @@ from clusterkit.queries import ingest as qi
 from clusterkit.queries import jobs as qj
 from clusterkit.queries import models as qm
 from clusterkit.queries import quality as qq
-from clusterkit.queries.reference_sql import REFERENCE_SQL
+from clusterkit.queries.result_sql import RESULT_SQL
 
 QUERIES = {
     "file_basename": qi.file_basename,
@@ -57,10 +57,10 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_matches_reference_sql(spark, tables, name, bag):
+def test_query_matches_result_sql(spark, tables, name, bag):
     folder, con = tables
-    expected = con.execute(REFERENCE_SQL[name]).fetchall()
+    expected = con.execute(RESULT_SQL[name]).fetchall()
     df = QUERIES[name](spark, folder)
     actual = df.collect()
-    assert len(df.columns) == len(con.execute(REFERENCE_SQL[name]).description)
+    assert len(df.columns) == len(con.execute(RESULT_SQL[name]).description)
     assert bag(actual) == bag(expected)
