@@ -197,3 +197,58 @@ def test_merge_keeps_latest_copy_in_any_order(spark):
     results.append({r["filename"]: r["artist_id"] for r in again.collect()})
     assert results[0] == results[1] == results[2] == {
         "TRAAA.h5": "artist_id-2", "TRBBB.h5": "artist_id-4"}
+
+
+def _same(a, b):
+    if isinstance(a, float) or isinstance(b, float):
+        return (math.isnan(a) and math.isnan(b)) or a == b
+    if isinstance(a, (list, tuple)):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_decoder_round_trips_every_field(spark, data_root, folder):
+    from clusterkit.sources.tables import song_files
+
+    files = song_files(spark, os.path.join(data_root, folder))
+    decoded = {r["path"]: r for r in decode_song_files(files).collect()}
+    checked = 0
+    for f in files.collect():
+        if not f["path"].endswith(".h5"):
+            assert f["path"] not in decoded
+            continue
+        row = decoded[f["path"]]
+        if row["reason"] is not None:
+            continue
+        archive = zipfile.ZipFile(io.BytesIO(f["content"]))
+        arrays = {n[:-4]: np.load(io.BytesIO(archive.read(n))) for n in archive.namelist()}
+        assert row["filename"] == f["path"].rsplit("/", 1)[-1]
+        for group, fields in SCALAR_GROUPS.items():
+            src = arrays[f"{group}/songs"][0]
+            for name in fields:
+                value = src[name]
+                want = value.decode("utf-8") if isinstance(value, bytes) else (
+                    float(np.float32(value)) if value.dtype.kind == "f" else int(value))
+                assert _same(row[name], want), (f["path"], name)
+        for group, fields in ARRAY_GROUPS.items():
+            for name in fields:
+                data = arrays[f"{group}/{name}"]
+                if data.dtype.kind == "S":
+                    want = [v.decode("utf-8") for v in data]
+                elif data.dtype.kind == "f":
+                    want = data.astype(np.float32).astype(float).tolist()
+                else:
+                    want = data.astype(int).tolist()
+                assert _same(row[name], want), (f["path"], name)
+        checked += 1
+    assert checked > 0
+
+
+def test_projected_decode_equals_full_decode_projected(spark, sf001):
+    from clusterkit.queries import ingest as qi
+    from clusterkit.schema import FEATURE_SOURCE_COLUMNS
+
+    full = qi.decode_song_files_query(spark, sf001).select(*FEATURE_SOURCE_COLUMNS).collect()
+    part = qi.extract_feature_fields(spark, sf001).collect()
+    assert sorted(map(repr, full)) == sorted(map(repr, part))
