@@ -76,6 +76,47 @@ def matrix_column_mean(matrix: str | Column, j: int) -> Column:
     return F.try_divide(total, count.cast("double"))
 
 
+def std_around(array: str | Column, mean: Column) -> Column:
+    """Population standard deviation of an array around a mean computed elsewhere.
+
+    Pass the array's own mean (for example from a column computed earlier), so the
+    array is walked once here instead of twice.
+    """
+    a = _col(array)
+    n = F.size(a).cast("double")
+    squares = F.aggregate(a, F.lit(0.0).cast("double"),
+                          lambda acc, x: acc + F.pow(x.cast("double") - mean, 2))
+    return F.sqrt(F.try_divide(squares, n))
+
+
+def matrix_column_totals(matrix: str | Column, width: int = 12) -> tuple[Column, Column]:
+    """Per-column sums (in double) and non-NULL counts over a ragged matrix's rows.
+
+    Each is a single pass over the rows with a width-long array accumulator, so all
+    columns of a matrix cost two passes rather than two per column. Short rows
+    contribute nothing to their missing columns, columns past ``width`` may appear
+    in the accumulators but are never read, and NaN propagates into its column's sum.
+    A NULL matrix gives NULL totals.
+    """
+    m = _col(matrix)
+    no_row = F.array().cast("array<float>")
+    sums = F.aggregate(
+        m, F.array_repeat(F.lit(0.0).cast("double"), width),
+        lambda acc, row: F.zip_with(acc, F.coalesce(row, no_row),
+                                    lambda a, x: a + F.coalesce(x.cast("double"), F.lit(0.0))))
+    counts = F.aggregate(
+        m, F.array_repeat(F.lit(0).cast("long"), width),
+        lambda acc, row: F.zip_with(acc, F.coalesce(row, no_row),
+                                    lambda a, x: a + F.when(x.isNull(), 0).otherwise(1)
+                                    .cast("long")))
+    return sums, counts
+
+
+def mean_from_totals(sums: str | Column, counts: str | Column, j: int) -> Column:
+    """Column j's mean from ``matrix_column_totals``; NULL when no row has column j."""
+    return F.try_divide(element_or_null(sums, j), element_or_null(counts, j).cast("double"))
+
+
 def pick_term(terms: str | Column, index: int = 1) -> Column:
     """Reduce a term list to one element; the default keeps the second term."""
     return element_or_null(terms, index)

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from clusterkit.functions.arrays import (
-    array_mean, array_std, element_or_null, matrix_column_mean, null_safe_size, pick_term,
+    array_mean, array_std, array_sum, element_or_null, matrix_column_mean,
+    matrix_column_totals, mean_from_totals, null_safe_size, pick_term, std_around,
 )
 from clusterkit.functions.split import split_label
 from clusterkit.schema import (
-    FEATURE_COLUMNS, FEATURE_SOURCE_COLUMNS, KEY, MATRIX_WIDTH, PITCH_MEANS, SCALARS,
+    FEATURE_COLUMNS, FEATURE_SOURCE_COLUMNS, KEY, MATRICES, MATRIX_WIDTH, PITCH_MEANS, SCALARS,
     SERIES, SERIES_MEANS, SERIES_STDS, SUMMARY_COLUMNS, TERMS, TEST_SET, TIMBRE_MEANS,
     TRAIN_SET,
 )
@@ -44,6 +45,7 @@ def drop_incomplete(df: DataFrame, columns: list[str] | None = None) -> DataFram
 
 
 def matrix_means(matrix: str, width: int = MATRIX_WIDTH) -> list[Column]:
+    """Column means of a matrix as self-contained expressions (one pair of passes each)."""
     return [matrix_column_mean(matrix, j).alias(f"{matrix}_mean_{j}") for j in range(width)]
 
 
@@ -55,21 +57,51 @@ def series_stds() -> list[Column]:
     return [array_std(s).alias(f"{s}_std") for s in SERIES]
 
 
+def _totals_columns(matrices: tuple[str, ...] = MATRICES) -> list[Column]:
+    cols = []
+    for m in matrices:
+        sums, counts = matrix_column_totals(m, MATRIX_WIDTH)
+        cols += [sums.alias(f"_{m}_sums"), counts.alias(f"_{m}_counts")]
+    return cols
+
+
+def _means_from_totals(matrices: tuple[str, ...] = MATRICES) -> list[Column]:
+    return [mean_from_totals(f"_{m}_sums", f"_{m}_counts", j).alias(f"{m}_mean_{j}")
+            for m in matrices for j in range(MATRIX_WIDTH)]
+
+
+def matrix_column_means(songs: DataFrame) -> DataFrame:
+    """Key plus the 12 timbre and 12 pitch column means of each row, on its own."""
+    return songs.select(F.col(KEY), *_totals_columns()).select(KEY, *_means_from_totals())
+
+
+def _with_totals(songs: DataFrame, term_index: int) -> DataFrame:
+    """Key, one term, scalars, the raw series, series sums and per-matrix column totals.
+
+    The totals and sums are computed here once; the next projection reads each of
+    them several times, and Catalyst does not copy an expensive expression into a
+    projection that reads it more than once.
+    """
+    return songs.select(F.col(KEY), pick_term(TERMS, term_index).alias(TERMS),
+                        *[F.col(c) for c in SCALARS], *[F.col(s) for s in SERIES],
+                        *[array_sum(s).alias(f"_{s}_sum") for s in SERIES],
+                        *_totals_columns())
+
+
+def _series_from_sums() -> list[Column]:
+    means = {s: F.try_divide(F.col(f"_{s}_sum"), F.size(s).cast("double")) for s in SERIES}
+    return ([means[s].alias(f"{s}_mean") for s in SERIES]
+            + [std_around(s, means[s]).alias(f"{s}_std") for s in SERIES])
+
+
 def summarize_songs(songs: DataFrame, term_index: int = 1) -> DataFrame:
     """One summary row per input row: key, one term, 14 scalars and 48 array summaries.
 
     The 10 raw array columns are gone from the result. Rows are never pooled, even
     when they share a key.
     """
-    return songs.select(
-        F.col(KEY),
-        pick_term(TERMS, term_index).alias(TERMS),
-        *[F.col(c) for c in SCALARS],
-        *matrix_means("segments_timbre"),
-        *matrix_means("segments_pitches"),
-        *series_means(),
-        *series_stds(),
-    )
+    return _with_totals(songs, term_index).select(
+        KEY, TERMS, *SCALARS, *_means_from_totals(), *_series_from_sums())
 
 
 def summarize_songs_once(songs: DataFrame, term_index: int = 1) -> DataFrame:
@@ -81,14 +113,9 @@ def summarize_songs_once(songs: DataFrame, term_index: int = 1) -> DataFrame:
     from a one-element generator fences them: filters on generated columns stay
     above the generator, which runs the expressions a single time.
     """
-    summaries = [*matrix_means("segments_timbre"), *matrix_means("segments_pitches"),
-                 *series_means(), *series_stds()]
-    return songs.select(
-        F.col(KEY),
-        pick_term(TERMS, term_index).alias(TERMS),
-        *[F.col(c) for c in SCALARS],
-        F.inline(F.array(F.struct(*summaries))),
-    )
+    summaries = [*_means_from_totals(), *_series_from_sums()]
+    return _with_totals(songs, term_index).select(
+        KEY, TERMS, *SCALARS, F.inline(F.array(F.struct(*summaries))))
 
 
 def featurize(songs: DataFrame, split_column: str = "split", term_index: int = 1,
@@ -139,24 +166,11 @@ def explode_matrix(songs: DataFrame, matrix: str = "segments_timbre", prefix: st
     )
 
 
-def _column_sum(j: int):
-    return lambda acc, row: acc + F.coalesce(element_or_null(row, j).cast("double"), F.lit(0.0))
-
-
-def _column_count(j: int):
-    return lambda acc, row: acc + F.when(element_or_null(row, j).isNull(), 0).otherwise(1).cast(
-        "long")
-
-
 def _matrix_partials(matrix: str, width: int) -> list[Column]:
-    """Per-row sums and counts of each matrix column, plus the number of rows."""
-    cols = [null_safe_size(matrix).cast("long").alias(f"_{matrix}_rows")]
-    for j in range(width):
-        cols.append(F.aggregate(matrix, F.lit(0.0).cast("double"), _column_sum(j))
-                    .alias(f"_{matrix}_sum_{j}"))
-        cols.append(F.aggregate(matrix, F.lit(0).cast("long"), _column_count(j))
-                    .alias(f"_{matrix}_n_{j}"))
-    return cols
+    """Per-row column totals of a matrix plus its number of rows."""
+    sums, counts = matrix_column_totals(matrix, width)
+    return [null_safe_size(matrix).cast("long").alias(f"_{matrix}_rows"),
+            sums.alias(f"_{matrix}_sums"), counts.alias(f"_{matrix}_counts")]
 
 
 def pooled_matrix_means(songs: DataFrame, matrices: tuple[str, ...] = ("segments_timbre",
@@ -174,8 +188,9 @@ def pooled_matrix_means(songs: DataFrame, matrices: tuple[str, ...] = ("segments
     for m in matrices:
         aggs.append(F.sum(f"_{m}_rows").alias(f"_{m}_rows"))
         for j in range(width):
-            aggs.append(F.try_divide(F.sum(f"_{m}_sum_{j}"),
-                                     F.sum(f"_{m}_n_{j}").cast("double")).alias(f"{m}_mean_{j}"))
+            total = F.sum(element_or_null(f"_{m}_sums", j))
+            count = F.sum(element_or_null(f"_{m}_counts", j)).cast("double")
+            aggs.append(F.try_divide(total, count).alias(f"{m}_mean_{j}"))
     pooled = partial.groupBy(KEY).agg(*aggs)
     has_segment = None
     for m in matrices:

@@ -54,8 +54,7 @@ def series_stds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_column_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per row, the 12 timbre and 12 pitch column means."""
-    return songs(spark, data_dir).select(
-        KEY, *fz.matrix_means("segments_timbre"), *fz.matrix_means("segments_pitches"))
+    return fz.matrix_column_means(songs(spark, data_dir))
 
 
 def explode_timbre_segments(spark: SparkSession, data_dir: str) -> DataFrame:
