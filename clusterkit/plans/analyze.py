@@ -9,6 +9,7 @@ are held on the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,12 +53,20 @@ def analyze(features: DataFrame, k: int = 4, seed: int = 123, n_top: int = 6) ->
 
 
 def write_analysis(result: Analysis, output: str) -> None:
-    """Write the four reports under ``output`` as single sorted headed CSV files."""
+    """Write the four reports under ``output`` as single sorted headed CSV files.
+
+    The writes are independent jobs and are submitted together.
+    """
     root = output.rstrip("/")
-    write_report(result.test_silhouette, f"{root}/test_silhouette", ["silhouette"])
-    write_report(result.coordinates, f"{root}/coordinates", [KEY, "pc1", "pc2", "pc3"])
-    write_report(result.crosstab, f"{root}/term_cluster", ["term"])
-    write_report(result.grid, f"{root}/top_terms", ["rank"])
+    reports = [
+        (result.test_silhouette, f"{root}/test_silhouette", ["silhouette"]),
+        (result.coordinates, f"{root}/coordinates", [KEY, "pc1", "pc2", "pc3"]),
+        (result.crosstab, f"{root}/term_cluster", ["term"]),
+        (result.grid, f"{root}/top_terms", ["rank"]),
+    ]
+    with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+        for done in [pool.submit(write_report, *r) for r in reports]:
+            done.result()
 
 
 def analyze_job(spark: SparkSession, feature_root: str, output: str, k: int = 4) -> Analysis:
