@@ -124,3 +124,35 @@ def test_similar_artist_vectors(spark, sf001, column):
             continue
         if len(src) == 0:
             assert r[column] == [0.0] * 100
+
+
+def test_decoding_is_one_narrow_arrow_stage(spark, sf001):
+    from clusterkit.sources.songfile import decode_song_files
+    from clusterkit.sources.tables import song_files
+
+    plan = _plan(decode_song_files(song_files(spark, sf001)))
+    assert plan.count("MapInArrow") == 1
+    assert "Exchange" not in plan
+    assert "EndsWith(path" in plan
+
+
+def test_listing_does_not_read_file_bytes(spark, sf001):
+    from clusterkit.queries import ingest as qi
+
+    plan = _plan(qi.scan_song_files(spark, sf001))
+    assert "content" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_top_terms_limit_groups_before_the_shuffle(spark):
+    from clusterkit.operators.terms import top_terms
+
+    df = spark.createDataFrame([("a", 0), ("b", 1)], "artist_terms string, cluster int")
+    plan = _plan(top_terms(df, 6))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert "partial_count" in plan
+
+
+def test_version_counts_shuffle_fingerprints_not_arrays(spark, sf001):
+    plan = _plan(qq.duplicate_filenames(spark, sf001))
+    exchanges = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    assert exchanges and all("segments_timbre" not in line for line in exchanges)
