@@ -250,6 +250,23 @@ ROW_DEFECTS_SQL = (
     + ", ".join(f"CASE WHEN {cond} THEN '{code}' END" for cond, code in _DEFECTS)
     + "], lambda x: x IS NOT NULL)) AS problems FROM tracks) d WHERE len(problems) > 0")
 
+# The separators a word list is split at: space, tab, newline, vertical tab, form
+# feed and carriage return.
+_WS = "[ \\t\\n\\x0B\\f\\r]"
+
+
+def _tokens(c: str) -> str:
+    low = f"lower({c})"
+    trimmed = f"regexp_replace({low}, '{_WS}+$', '')"
+    return (f"CASE WHEN {c} IS NULL THEN NULL WHEN {low} = '' THEN [''] "
+            f"WHEN {trimmed} = '' THEN []::VARCHAR[] "
+            f"ELSE regexp_split_to_array({trimmed}, '{_WS}') END")
+
+
+WORD_LISTS_SQL = ("SELECT filename, " + ", ".join(
+    f"{_tokens(c)} AS {c}_words" for c in ("artist_id", "artist_name", "title"))
+    + " FROM tracks")
+
 # Query name -> SQL stating its exact result.
 RESULT_SQL: dict[str, str] = {
     "file_basename": FILE_KEYS_SQL,
@@ -283,4 +300,5 @@ RESULT_SQL: dict[str, str] = {
     "write_songs_json": SONGS_ROUND_TRIP_SQL,
     "column_quality_profile": COLUMN_PROFILE_SQL,
     "validate_song_rows": ROW_DEFECTS_SQL,
+    "tokenize_text_fields": WORD_LISTS_SQL,
 }
