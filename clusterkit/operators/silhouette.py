@@ -84,14 +84,18 @@ def mean_silhouette_value(df: DataFrame, vector: str = "features", cluster: str
     The evaluator runs the same estimator as ``with_silhouette`` in compiled JVM
     code; with one non-empty cluster the result is None or an error.
     """
-    n_clusters = df.select(cluster).distinct().limit(2).count()
-    if n_clusters < 2:
-        if single_cluster == "error":
-            raise ValueError("silhouette needs at least two non-empty clusters")
-        return None
     evaluator = ClusteringEvaluator(featuresCol=vector, predictionCol=cluster,
                                     metricName="silhouette", distanceMeasure="squaredEuclidean")
-    return float(evaluator.evaluate(df.withColumn(cluster, F.col(cluster).cast("double"))))
+    try:
+        return float(evaluator.evaluate(df.withColumn(cluster, F.col(cluster).cast("double"))))
+    except Exception as exc:
+        # The evaluator itself rejects a single non-empty cluster; no extra pass is
+        # spent counting clusters beforehand.
+        if "Number of clusters must be greater than one" not in str(exc):
+            raise
+    if single_cluster == "error":
+        raise ValueError("silhouette needs at least two non-empty clusters")
+    return None
 
 
 def silhouette_by_cluster(df: DataFrame, array: str = "scaled", cluster: str = "cluster",

@@ -80,10 +80,17 @@ def test_silhouette_matches_brute_force_and_mllib(spark):
 
 
 def test_single_cluster_silhouette(spark):
+    from clusterkit.operators.silhouette import mean_silhouette_value
+
     df = _points(spark, [("a", [0.0], 0), ("b", [1.0], 0)])
     assert mean_silhouette(df, width=1).first()["silhouette"] is None
+    assert mean_silhouette_value(df) is None
     with pytest.raises(ValueError):
         mean_silhouette(df, width=1, single_cluster="error")
+    with pytest.raises(ValueError):
+        mean_silhouette_value(df, single_cluster="error")
+    two = _points(spark, [("a", [0.0, 0.0], 0), ("b", [0.0, 1.0], 0), ("c", [10.0, 0.0], 1)])
+    assert mean_silhouette_value(two) == pytest.approx(0.660033, abs=1e-6)
 
 
 def test_kmeans_with_fewer_points_than_k(spark):
