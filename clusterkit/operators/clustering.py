@@ -15,6 +15,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -125,7 +126,8 @@ def multi_start(train: DataFrame, k: int = 4, seeds: tuple[int, ...] = (123, 124
     The caller keeps the lowest cost, ties to the lower seed (``best_of``).
     """
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(lambda s: fit_kmeans(train, k=k, seed=s, **kwargs), seeds))
+        fit = inheritable_thread_target(lambda s: fit_kmeans(train, k=k, seed=s, **kwargs))
+        return list(pool.map(fit, seeds))
 
 
 def best_of(models: list[ClusterModel]) -> ClusterModel:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,7 +66,8 @@ def write_analysis(result: Analysis, output: str) -> None:
         (result.grid, f"{root}/top_terms", ["rank"]),
     ]
     with ThreadPoolExecutor(max_workers=len(reports)) as pool:
-        for done in [pool.submit(write_report, *r) for r in reports]:
+        write = inheritable_thread_target(write_report)
+        for done in [pool.submit(write, *r) for r in reports]:
             done.result()
 
 

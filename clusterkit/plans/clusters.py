@@ -10,6 +10,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,7 +59,7 @@ def cluster_and_project(features: DataFrame, k: int = 4, seed: int = 123,
     ranges, scaled = scale_features(features)
     train = scaled.where(F.col(SPLIT_SET) == TRAIN_SET)
     with ThreadPoolExecutor(max_workers=2) as pool:
-        model_future = pool.submit(fit_kmeans, train, k, seed)
-        pca_future = pool.submit(fit_pca, train, components)
+        model_future = pool.submit(inheritable_thread_target(fit_kmeans), train, k, seed)
+        pca_future = pool.submit(inheritable_thread_target(fit_pca), train, components)
         model, comps = model_future.result(), pca_future.result()
     return ClusteredFeatures(ranges, model, model.assign(scaled)), comps

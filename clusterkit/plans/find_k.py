@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -36,7 +37,7 @@ def _sweep(features: DataFrame, ks, seed: int, score: bool, parallelism: int) ->
         # busy while each fit waits on its per-iteration jobs, as MLlib's own model
         # selection does with its ``parallelism`` setting.
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            return list(pool.map(one, ks))
+            return list(pool.map(inheritable_thread_target(one), ks))
     finally:
         train.unpersist()
 
@@ -72,7 +73,7 @@ def k_sweep_by_cluster(features: DataFrame, ks=SWEEP_KS, seed: int = 123,
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            rows = [row for part in pool.map(one, ks) for row in part]
+            rows = [row for part in pool.map(inheritable_thread_target(one), ks) for row in part]
     finally:
         train.unpersist()
     return features.sparkSession.createDataFrame(
