@@ -126,7 +126,8 @@ def multi_start(train: DataFrame, k: int = 4, seeds: tuple[int, ...] = (123, 124
     The caller keeps the lowest cost, ties to the lower seed (``best_of``).
     """
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        fit = inheritable_thread_target(lambda s: fit_kmeans(train, k=k, seed=s, **kwargs))
+        fit = inheritable_thread_target(train.sparkSession)(
+            lambda s: fit_kmeans(train, k=k, seed=s, **kwargs))
         return list(pool.map(fit, seeds))
 
 

@@ -66,7 +66,7 @@ def write_analysis(result: Analysis, output: str) -> None:
         (result.grid, f"{root}/top_terms", ["rank"]),
     ]
     with ThreadPoolExecutor(max_workers=len(reports)) as pool:
-        write = inheritable_thread_target(write_report)
+        write = inheritable_thread_target(result.coordinates.sparkSession)(write_report)
         for done in [pool.submit(write, *r) for r in reports]:
             done.result()
 

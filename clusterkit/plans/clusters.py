@@ -59,7 +59,8 @@ def cluster_and_project(features: DataFrame, k: int = 4, seed: int = 123,
     ranges, scaled = scale_features(features)
     train = scaled.where(F.col(SPLIT_SET) == TRAIN_SET)
     with ThreadPoolExecutor(max_workers=2) as pool:
-        model_future = pool.submit(inheritable_thread_target(fit_kmeans), train, k, seed)
-        pca_future = pool.submit(inheritable_thread_target(fit_pca), train, components)
+        inherit = inheritable_thread_target(train.sparkSession)
+        model_future = pool.submit(inherit(fit_kmeans), train, k, seed)
+        pca_future = pool.submit(inherit(fit_pca), train, components)
         model, comps = model_future.result(), pca_future.result()
     return ClusteredFeatures(ranges, model, model.assign(scaled)), comps

@@ -37,7 +37,7 @@ def _sweep(features: DataFrame, ks, seed: int, score: bool, parallelism: int) ->
         # busy while each fit waits on its per-iteration jobs, as MLlib's own model
         # selection does with its ``parallelism`` setting.
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            return list(pool.map(inheritable_thread_target(one), ks))
+            return list(pool.map(inheritable_thread_target(train.sparkSession)(one), ks))
     finally:
         train.unpersist()
 
@@ -73,7 +73,8 @@ def k_sweep_by_cluster(features: DataFrame, ks=SWEEP_KS, seed: int = 123,
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            rows = [row for part in pool.map(inheritable_thread_target(one), ks) for row in part]
+            target = inheritable_thread_target(train.sparkSession)(one)
+            rows = [row for part in pool.map(target, ks) for row in part]
     finally:
         train.unpersist()
     return features.sparkSession.createDataFrame(
