@@ -132,9 +132,26 @@ def start_extraction(files: DataFrame, output: str, checkpoint: str,
     return writer.start()
 
 
+def sweep_empty_files(spark: SparkSession, corpus: str, output: str) -> None:
+    """Quarantine zero-length song files no batch has recorded yet.
+
+    The file source never delivers such files, so one that arrives with no other new
+    file triggers no batch; this sweep publishes them under a fresh quarantine
+    folder, each file once.
+    """
+    root = output.rstrip("/")
+    empty = _new_empty_files(spark, corpus, root)
+    if empty.head(1):
+        publish(spark, empty, f"{root}/quarantine/batch_id=sweep-{uuid.uuid4().hex[:12]}",
+                "parquet")
+
+
 def run_extraction(files: DataFrame, output: str, checkpoint: str,
                    max_batches: int | None = None, corpus: str | None = None) -> bool:
-    """Process the files available now; return False if stopped early by ``max_batches``."""
+    """Process the files available now; return False if stopped early by ``max_batches``.
+
+    With ``corpus``, a completed run ends with a sweep for empty song files.
+    """
     query = start_extraction(files, output, checkpoint, True, max_batches, corpus)
     try:
         query.awaitTermination()
@@ -142,6 +159,8 @@ def run_extraction(files: DataFrame, output: str, checkpoint: str,
         if "_StopRequested" in str(exc) or "stopping before batch" in str(exc):
             return False
         raise
+    if corpus:
+        sweep_empty_files(files.sparkSession, corpus, output)
     return True
 
 

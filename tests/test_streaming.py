@@ -53,3 +53,17 @@ def test_stopped_run_resumes_without_repeats(spark, tmp_path):
     assert sorted(r["filename"] for r in rows) == [f"TR{i}.h5" for i in range(6)]
     assert all(r["count"] == 1 for r in rows)
     assert read_extracted(spark, out).where(F.col("title").isNull()).count() == 0
+
+
+def test_empty_file_arriving_alone_is_quarantined_once(spark, tmp_path):
+    corpus, out, ck = str(tmp_path / "corpus"), str(tmp_path / "out"), str(tmp_path / "ck")
+    os.makedirs(corpus)
+    _drop(corpus, "A/TRONE.h5", make_song(1), 2011)
+    assert run_extraction(song_file_stream(spark, corpus, 2), out, ck, corpus=corpus)
+    _drop(corpus, "B/TRNOTHING.h5", b"", 2010)
+    assert run_extraction(song_file_stream(spark, corpus, 2), out, ck, corpus=corpus)
+    assert run_extraction(song_file_stream(spark, corpus, 2), out, ck, corpus=corpus)
+    bad = read_quarantine(spark, out).collect()
+    assert [(os.path.basename(r["path"]), r["reason"]) for r in bad] == [
+        ("TRNOTHING.h5", "empty")]
+    assert [r["filename"] for r in read_extracted(spark, out).collect()] == ["TRONE.h5"]
