@@ -112,3 +112,19 @@ def test_hash_split_on_embeddings_keys(spark, sf001):
     train = rows.where(is_train("k")).agg(F.count(F.lit(1)).alias("n"),
                                           F.sum("vec_id").alias("s")).first()
     assert (train["n"], train["s"]) == (396, 97810)
+
+
+def test_random_split_is_disjoint_exhaustive_and_near_weights(spark, data_root):
+    import math
+    import os
+
+    from clusterkit.queries.features import split_train_test_random
+    from clusterkit.sources.tables import songs
+
+    folder = os.path.join(data_root, "sf0.1")
+    rows = split_train_test_random(spark, folder).collect()
+    keys = songs(spark, folder).where(F.col("filename").isNotNull()).count()
+    assert len(rows) == keys
+    n_train = sum(1 for r in rows if r["split"] == "train")
+    assert abs(n_train - 0.8 * keys) <= 4 * math.sqrt(0.16 * keys) + 1
+    assert {r["split"] for r in rows} <= {"train", "test"}
