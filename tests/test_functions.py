@@ -115,7 +115,6 @@ def test_hash_split_on_embeddings_keys(spark, sf001):
 
 
 def test_random_split_is_disjoint_exhaustive_and_near_weights(spark, data_root):
-    import math
     import os
 
     from clusterkit.queries.features import split_train_test_random
