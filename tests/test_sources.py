@@ -252,3 +252,18 @@ def test_projected_decode_equals_full_decode_projected(spark, sf001):
     full = qi.decode_song_files_query(spark, sf001).select(*FEATURE_SOURCE_COLUMNS).collect()
     part = qi.extract_feature_fields(spark, sf001).collect()
     assert sorted(map(repr, full)) == sorted(map(repr, part))
+
+
+def test_feature_parquet_prunes_to_one_split(spark, sf001, tmp_path):
+    from clusterkit.sources.formats import read_feature_parquet, write_feature_parquet
+    from clusterkit.sources.tables import feature_rows
+
+    out = str(tmp_path / "features")
+    rows = feature_rows(spark, sf001)
+    write_feature_parquet(rows, out)
+    folders = sorted(d for d in os.listdir(out) if not d.startswith((".", "_")))
+    assert folders == ["split_set=testSet", "split_set=trainSet"]
+    train = read_feature_parquet(spark, out).where(F.col("split_set") == "trainSet")
+    plan = train._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(split_set" in plan and "= trainSet)" in plan
+    assert train.count() == rows.where(F.col("split_set") == "trainSet").count()
