@@ -57,3 +57,20 @@ def test_find_k_and_analyze_from_feature_folder(spark, sf001, tmp_path):
     assert [r["rank"] for r in grid] == [1, 2, 3, 4, 5, 6]
     silhouette = read_report(spark, f"{reports}/test_silhouette").first()["silhouette"]
     assert -1.0 <= silhouette <= 1.0
+
+
+def test_reports_are_single_sorted_files(spark, sf001):
+    from clusterkit.queries.jobs import write_reports
+
+    listing = write_reports(spark, sf001).collect()
+    assert sorted(r["report"] for r in listing) == ["coordinates", "term_cluster",
+                                                    "test_silhouette", "top_terms"]
+    for r in listing:
+        folder = r["path"][len("file:"):] if r["path"].startswith("file:") else r["path"]
+        parts = [n for n in os.listdir(folder) if n.endswith(".csv")]
+        assert len(parts) == 1
+        with open(os.path.join(folder, parts[0]), encoding="utf-8") as handle:
+            lines = handle.read().splitlines()
+        assert len(lines) == r["n_rows"] + 1
+        if r["report"] == "top_terms":
+            assert [int(line.split(",")[0]) for line in lines[1:]] == [1, 2, 3, 4, 5, 6]
