@@ -267,3 +267,19 @@ def test_feature_parquet_prunes_to_one_split(spark, sf001, tmp_path):
     plan = train._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(split_set" in plan and "= trainSet)" in plan
     assert train.count() == rows.where(F.col("split_set") == "trainSet").count()
+
+
+def test_conform_binds_by_name_not_position(spark):
+    from pyspark.sql import types as T
+
+    from clusterkit.sources.tables import conform
+
+    target = T.StructType([T.StructField("a", T.IntegerType()),
+                           T.StructField("b", T.FloatType()),
+                           T.StructField("c", T.StringType())])
+    df = spark.createDataFrame([("x", 2.5, 7, "extra")], "c string, b double, a long, d string")
+    out = conform(df, target)
+    assert out.schema == target
+    assert tuple(out.first()) == (7, 2.5, "x")
+    with pytest.raises(ValueError):
+        conform(df.drop("a"), target)
