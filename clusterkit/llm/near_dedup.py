@@ -56,6 +56,12 @@ def common_tokens(texts: DataFrame, most: int = COMMON_TOKENS) -> tuple[np.ndarr
     return tokens[order], np.argsort(np.argsort(-counts["docs"].to_numpy(), kind="stable"))[order]
 
 
+def set_number(own: np.ndarray) -> int:
+    """A number that equal shingle sets have in common."""
+    with np.errstate(over="ignore"):
+        return int((mix(own).sum() + np.uint64(len(own))).view(np.int64))
+
+
 def rare_first(common: tuple[np.ndarray, np.ndarray], percent: int) -> Column:
     """A function of a text column: ``size`` of its shingle set, ``set_id``, equal for equal
     sets and null for empty ones, the set's rarest tokens as ``tokens``, and ``anchor``, a
@@ -79,8 +85,7 @@ def rare_first(common: tuple[np.ndarray, np.ndarray], percent: int) -> Column:
                 rest = own[common][np.argsort(-ranks[at[common]], kind="stable")]
                 rare = np.concatenate([rare, rest[:take - len(rare)]])
             sizes.append(n)
-            with np.errstate(over="ignore"):
-                ids.append(int((mix(own).sum() + np.uint64(n)).view(np.int64)) if n else None)
+            ids.append(set_number(own) if n else None)
             likely = own[common] if 2 * np.count_nonzero(common) >= n else own
             anchors.append(int(likely[0].view(np.int64)) if n else None)
             held.append(rare)
@@ -94,12 +99,6 @@ def rare_first(common: tuple[np.ndarray, np.ndarray], percent: int) -> Column:
     return describe
 
 
-@F.arrow_udf(T.ArrayType(T.LongType()))
-def whole_set(texts: pa.Array) -> pa.Array:
-    """All of a text's distinct shingle hashes."""
-    return pa.array([own.view(np.int64) for own in shingle_sets(texts)], pa.list_(pa.int64()))
-
-
 def runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
     """The rows of each distinct value of the first ``keys`` long columns, which the rows are
     sorted by, also where they spread over several batches."""
@@ -123,14 +122,15 @@ def runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
 def _links_between(rows: pa.Table, percent: int) -> list[tuple[int, int]]:
     """Links between the sets of two groups, or within one, that join them up: as many as
     needed to connect all that are connected by any link."""
-    side = rows["side"].to_numpy()
-    ids = rows["set_id"].to_numpy()
-    lists = rows["tokens"].combine_chunks()
-    offsets, values = lists.offsets.to_numpy(), lists.values.to_numpy().view(np.uint64)
-    sets = [values[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
+    sets = [own for chunk in rows["text"].chunks for own in shingle_sets(chunk)]
+    side, ids = rows["side"].to_numpy(), rows["set_id"].to_numpy()
+    # Another text under the same doc_id is not the one that the group holds.
+    right = np.flatnonzero([len(own) and set_number(own) == i for own, i in zip(sets, ids)])
+    side, ids, sets = side[right], ids[right], [sets[i] for i in right]
+    sizes = np.array([len(own) for own in sets])
     group = np.flatnonzero(side == side.max())
     queries = np.flatnonzero(side == 0)
-    owners = np.repeat(group, [len(sets[i]) for i in group])
+    owners = np.repeat(group, sizes[group])
     pool = np.concatenate([sets[i] for i in group])
     union = np.unique(pool)
     parent = list(range(len(ids)))
@@ -149,7 +149,6 @@ def _links_between(rows: pa.Table, percent: int) -> list[tuple[int, int]]:
             continue
         at = np.minimum(np.searchsorted(own, pool), len(own) - 1)
         shared = np.bincount(owners[own[at] == pool], minlength=len(ids))
-        sizes = offsets[1:] - offsets[:-1]
         for other in np.flatnonzero(100 * shared >= percent * (sizes + len(own) - shared)):
             a, b = root(int(q)), root(int(other))
             if a != b:
@@ -183,11 +182,10 @@ def similar_sets(docs: DataFrame, sets: DataFrame, percent: int = SIMILAR_PERCEN
     sides = F.when(F.col("a") == F.col("b"), F.array("a")).otherwise(F.array("a", "b"))
     asked = pairs.select("a", "b", F.posexplode(sides).alias("side", "group"))
 
-    members = (groups.join(asked.select("group").distinct(), "group", "left_semi")
-               .select("group", F.explode("members").alias("m")).select("group", "m.*"))
-    opened = (docs.join(members, docs["doc_id"].eqNullSafe(members["doc_id"]))
-              .select("group", "set_id", whole_set("text").alias("tokens")))
-    together = (asked.join(opened, "group").select("a", "b", "side", "set_id", "tokens")
+    members = (groups.select("group", F.explode("members").alias("m")).select("group", "m.*")
+               .join(asked, "group").select("a", "b", "side", "set_id", F.col("doc_id").alias("member")))
+    together = (docs.join(members, docs["doc_id"].eqNullSafe(members["member"]))
+                .select("a", "b", "side", "set_id", "text")
                 .repartition("a", "b").sortWithinPartitions("a", "b"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
