@@ -29,7 +29,7 @@ from clusterkit.llm.words import mix, shingle_sets
 SIMILAR_PERCENT = 80
 GROUP_SETS = 64
 COMMON_TOKENS = 1 << 19
-COMMON_IN_BATCH = 4
+COMMON_IN_BATCH = 2
 
 
 def common_tokens(texts: DataFrame, most: int = COMMON_TOKENS) -> tuple[np.ndarray, np.ndarray]:
@@ -166,10 +166,11 @@ def similar_sets(docs: DataFrame, sets: DataFrame, percent: int = SIMILAR_PERCEN
     """
     within = Window.partitionBy("anchor").orderBy("set_id")
     distinct = (sets.where("set_id is not null").dropDuplicates(["set_id"])
-                .select("doc_id", "set_id", "tokens", "anchor")
+                .select("doc_id", "set_id", "size", "tokens", "anchor")
                 .withColumn("block", F.floor((F.row_number().over(within) - 1) / group_sets)))
     groups = checkpointed(distinct.groupBy("anchor", "block").agg(
         F.collect_list(F.struct("doc_id", "set_id")).alias("members"),
+        F.min("size").alias("least"), F.max("size").alias("most"),
         F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("tokens"))
         .withColumn("group", F.xxhash64("anchor", "block")))
 
@@ -177,6 +178,12 @@ def similar_sets(docs: DataFrame, sets: DataFrame, percent: int = SIMILAR_PERCEN
     meets = (matrix.withColumnRenamed("group", "a")
              .join(matrix.withColumnRenamed("group", "b"), "token").where("a < b")
              .select("a", "b").distinct())
+    # Similar sets have similar sizes.
+    sizes = lambda of: groups.select(F.col("group").alias(of), F.struct("least", "most").alias(f"{of}_size"))
+    meets = (meets.join(sizes("a"), "a").join(sizes("b"), "b")
+             .where((percent * F.col("a_size.least") <= 100 * F.col("b_size.most"))
+                    & (percent * F.col("b_size.least") <= 100 * F.col("a_size.most")))
+             .select("a", "b"))
     alone = groups.where(F.size("members") > 1).select(F.col("group").alias("a"), F.col("group").alias("b"))
     pairs = checkpointed(meets.unionAll(alone))
     sides = F.when(F.col("a") == F.col("b"), F.array("a")).otherwise(F.array("a", "b"))
