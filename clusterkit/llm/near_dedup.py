@@ -28,7 +28,7 @@ from clusterkit.llm.words import mix, shingle_sets
 
 SIMILAR_PERCENT = 80
 GROUP_SETS = 64
-COMMON_TOKENS = 1 << 19
+COMMON_TOKENS = 1 << 17
 COMMON_IN_BATCH = 2
 
 
