@@ -1,8 +1,8 @@
 """One-pass approximate statistics backed by mergeable sketches.
 
-Distinct counts use HyperLogLog++, percentiles Spark's quantile summaries, and
-frequent terms a frequent-items sketch. Each sketch is built per partition and
-merged, so the state that moves is bounded by the sketch size, not by the data.
+Distinct counts use HyperLogLog++ and percentiles Spark's quantile summaries. Each
+sketch is built per partition and merged, so the state that moves is bounded by the
+sketch size, not by the data. Frequent terms are counted exactly.
 """
 
 from __future__ import annotations
@@ -39,20 +39,14 @@ def approx_quantiles(df: DataFrame, columns: list[str], qs: tuple[float, ...],
                              F.col("_p.value").cast("double").alias("value"))
 
 
-def frequent_terms(songs: DataFrame, min_share: float = 0.01, column: str = TERMS,
-                   max_items: int = 10000) -> DataFrame:
-    """Terms found in at least ``min_share`` of the rows with a term list.
+def frequent_terms(songs: DataFrame, min_share: float = 0.01, column: str = TERMS) -> DataFrame:
+    """Terms found in at least ``min_share`` of the rows with a term list, with their rows.
 
-    A term counts once per row. The frequent-items sketch tracks up to ``max_items``
-    candidates, which bounds the count error by a few rows per ten thousand; every
-    term at or above the threshold is among the top 1/min_share + 1 candidates.
+    A term counts once per row. Counts are exact: they are summed per task first, so the
+    shuffle carries each task's vocabulary rather than the lists.
     """
     rows = songs.where(F.col(column).isNotNull())
-    n = rows.count()
-    top_k = int(1.0 / min_share) * 2 + 1
-    terms = rows.select(F.explode(F.array_distinct(F.col(column))).alias("term")) \
-        .where(F.col("term").isNotNull())
-    sketch = terms.agg(F.expr(f"approx_top_k(term, {top_k}, {max_items})").alias("_top"))
-    items = sketch.select(F.explode("_top").alias("_i")).select(
-        F.col("_i.item").alias("term"), F.col("_i.count").cast("long").alias("approx_rows"))
-    return items.where(F.col("approx_rows") >= F.lit(min_share * n))
+    counts = (rows.select(F.explode(F.array_distinct(F.col(column))).alias("term"))
+              .where(F.col("term").isNotNull())
+              .groupBy("term").agg(F.count(F.lit(1)).alias("approx_rows")))
+    return counts.where(F.col("approx_rows") >= F.lit(min_share * rows.count()))

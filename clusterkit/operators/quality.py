@@ -56,14 +56,30 @@ def dedupe(songs: DataFrame) -> DataFrame:
     """One copy of each group of exactly repeated rows; rows with a NULL key are dropped.
 
     NULL equals NULL and NaN equals NaN when comparing rows; arrays compare element
-    by element. Rows that share a key but differ anywhere all stay.
+    by element. Rows that share a key but differ anywhere all stay. Rows are compared
+    by a 128-bit fingerprint, and the surviving copy keeps its own values.
     """
-    return songs.where(F.col(KEY).isNotNull()).dropDuplicates(songs.columns)
-
-
-def row_fingerprint(columns: list[str]) -> list[Column]:
-    """Two independently seeded 64-bit hashes of a row's values (NaN and NULL hash alike)."""
-    cols = [F.col(c) for c in columns]
+    named = dict(zip(("_fp1", "_fp2"), row_fingerprint(songs)))
+    return (songs.where(F.col(KEY).isNotNull()).withColumns(named)
+            .dropDuplicates(list(named)).drop(*named))
+
+
+def _layout(value: Column, kind: T.DataType) -> Column:
+    """What a hash of the value leaves out: where it is NULL and how its arrays are cut."""
+    if not isinstance(kind, T.ArrayType):
+        return value.isNull()
+    if isinstance(kind.elementType, T.ArrayType):
+        return F.transform(value, lambda row: F.struct(F.size(row), _layout(row, kind.elementType)))
+    nulls = F.when(F.exists(value, lambda v: v.isNull()), F.transform(value, lambda v: v.isNull()))
+    return F.struct(F.coalesce(F.size(value), F.lit(-1)), nulls)
+
+
+def row_fingerprint(songs: DataFrame) -> list[Column]:
+    """Two independently seeded 64-bit hashes of a row's values and of their layout, so that
+    NULL differs from an empty array and values differ from the same ones in other places."""
+    cols = [F.col(c) for c in songs.columns]
+    cols += [_layout(F.col(f.name), f.dataType) for f in songs.schema.fields]
+    cols += [F.isnull(f.name) for f in songs.schema.fields if isinstance(f.dataType, T.ArrayType)]
     return [F.xxhash64(*cols).alias("_fp1"), F.xxhash64(F.lit("fp2"), *cols).alias("_fp2")]
 
 
@@ -75,7 +91,7 @@ def duplicate_keys(songs: DataFrame) -> DataFrame:
     their arrays; partial aggregation collapses repeated rows before it.
     """
     versions = (songs.where(F.col(KEY).isNotNull())
-                .select(KEY, *row_fingerprint(songs.columns))
+                .select(KEY, *row_fingerprint(songs))
                 .groupBy(KEY, "_fp1", "_fp2").agg(F.count(F.lit(1)).alias("_copies")))
     per_key = versions.groupBy(KEY).agg(F.sum("_copies").alias("n_rows"),
                                         F.count(F.lit(1)).alias("n_versions"))

@@ -54,16 +54,17 @@ def analyze(features: DataFrame, k: int = 4, seed: int = 123, n_top: int = 6) ->
 
 
 def write_analysis(result: Analysis, output: str) -> None:
-    """Write the four reports under ``output`` as single sorted headed CSV files.
+    """Write the four reports under ``output`` as sorted headed CSV, the coordinates in
+    several files and each other report in one.
 
     The writes are independent jobs and are submitted together.
     """
     root = output.rstrip("/")
     reports = [
-        (result.test_silhouette, f"{root}/test_silhouette", ["silhouette"]),
-        (result.coordinates, f"{root}/coordinates", [KEY, "pc1", "pc2", "pc3"]),
-        (result.crosstab, f"{root}/term_cluster", ["term"]),
-        (result.grid, f"{root}/top_terms", ["rank"]),
+        (result.test_silhouette, f"{root}/test_silhouette", ["silhouette"], True),
+        (result.coordinates, f"{root}/coordinates", [KEY, "pc1", "pc2", "pc3"], False),
+        (result.crosstab, f"{root}/term_cluster", ["term"], True),
+        (result.grid, f"{root}/top_terms", ["rank"], True),
     ]
     with ThreadPoolExecutor(max_workers=len(reports)) as pool:
         write = inheritable_thread_target(result.coordinates.sparkSession)(write_report)

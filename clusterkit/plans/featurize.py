@@ -1,8 +1,7 @@
 """Featurization job: songs JSON in, train and test feature CSV folders out.
 
 The featurized rows are written once per split from a single narrow plan (scan,
-filter, row-local summaries, filter), then counted from the written output, so
-the count never re-runs the array summaries.
+filter, row-local summaries, filter), and counted as they are written.
 """
 
 from __future__ import annotations
@@ -12,15 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from clusterkit.operators.featurize import featurize
 from clusterkit.schema import FEATURE_SOURCE_COLUMNS, SPLIT_SET, TEST_SET, TRAIN_SET
 from clusterkit.session import checkpoint_root
-from clusterkit.sources.formats import read_feature_splits, read_songs_json, write_feature_splits
+from clusterkit.sources.formats import read_songs_json, write_feature_splits
 from clusterkit.sources.songfile import decode_song_files, decoded_songs, quarantined
 
 
 def featurize_to_splits(songs: DataFrame, output: str) -> int:
     """Write clean feature rows to ``output/trainSet`` and ``output/testSet``; return the count."""
     features = featurize(songs, split_column=SPLIT_SET)
-    write_feature_splits(features, output, SPLIT_SET, (TRAIN_SET, TEST_SET))
-    return read_feature_splits(features.sparkSession, output).count()
+    return write_feature_splits(features, output, SPLIT_SET, (TRAIN_SET, TEST_SET))
 
 
 def featurize_job(spark: SparkSession, songs_json: str, output: str) -> int:

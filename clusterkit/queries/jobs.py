@@ -29,9 +29,8 @@ def analyze_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     result = analyze(feature_rows(spark, data_dir), k=4)
     out = work_path(spark, "analysis")
     write_analysis(result, out)
-    return read_report(spark, f"{out}/coordinates").select(
-        F.col(KEY).cast("string"), *[F.col(f"pc{i}").cast("double") for i in (1, 2, 3)],
-        F.col("cluster").cast("int"))
+    return read_report(spark, f"{out}/coordinates",
+                       f"{KEY} string, pc1 double, pc2 double, pc3 double, cluster int")
 
 
 def find_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +81,7 @@ def write_feature_parquet_query(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def write_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the cluster reports as single sorted headed CSV files; list them with row counts."""
+    """Write the cluster reports as sorted headed CSV; list them with row counts."""
     result = analyze(feature_rows(spark, data_dir), k=4)
     out = work_path(spark, "reports")
     write_analysis(result, out)

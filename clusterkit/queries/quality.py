@@ -49,5 +49,5 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Artist terms listed by at least 1% of songs, with approximate counts."""
+    """Artist terms listed by at least 1% of songs, with their counts."""
     return frequent_terms(songs(spark, data_dir), 0.01)

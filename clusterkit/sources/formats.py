@@ -7,7 +7,7 @@ split reads back with the declared column types.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,12 @@ _LEGACY_MATRIX_HEADERS = {
 }
 
 
+ROWS_PER_FILE = 1_000_000
+# Text comes back as it was: spaces are kept, and NULL is told from an empty text.
+_EXACT_TEXT = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+               "nullValue": "\\N"}
+
+
 def write_songs_json(songs: DataFrame, path: str) -> None:
     """Overwrite ``path`` with gzip-compressed JSON lines, one object per song."""
     songs.write.mode("overwrite").option("compression", "gzip").json(path)
@@ -32,13 +38,21 @@ def read_songs_json(spark: SparkSession, path: str, mode: str = "PERMISSIVE") ->
 
 
 def write_feature_splits(features: DataFrame, root: str, split_column: str = SPLIT_SET,
-                         labels: tuple[str, str] = (TRAIN_SET, TEST_SET)) -> None:
-    """Overwrite ``root/<label>`` for each split label with headed CSV of its rows."""
+                         labels: tuple[str, str] = (TRAIN_SET, TEST_SET)) -> int:
+    """Overwrite ``root/<label>`` for each split label with headed CSV of its rows.
+
+    Returns the number of rows written, counted on the way. Files hold at most
+    ``ROWS_PER_FILE`` rows, since a reader cannot split text with line breaks in it.
+    """
+    written = 0
     for label in labels:
-        part = features.where(F.col(split_column) == label).drop(split_column)
-        (part.write.mode("overwrite").option("header", True)
-         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        rows = Observation()
+        part = (features.where(F.col(split_column) == label).drop(split_column)
+                .observe(rows, F.count(F.lit(1)).alias("rows")))
+        (part.write.mode("overwrite").options(**_EXACT_TEXT, maxRecordsPerFile=ROWS_PER_FILE)
          .csv(f"{root.rstrip('/')}/{label}"))
+        written += rows.get["rows"]
+    return written
 
 
 def read_feature_split(spark: SparkSession, root: str, split: str = TRAIN_SET,
@@ -50,7 +64,7 @@ def read_feature_split(spark: SparkSession, root: str, split: str = TRAIN_SET,
     ``avg(segments_timbre[0])``, are renamed to ours.
     """
     path = f"{root.rstrip('/')}/{split}"
-    raw = spark.read.option("header", True).option("inferSchema", schema is None).csv(path)
+    raw = spark.read.options(**_EXACT_TEXT, multiLine=True, inferSchema=schema is None).csv(path)
     for old, new in _LEGACY_MATRIX_HEADERS.items():
         if old in raw.columns:
             raw = raw.withColumnRenamed(old, new)
@@ -77,18 +91,21 @@ def read_feature_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_report(report: DataFrame, path: str, order_by: list[str]) -> None:
-    """Overwrite ``path`` with one headed CSV file sorted by ``order_by``.
+def write_report(report: DataFrame, path: str, order_by: list[str], one_file: bool = True) -> None:
+    """Overwrite ``path`` with headed CSV sorted by ``order_by``.
 
-    Reports are small by construction (bounded by clusters, ranks or terms), so a
-    global sort followed by one output partition is cheap.
+    Reports bounded by clusters, ranks or terms go to one file. A report with a row per song
+    needs ``one_file=False``: its files, in name order, hold the rows in sorted order.
     """
-    (report.orderBy(*order_by).coalesce(1)
-     .write.mode("overwrite").option("header", True).csv(path))
+    ordered = report.orderBy(*order_by)
+    (ordered.coalesce(1) if one_file else ordered).write.mode("overwrite") \
+        .options(**_EXACT_TEXT).csv(path)
 
 
-def read_report(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+def read_report(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """A report as it was written, typed by ``schema`` or, without one, by its values."""
+    reader = spark.read.options(**_EXACT_TEXT, multiLine=True)
+    return (reader.schema(schema) if schema else reader.option("inferSchema", True)).csv(path)
 
 
 __all__ = [

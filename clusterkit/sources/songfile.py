@@ -96,6 +96,14 @@ def decode_song(content: bytes | None, columns: list[str] = SONGS_COLUMNS[1:]) -
             raise SongFileError(MISSING_FIELD, f"{group}/songs has no row")
         if rows.shape[0] > 1:
             raise SongFileError(MULTIPLE_SONGS, f"{group}/songs has {rows.shape[0]} rows")
+    for column, group in _ARRAY_SOURCE.items():
+        data = arrays[f"{group}/{column}"]
+        _check_type(column, data)
+        matrix = isinstance(_FIELD_TYPES[column].elementType, T.ArrayType)
+        if data.ndim != 1 + matrix and (data.size or data.ndim != 1):
+            raise SongFileError(UNREADABLE, f"{column} has {data.ndim} dimensions")
+    for column, group in _SCALAR_SOURCE.items():
+        _check_type(column, arrays[f"{group}/songs"][column])
     wanted = set(columns)
     for column, kind in SONGS_FIELDS[1:]:
         if column in wanted:
@@ -115,6 +123,15 @@ def decode_song(content: bytes | None, columns: list[str] = SONGS_COLUMNS[1:]) -
     return values
 
 
+def _check_type(column: str, data) -> None:
+    """Text must be stored as bytes and numbers as numbers; an empty list may be of any type."""
+    kind = _FIELD_TYPES[column]
+    while isinstance(kind, T.ArrayType):
+        kind = kind.elementType
+    if data.size and data.dtype.kind not in ("S" if isinstance(kind, T.StringType) else "biuf"):
+        raise SongFileError(UNREADABLE, f"{column} has type {data.dtype}")
+
+
 def _scalar(column: str, raw):
     kind = _FIELD_TYPES[column]
     if isinstance(kind, T.StringType):

@@ -29,13 +29,17 @@ def _scalar_dtype(name):
     return {"StringType": "S64", "FloatType": "<f8", "IntegerType": "<i4"}[kind]
 
 
-def make_song(seed=1, rows=1, title=b"Made Up Title", drop=None, segments=5, bars=0):
-    """A made-up song file: an archive of .npy arrays named by dataset path."""
+def make_song(seed=1, rows=1, title=b"Made Up Title", drop=None, segments=5, bars=0,
+              replace=()):
+    """A made-up song file: an archive of .npy arrays named by dataset path.
+
+    ``replace`` maps dataset paths to other arrays to store there."""
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_STORED) as z:
         def put(path, arr):
             if path == drop:
                 return
+            arr = dict(replace).get(path, arr)
             b = io.BytesIO()
             np.save(b, arr, allow_pickle=False)
             z.writestr(path + ".npy", b.getvalue())
@@ -96,6 +100,21 @@ def test_decode_failures(payload, reason):
     assert err.value.reason == reason
 
 
+@pytest.mark.parametrize("path, stored", [
+    ("analysis/segments_start", np.array([b"not", b"numbers"])),
+    ("analysis/segments_start", np.array(1.5)),
+    ("metadata/artist_terms", np.array(["wide", "text"])),
+    ("analysis/segments_timbre", np.arange(6.0)),
+])
+def test_wrongly_typed_array_quarantines_only_its_file(spark, path, stored):
+    content = [make_song(1), make_song(2, replace={path: stored}), make_song(3)]
+    files = spark.createDataFrame([(f"file:/made/up/{i}.h5", c) for i, c in enumerate(content)],
+                                  "path string, content binary")
+    for columns in (SONGS_COLUMNS, ["filename", "title"]):
+        got = {r["path"][-4]: r["reason"] for r in decode_song_files(files, columns).collect()}
+        assert got == {"0": None, "1": "unreadable", "2": None}
+
+
 def test_decode_song_files_dataframe(spark):
     t = dt.datetime(2011, 5, 1, tzinfo=dt.timezone.utc)
     files = [
