@@ -3,8 +3,9 @@
 Two documents link when the Jaccard similarity of their shingle sets reaches a threshold.
 Similar sets are put into small groups, and each group's union of tokens is stored as rows
 of a (token, group) matrix. A set can only be similar to a member of a group that holds
-enough of its tokens, so only groups that meet in the matrix are brought together, and of
-these a query opens only groups whose union overlaps it enough.
+enough of its tokens, so only groups that meet in the matrix and whose token counts leave
+room for enough common tokens are brought together, and of these a query opens only groups
+whose union overlaps it enough.
 
 The matrix needs just each set's rarest tokens: a set of n tokens shares at least t * n of
 them with any set of similarity t, so two similar sets have a token in common among the
@@ -30,6 +31,8 @@ SIMILAR_PERCENT = 80
 GROUP_SETS = 64
 COMMON_TOKENS = 1 << 17
 COMMON_IN_BATCH = 2
+# A profile counts a set's tokens by their first 7 bits; a count of 255 stands for any number.
+PROFILE_BYTES = 128
 
 
 def common_tokens(texts: DataFrame, most: int = COMMON_TOKENS) -> tuple[np.ndarray, np.ndarray]:
@@ -64,17 +67,19 @@ def set_number(own: np.ndarray) -> int:
 
 def rare_first(common: tuple[np.ndarray, np.ndarray], percent: int) -> Column:
     """A function of a text column: ``size`` of its shingle set, ``set_id``, equal for equal
-    sets and null for empty ones, the set's rarest tokens as ``tokens``, and ``anchor``, a
+    sets and null for empty ones, the set's ``profile``, its rarest tokens as ``tokens``, and ``anchor``, a
     token that similar sets likely share: the one with the smallest hash, of the common
     tokens where these make up most of the set, as in a text with very many near copies."""
     hashes, ranks = common
     kind = T.StructType([T.StructField("size", T.LongType()), T.StructField("set_id", T.LongType()),
                          T.StructField("anchor", T.LongType()),
+                         T.StructField("profile", T.BinaryType()),
                          T.StructField("tokens", T.ArrayType(T.LongType()))])
 
     @F.arrow_udf(kind)
     def describe(texts: pa.Array) -> pa.Array:
-        sizes, ids, anchors, held, counts = [], [], [], [np.zeros(0, np.uint64)], [0]
+        sizes, ids, anchors, profiles = [], [], [], []
+        held, counts = [np.zeros(0, np.uint64)], [0]
         for own in shingle_sets(texts):
             n = len(own)
             take = n - -(-n * percent // 100) + 1 if n else 0
@@ -87,6 +92,8 @@ def rare_first(common: tuple[np.ndarray, np.ndarray], percent: int) -> Column:
             sizes.append(n)
             ids.append(set_number(own) if n else None)
             likely = own[common] if 2 * np.count_nonzero(common) >= n else own
+            counted = np.bincount((own >> np.uint64(57)).astype(np.int64), minlength=PROFILE_BYTES)
+            profiles.append(np.minimum(counted, 255).astype(np.uint8).tobytes())
             anchors.append(int(likely[0].view(np.int64)) if n else None)
             held.append(rare)
             counts.append(len(rare))
@@ -94,11 +101,28 @@ def rare_first(common: tuple[np.ndarray, np.ndarray], percent: int) -> Column:
                                           pa.array(np.concatenate(held).view(np.int64)))
         return pa.StructArray.from_arrays(
             [pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-             pa.array(anchors, pa.int64()), tokens],
-            names=["size", "set_id", "anchor", "tokens"])
+             pa.array(anchors, pa.int64()), pa.array(profiles, pa.binary()), tokens],
+            names=["size", "set_id", "anchor", "profile", "tokens"])
     return describe
 
 
+@F.arrow_udf(T.BinaryType())
+def joint_profile(members: pa.Array) -> pa.Array:
+    """The largest count of any member, for lists of profiles."""
+    return pa.array([np.frombuffer(b"".join(profiles), np.uint8).reshape(-1, PROFILE_BYTES)
+                     .max(axis=0).tobytes() for profiles in members.to_pylist()], pa.binary())
+
+
+@F.arrow_udf(T.LongType())
+def shared_at_most(a: pa.Array, b: pa.Array) -> pa.Array:
+    """The most tokens that sets with these profiles can have in common."""
+    counts = [np.frombuffer(b"".join(side.to_pylist()), np.uint8).reshape(-1, PROFILE_BYTES)
+              for side in (a, b)]
+    least = np.minimum(*counts).astype(np.int64)
+    least[least == 255] = 1 << 40
+    return pa.array(least.sum(axis=1), pa.int64())
+
+
 def runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
     """The rows of each distinct value of the first ``keys`` long columns, which the rows are
     sorted by, also where they spread over several batches."""
@@ -166,23 +190,30 @@ def similar_sets(docs: DataFrame, sets: DataFrame, percent: int = SIMILAR_PERCEN
     """
     within = Window.partitionBy("anchor").orderBy("set_id")
     distinct = (sets.where("set_id is not null").dropDuplicates(["set_id"])
-                .select("doc_id", "set_id", "size", "tokens", "anchor")
+                .select("doc_id", "set_id", "size", "tokens", "anchor", "profile")
                 .withColumn("block", F.floor((F.row_number().over(within) - 1) / group_sets)))
     groups = checkpointed(distinct.groupBy("anchor", "block").agg(
         F.collect_list(F.struct("doc_id", "set_id")).alias("members"),
         F.min("size").alias("least"), F.max("size").alias("most"),
+        F.collect_list("profile").alias("profiles"),
         F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("tokens"))
+        .withColumn("profile", joint_profile("profiles")).drop("profiles")
         .withColumn("group", F.xxhash64("anchor", "block")))
 
     matrix = groups.select("group", F.explode("tokens").alias("token"))
     meets = (matrix.withColumnRenamed("group", "a")
              .join(matrix.withColumnRenamed("group", "b"), "token").where("a < b")
              .select("a", "b").distinct())
-    # Similar sets have similar sizes.
-    sizes = lambda of: groups.select(F.col("group").alias(of), F.struct("least", "most").alias(f"{of}_size"))
-    meets = (meets.join(sizes("a"), "a").join(sizes("b"), "b")
-             .where((percent * F.col("a_size.least") <= 100 * F.col("b_size.most"))
-                    & (percent * F.col("b_size.least") <= 100 * F.col("a_size.most")))
+    # Similar sets have similar sizes, and their groups' profiles leave room for enough
+    # common tokens.
+    described = lambda of: groups.select(
+        F.col("group").alias(of), F.struct("least", "most", "profile").alias(f"about_{of}"))
+    room = shared_at_most("about_a.profile", "about_b.profile")
+    meets = (meets.join(described("a"), "a").join(described("b"), "b")
+             .where((percent * F.col("about_a.least") <= 100 * F.col("about_b.most"))
+                    & (percent * F.col("about_b.least") <= 100 * F.col("about_a.most")))
+             .where((100 + percent) * room
+                    >= percent * (F.col("about_a.least") + F.col("about_b.least")))
              .select("a", "b"))
     alone = groups.where(F.size("members") > 1).select(F.col("group").alias("a"), F.col("group").alias("b"))
     pairs = checkpointed(meets.unionAll(alone))
