@@ -123,62 +123,78 @@ def shared_at_most(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(least.sum(axis=1), pa.int64())
 
 
-def runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
-    """The rows of each distinct value of the first ``keys`` long columns, which the rows are
-    sorted by, also where they spread over several batches."""
-    held: list[pa.RecordBatch] = []
-    last = None
-    for batch in batches:
-        if not len(batch):
-            continue
-        values = np.column_stack([batch.column(i).to_numpy() for i in range(keys)])
-        edges = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
-        for begin, end in zip([0, *edges], [*edges, len(batch)]):
-            if last is not None and tuple(values[begin]) != last:
-                yield pa.Table.from_batches(held)
-                held = []
-            last = tuple(values[begin])
-            held.append(batch.slice(begin, end - begin))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _links_between(rows: pa.Table, percent: int) -> list[tuple[int, int]]:
-    """Links between the sets of two groups, or within one, that join them up: as many as
-    needed to connect all that are connected by any link."""
-    sets = [own for chunk in rows["text"].chunks for own in shingle_sets(chunk)]
-    side, ids = rows["side"].to_numpy(), rows["set_id"].to_numpy()
-    # Another text under the same doc_id is not the one that the group holds.
-    right = np.flatnonzero([len(own) and set_number(own) == i for own, i in zip(sets, ids)])
-    side, ids, sets = side[right], ids[right], [sets[i] for i in right]
-    sizes = np.array([len(own) for own in sets])
-    group = np.flatnonzero(side == side.max())
-    queries = np.flatnonzero(side == 0)
-    owners = np.repeat(group, sizes[group])
-    pool = np.concatenate([sets[i] for i in group])
-    union = np.unique(pool)
-    parent = list(range(len(ids)))
-
-    def root(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
+class OpenGroup:
+    """The sets of a group that queries are compared with."""
+
+    def __init__(self, percent: int):
+        self.percent = percent
+        self.ids: list[int] = []
+        self.parent: list[int] = []
+        self.sizes = self.owners = np.zeros(0, np.int64)
+        self.pool = self.union = np.zeros(0, np.uint64)
+
+    def _root(self, i: int) -> int:
+        while self.parent[i] != i:
+            self.parent[i] = self.parent[self.parent[i]]
+            i = self.parent[i]
         return i
 
-    links = []
-    for q in queries:
-        own = sets[q]
-        at = np.minimum(np.searchsorted(union, own), len(union) - 1)
-        if 100 * np.count_nonzero(union[at] == own) < percent * len(own):
-            continue
-        at = np.minimum(np.searchsorted(own, pool), len(own) - 1)
-        shared = np.bincount(owners[own[at] == pool], minlength=len(ids))
-        for other in np.flatnonzero(100 * shared >= percent * (sizes + len(own) - shared)):
-            a, b = root(int(q)), root(int(other))
-            if a != b:
-                parent[a] = b
-                links.append((int(ids[q]), int(ids[other])))
-    return links
+    def links(self, set_id: int, own: np.ndarray) -> list[tuple[int, int]]:
+        """Links from a query to the group's similar sets, one for each part of the group
+        that earlier links have not connected yet."""
+        if not len(self.pool):
+            return []
+        if len(self.union):
+            at = np.minimum(np.searchsorted(self.union, own), len(self.union) - 1)
+            if 100 * np.count_nonzero(self.union[at] == own) < self.percent * len(own):
+                return []
+        at = np.minimum(np.searchsorted(own, self.pool), len(own) - 1)
+        shared = np.bincount(self.owners[own[at] == self.pool], minlength=len(self.ids))
+        similar = np.flatnonzero(100 * shared >= self.percent * (self.sizes + len(own) - shared))
+        parts = sorted({self._root(int(i)) for i in similar})
+        for part in parts[1:]:
+            self.parent[part] = parts[0]
+        return [(set_id, self.ids[part]) for part in parts]
+
+    def admit(self, set_id: int, own: np.ndarray) -> list[tuple[int, int]]:
+        """Add a member, and return its links to the members so far."""
+        found = self.links(set_id, own)
+        self.parent.append(self._root(self.ids.index(found[0][1])) if found else len(self.ids))
+        self.owners = np.append(self.owners, np.full(len(own), len(self.ids)))
+        self.ids.append(set_id)
+        self.sizes = np.append(self.sizes, len(own))
+        self.pool = np.concatenate([self.pool, own])
+        return found
+
+    def close(self) -> None:
+        """All members are in: note their union of tokens."""
+        if not len(self.union):
+            self.union = np.unique(self.pool)
+
+
+def linker(percent: int):
+    """A function over Arrow batches of ``opened``, ``side``, ``set_id`` and ``text``, sorted by
+    the first two: a group's members (side 0) come before the queries to it (side 1)."""
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened, group = None, OpenGroup(percent)
+        for batch in batches:
+            found = []
+            rows = zip(batch["opened"].to_pylist(), batch["side"].to_pylist(),
+                       batch["set_id"].to_pylist(), shingle_sets(batch["text"]))
+            for number, side, set_id, own in rows:
+                if number != opened:
+                    opened, group = number, OpenGroup(percent)
+                # Another text under the same doc_id is not the one that the group holds.
+                if not len(own) or set_number(own) != set_id:
+                    continue
+                if side == 0:
+                    found += group.admit(set_id, own) if set_id not in group.ids else []
+                else:
+                    group.close()
+                    found += group.links(set_id, own)
+            pairs = np.array(found, np.int64).reshape(-1, 2)
+            yield pa.record_batch({"set_a": pairs[:, 0], "set_b": pairs[:, 1]})
+    return link
 
 
 def similar_sets(docs: DataFrame, sets: DataFrame, percent: int = SIMILAR_PERCENT,
@@ -207,31 +223,30 @@ def similar_sets(docs: DataFrame, sets: DataFrame, percent: int = SIMILAR_PERCEN
     # Similar sets have similar sizes, and their groups' profiles leave room for enough
     # common tokens.
     described = lambda of: groups.select(
-        F.col("group").alias(of), F.struct("least", "most", "profile").alias(f"about_{of}"))
+        F.col("group").alias(of), F.struct("least", "most", "profile", F.size("members").alias("held"))
+        .alias(f"about_{of}"))
     room = shared_at_most("about_a.profile", "about_b.profile")
     meets = (meets.join(described("a"), "a").join(described("b"), "b")
              .where((percent * F.col("about_a.least") <= 100 * F.col("about_b.most"))
                     & (percent * F.col("about_b.least") <= 100 * F.col("about_a.most")))
              .where((100 + percent) * room
                     >= percent * (F.col("about_a.least") + F.col("about_b.least")))
-             .select("a", "b"))
-    alone = groups.where(F.size("members") > 1).select(F.col("group").alias("a"), F.col("group").alias("b"))
-    pairs = checkpointed(meets.unionAll(alone))
-    sides = F.when(F.col("a") == F.col("b"), F.array("a")).otherwise(F.array("a", "b"))
-    asked = pairs.select("a", "b", F.posexplode(sides).alias("side", "group"))
+             # The smaller group's sets are sent as queries to the larger group.
+             .select(F.when(F.col("about_a.held") > F.col("about_b.held"), F.struct("a", "b"))
+                     .otherwise(F.struct(F.col("b").alias("a"), F.col("a").alias("b"))).alias("ab"))
+             .select(F.col("ab.a").alias("opened"), F.lit(1).alias("side"), F.col("ab.b").alias("group")))
+    meets = checkpointed(meets)
+    opened = (meets.select("opened")
+              .unionAll(groups.where(F.size("members") > 1).select("group")).distinct()
+              .select("opened", F.lit(0).alias("side"), F.col("opened").alias("group")))
 
     members = (groups.select("group", F.explode("members").alias("m")).select("group", "m.*")
-               .join(asked, "group").select("a", "b", "side", "set_id", F.col("doc_id").alias("member")))
+               .join(meets.unionAll(opened), "group")
+               .select("opened", "side", "set_id", F.col("doc_id").alias("member")))
     together = (docs.join(members, docs["doc_id"].eqNullSafe(members["member"]))
-                .select("a", "b", "side", "set_id", "text")
-                .repartition("a", "b").sortWithinPartitions("a", "b"))
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in runs(batches, 2):
-            if links := _links_between(rows, percent):
-                a, b = zip(*links)
-                yield pa.record_batch({"set_a": pa.array(a, pa.int64()), "set_b": pa.array(b, pa.int64())})
-    return together.mapInArrow(link, "set_a long, set_b long")
+                .select("opened", "side", "set_id", "text")
+                .repartition("opened").sortWithinPartitions("opened", "side"))
+    return together.mapInArrow(linker(percent), "set_a long, set_b long")
 
 
 def near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",

@@ -33,6 +33,8 @@ def bucket_limits(longest: np.ndarray, counts: np.ndarray, buckets: int) -> list
 
     ``longest`` holds each bar's largest length in ascending order, ``counts`` its documents.
     """
+    if not len(longest):
+        return []
     below = np.concatenate([[0], np.cumsum(counts)]).astype(np.float64)
     bars = len(longest)
     # padded[i, j]: tokens after padding if bars i to j form one bucket.
@@ -50,7 +52,7 @@ def bucket_limits(longest: np.ndarray, counts: np.ndarray, buckets: int) -> list
         if start:
             limits.append(int(longest[end]))
             end = start - 1
-    return [*([int(longest[end])] if bars else []), *reversed(limits)]
+    return [int(longest[end]), *reversed(limits)]
 
 
 def pack(docs: DataFrame, length: Column | None = None, buckets: int = 16,
