@@ -15,6 +15,7 @@ documents share last keeps common passages out of the matrix.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -123,6 +124,13 @@ def shared_at_most(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(least.sum(axis=1), pa.int64())
 
 
+@F.arrow_udf(T.BinaryType())
+def deflated(texts: pa.Array) -> pa.Array:
+    """Texts at less than half their size, for the shuffles on the way to their groups."""
+    return pa.array([zlib.compress(text.as_py() or b"", 1) for text in texts.cast(pa.large_binary())],
+                    pa.binary())
+
+
 class OpenGroup:
     """The sets of a group that queries are compared with."""
 
@@ -173,14 +181,15 @@ class OpenGroup:
 
 
 def linker(percent: int):
-    """A function over Arrow batches of ``opened``, ``side``, ``set_id`` and ``text``, sorted by
-    the first two: a group's members (side 0) come before the queries to it (side 1)."""
+    """A function over Arrow batches of ``opened``, ``side``, ``set_id`` and deflated ``text``,
+    sorted by the first two: a group's members (side 0) come before the queries to it (side 1)."""
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opened, group = None, OpenGroup(percent)
         for batch in batches:
             found = []
+            texts = pa.array(map(zlib.decompress, batch["text"].to_pylist()), pa.large_binary())
             rows = zip(batch["opened"].to_pylist(), batch["side"].to_pylist(),
-                       batch["set_id"].to_pylist(), shingle_sets(batch["text"]))
+                       batch["set_id"].to_pylist(), shingle_sets(texts))
             for number, side, set_id, own in rows:
                 if number != opened:
                     opened, group = number, OpenGroup(percent)
@@ -243,7 +252,8 @@ def similar_sets(docs: DataFrame, sets: DataFrame, percent: int = SIMILAR_PERCEN
     members = (groups.select("group", F.explode("members").alias("m")).select("group", "m.*")
                .join(meets.unionAll(opened), "group")
                .select("opened", "side", "set_id", F.col("doc_id").alias("member")))
-    together = (docs.join(members, docs["doc_id"].eqNullSafe(members["member"]))
+    texts = docs.select("doc_id", deflated("text").alias("text"))
+    together = (texts.join(members, texts["doc_id"].eqNullSafe(members["member"]))
                 .select("opened", "side", "set_id", "text")
                 .repartition("opened").sortWithinPartitions("opened", "side"))
     return together.mapInArrow(linker(percent), "set_a long, set_b long")
