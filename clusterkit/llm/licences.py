@@ -7,8 +7,15 @@ of these forms are joined with those of the known texts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from hashlib import sha256
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from clusterkit.llm.words import pieces
 
 # Known notices and short licences by SPDX identifier.
 KNOWN_TEXTS = [
@@ -63,30 +70,51 @@ EQUIVALENT_SPELLINGS = [
     ("https ", "http "),
 ]
 
-COPYRIGHT_LINE = r"^\W*(copyright\b.*\d{4}|copyright \(c\)|\(c\) *\d{4}|©|all rights reserved).*$"
-
-
-def canonical_line(line: Column) -> Column:
-    """A line's canonical form; empty for copyright lines and lines without words."""
-    form = F.regexp_replace(F.lower(line), COPYRIGHT_LINE, "")
-    form = F.trim(F.regexp_replace(form, r"[^\p{L}\p{N}]+", " "))
-    for spelling, common in EQUIVALENT_SPELLINGS:
-        form = F.replace(form, F.lit(spelling), F.lit(common))
-    return form
+COPYRIGHT_LINE = r"(?m)^[^\w\n]*(copyright\b.*\d{4}|copyright \(c\)|\(c\) *\d{4}|©|all rights reserved).*$"
 
 
-def _lines(text: Column) -> Column:
-    return F.transform(F.split(text, r"\r\n?|\n"), canonical_line)
+UNITS = T.ArrayType(T.StructType([T.StructField("line", T.IntegerType()),
+                                  T.StructField("digest", T.BinaryType())]))
 
 
-def _whole(lines: Column) -> Column:
-    return F.array_join(F.filter(lines, lambda line: line != ""), " ")
+def _common_spelling(text: str) -> str:
+    for spelling, common in EQUIVALENT_SPELLINGS:
+        text = text.replace(spelling, common)
+    return text
+
+
+def canonical_lines(texts: pa.Array) -> list[list[str]]:
+    """The canonical form of each text's lines; empty for copyright lines and lines without
+    words. A null text is one empty line."""
+    form = pc.utf8_lower(texts.fill_null(""))
+    for pattern, plain in (("\r\n?", "\n"), (COPYRIGHT_LINE, ""), (r"[^\p{L}\p{N}\n]+", " ")):
+        form = pc.replace_substring_regex(form, pattern, plain)
+    return [[line.strip() for line in _common_spelling(text).split("\n")] for text in form.to_pylist()]
+
+
+@F.arrow_udf(UNITS)
+def unit_digests(texts: pa.Array) -> pa.Array:
+    """SHA-256 of the canonical form of each whole text, as line 0, and of each of its lines
+    where it has several. What holds no words has no digest."""
+    found, ends = [], [0]
+    for part in pieces(texts):
+        for lines in canonical_lines(part):
+            # Spellings can also be broken over two lines of the whole text.
+            whole = _common_spelling(" ".join(filter(None, lines)))
+            units = [whole, *lines] if len(lines) > 1 else [whole]
+            found += [(at, sha256(unit.encode()).digest()) for at, unit in enumerate(units) if unit]
+            ends.append(len(found))
+    units = pa.StructArray.from_arrays(
+        [pa.array([at for at, _ in found], pa.int32()), pa.array([digest for _, digest in found], pa.binary())],
+        names=["line", "digest"])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), units)
 
 
 def known_digests(spark: SparkSession, known: list[tuple[str, str]] | None = None) -> DataFrame:
     """``digest`` and ``licence`` of each known text."""
     texts = spark.createDataFrame(known or KNOWN_TEXTS, "licence string, text string")
-    return texts.select(F.sha2(_whole(_lines(F.col("text"))), 256).alias("digest"), "licence").distinct()
+    return (texts.select("licence", F.inline(unit_digests("text"))).where("line = 0")
+            .select("digest", "licence").distinct())
 
 
 def scan_licences(docs: DataFrame, known: DataFrame | None = None, text: str = "text",
@@ -98,11 +126,6 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None, text: str = "
     and ``licence``; it lists licences, not documents, so it is small enough to broadcast.
     """
     known = known_digests(docs.sparkSession) if known is None else known
-    lines = docs.select(F.col(doc_id).alias("doc_id"), _lines(F.col(text)).alias("lines"))
-    # A text of one line is looked up once, as a whole.
-    units = F.when(F.size("lines") > 1, F.concat(F.array(_whole(F.col("lines"))), F.col("lines"))
-                   ).otherwise(F.col("lines"))
-    return (lines.select("doc_id", F.posexplode(units).alias("at", "unit")).where("unit != ''")
-            .select("doc_id", "at", F.sha2("unit", 256).alias("digest"))
+    return (docs.select(F.col(doc_id).alias("doc_id"), F.inline(unit_digests(text)))
             .join(F.broadcast(known), "digest")
-            .select("doc_id", F.when(F.col("at") > 0, F.col("at")).alias("line"), "licence"))
+            .select("doc_id", F.when(F.col("line") > 0, F.col("line")).alias("line"), "licence"))
