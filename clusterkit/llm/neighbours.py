@@ -44,22 +44,33 @@ class CollisionIndex:
         first and equal ones by id. Vectors with the query's own id are left out."""
         lengths = np.sqrt((queries * queries).sum(axis=1))
         projected = (queries / lengths[:, None]) @ self.lines
-        windows = [[(np.searchsorted(line, at - reach), np.searchsorted(line, at + reach, "right"))
-                    for line, at in zip(self.sorted, projected.T)] for reach in DISTANCES]
+        # Where each line's windows begin and end, per width and query; the first is empty.
+        begins, ends = (np.array([[np.searchsorted(line, at + sign * reach, side)
+                                   for line, at in zip(self.sorted, projected.T)]
+                                  for reach in (0, *DISTANCES)])
+                        for sign, side in ((-1, "left"), (1, "right")))
+        ends[0] = begins[0]
         for q, query in enumerate(queries):
-            for reach, window in zip([*DISTANCES, None], [*windows, None]):
+            collisions = np.zeros(len(self.ids), np.int64)
+            cosines = np.full(len(self.ids), np.nan)
+            unseen = self.ids != ids[q]
+            for step, reach in enumerate([*DISTANCES, None], start=1):
                 if reach is None:  # too few near vectors at any width: compare all
-                    rows = np.arange(len(self.ids))
+                    rows = np.flatnonzero(unseen)
                 else:
-                    near = np.concatenate([order[begins[q]:ends[q]]
-                                           for order, (begins, ends) in zip(self.order, window)])
-                    rows = np.flatnonzero(np.bincount(near, minlength=len(self.ids)) >= COLLISIONS)
-                rows = rows[self.ids[rows] != ids[q]]
-                cosines = (self.vectors[rows] * query).sum(axis=1) / (self.lengths[rows] * lengths[q])
+                    # A wider window adds what lies on either side of the one before.
+                    added = [order[begin:end] for side in (
+                        zip(self.order, begins[step, :, q], begins[step - 1, :, q]),
+                        zip(self.order, ends[step - 1, :, q], ends[step, :, q])) for order, begin, end in side]
+                    collisions += np.bincount(np.concatenate(added), minlength=len(self.ids))
+                    rows = np.flatnonzero(unseen & (collisions >= COLLISIONS))
+                unseen[rows] = False
+                cosines[rows] = (self.vectors[rows] * query).sum(axis=1) / (self.lengths[rows] * lengths[q])
                 if reach and np.count_nonzero(cosines >= 1 - reach**2 / 2) >= k:
                     break
-            best = np.lexsort((self.ids[rows], -cosines))[:k]
-            yield self.ids[rows[best]], cosines[best]
+            rows = np.flatnonzero(~np.isnan(cosines))
+            best = rows[np.lexsort((self.ids[rows], -cosines[rows]))[:k]]
+            yield self.ids[best], cosines[best]
 
 
 def _comparable(vector: Column) -> Column:
