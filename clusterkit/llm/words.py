@@ -92,7 +92,7 @@ def word_hashes(raw: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.nd
     return span_hashes(hash_sums(raw), starts, stops)
 
 
-def pieces(texts: pa.Array, most_bytes: int = 1 << 21) -> Iterator[pa.Array]:
+def pieces(texts: pa.Array, most_bytes: int = 1 << 18) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts, each of at most ``most_bytes`` or a single text,
     so that the arrays made for a run stay small however long the batch is."""
     _, offsets = utf8(texts)
