@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 GROUP_PAGES = 128
 # Text counts as template only where at least so many different pages share it.
 LEAST_PAGES = 8
+# So many hosts with several groups, a few MB, may be broadcast.
+MOST_BROADCAST_HOSTS = 100_000
 
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source",
              "track", "wbr"}
@@ -157,9 +159,13 @@ def extract_main_text(pages: DataFrame, group_pages: int = GROUP_PAGES) -> DataF
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#]+)", 1)), F.lit(""))
     named = pages.select("page_id", "url", "html", host.alias("host"))
-    sizes = named.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / group_pages).alias("groups"))
-    grouped = named.join(sizes, "host").withColumn(
-        "part", F.pmod(F.xxhash64("page_id", "url"), F.col("groups")))
+    large = (named.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / group_pages).alias("groups"))
+             .where("groups > 1"))
+    few = large.limit(MOST_BROADCAST_HOSTS + 1).count() <= MOST_BROADCAST_HOSTS
+    grouped = named.join(F.broadcast(large) if few else large, "host", "left").withColumn(
+        "part", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("groups", F.lit(1))))
+    if not few:  # the join dealt pages by host alone, which would keep a host in one task
+        grouped = grouped.repartition("host", "part")
 
     def extract(group: pa.Table) -> pa.Table:
         read = [page_tokens(page or "") for page in group["html"].to_pylist()]
