@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from clusterkit.llm.chat import format_conversations, parse_chat, unescaped
 from clusterkit.llm.exact_dedup import copy_groups, drop_copies
-from clusterkit.llm.licences import scan_licences
+from clusterkit.llm import page_text
+from clusterkit.llm.licences import KNOWN_TEXTS, scan_licences
 from clusterkit.llm.mixing import mix_documents, mix_shares
 from clusterkit.llm.near_dedup import drop_near_copies, near_copies
 from clusterkit.llm.neighbours import nearest
@@ -169,6 +170,22 @@ def test_licence_lines_match_in_any_spelling(spark):
     assert got == {(1, 2, "MIT"), (3, None, "MIT"), (3, 2, "MIT")}
 
 
+def test_whole_licence_matches_however_its_lines_break(spark):
+    licence = next(text for name, text in KNOWN_TEXTS if name == "MIT" and len(text) > 500)
+    broken = "Copyright 2021 A. Person\r\n" + "\n".join(licence.replace("sublicense", "sub-licence").split())
+    df = spark.createDataFrame([(1, broken), (2, broken + " more")], "doc_id long, text string")
+    assert [tuple(r) for r in scan_licences(df).collect()] == [(1, None, "MIT")]
+
+
+def test_pages_of_large_hosts_read_alike_on_both_joins(spark, monkeypatch):
+    rows = [(i, f"http://h{i % 2}.example/{i}", f"<p>Menu</p><p>Page {i} says {i * i}</p>") for i in range(80)]
+    df = spark.createDataFrame([*rows, (None, None, None)], "page_id long, url string, html string")
+    few = sorted(map(str, extract_main_text(df, group_pages=20).collect()))
+    monkeypatch.setattr(page_text, "MOST_BROADCAST_HOSTS", 0)
+    assert sorted(map(str, extract_main_text(df, group_pages=20).collect())) == few
+    assert len(few) == 81
+
+
 def test_chain_marginals_equal_enumeration():
     rng = np.random.default_rng(1)
     toxic, follow, first = rng.normal(size=11), rng.normal(size=(2, 2)), np.zeros(11, bool)
