@@ -98,9 +98,13 @@ class ClusterModel:
 
 def fit_kmeans(train: DataFrame, k: int = 4, seed: int = 123, max_iter: int = 20,
                tol: float = 1e-4, vector: str = "features", key: str = KEY) -> ClusterModel:
-    """Fit Euclidean k-means on ``vector`` and renumber clusters by smallest key."""
+    """Fit Euclidean k-means on ``vector`` and renumber clusters by smallest key.
+
+    MLlib gets ``train`` itself, so that it sees whether the caller has persisted it and then
+    keeps no copy of the vectors of its own.
+    """
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol=vector,
-                   predictionCol=PREDICTION, distanceMeasure="euclidean").fit(train.select(vector))
+                   predictionCol=PREDICTION, distanceMeasure="euclidean").fit(train)
     raw = [list(map(float, c)) for c in model.clusterCenters()]
     cost = float(model.summary.trainingCost)
     stats = (model.transform(train.select(key, vector))

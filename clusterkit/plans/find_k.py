@@ -17,7 +17,7 @@ from pyspark.storagelevel import StorageLevel
 from clusterkit.operators.clustering import fit_kmeans
 from clusterkit.operators.silhouette import mean_silhouette_value, silhouette_by_cluster
 from clusterkit.plans.clusters import scale_features
-from clusterkit.schema import SPLIT_SET, TRAIN_SET
+from clusterkit.schema import KEY, SPLIT_SET, TRAIN_SET
 
 # The values of k the sweep fits.
 SWEEP_KS = (3, 4, 5, 6, 7, 8, 9, 10, 15, 20, 30)
@@ -25,7 +25,8 @@ SWEEP_KS = (3, 4, 5, 6, 7, 8, 9, 10, 15, 20, 30)
 
 def _sweep(features: DataFrame, ks, seed: int, score: bool, parallelism: int) -> list[tuple]:
     _, scaled = scale_features(features)
-    train = scaled.where(F.col(SPLIT_SET) == TRAIN_SET).persist(StorageLevel.MEMORY_AND_DISK)
+    train = (scaled.where(F.col(SPLIT_SET) == TRAIN_SET).select(KEY, "features")
+             .persist(StorageLevel.MEMORY_AND_DISK))
 
     def one(k: int) -> tuple:
         model = fit_kmeans(train, k=k, seed=seed)

@@ -79,13 +79,16 @@ def merge_reextracted_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The files are merged in two batches (split by a hash of their path): the first
     batch creates the stored table, the second is merged into it, as a re-copy of
-    part of a corpus would be.
+    part of a corpus would be. Each batch decodes its own files only.
     """
-    decoded = decode_song_files(song_files(spark, data_dir), SONGS_COLUMNS,
-                                carry=["modification_time"])
-    incoming = decoded.where(F.col("reason").isNull()).drop("reason")
+    files = song_files(spark, data_dir)
     first = F.conv(F.substring(F.md5(F.col("path")), 1, 1), 16, 10).cast("int") < 8
     table = work_path(spark, "songs-table")
-    merge_songs(None, incoming.where(first)).write.parquet(table)
-    merged = merge_songs(spark.read.parquet(table), incoming.where(~first))
+
+    def decoded(batch: DataFrame) -> DataFrame:
+        rows = decode_song_files(batch, SONGS_COLUMNS, carry=["modification_time"])
+        return rows.where(F.col("reason").isNull()).drop("reason")
+
+    merge_songs(None, decoded(files.where(first))).write.parquet(table)
+    merged = merge_songs(spark.read.parquet(table), decoded(files.where(~first)))
     return merged.select(*SONGS_COLUMNS)
