@@ -1,18 +1,21 @@
 """Main text of web pages, found by deducing the template that pages of a host share.
 
 A page is a sequence of tags and runs of text. Within a group of pages of one host, tokens
-that occur equally often on each page form an equivalence class. Tokens of the class that
-occurs once on every page, in the same order everywhere, are the template; their tags nest
-into its elements, and what lies between them are slots that differ from page to page. The
-main text is what the slots hold, apart from slots inside elements for menus, headers,
-footers, sidebars, notices, adverts, forms, comments and code.
+that occur equally often on each page form an equivalence class. A text in the class of an
+element around it, in the same order everywhere, comes with that element: it is template. So
+classes nest as their elements do, from what stands once on a page to what each entry of a
+list repeats. What lies between are slots that differ from page to page. The main text is
+what the slots hold, apart from slots inside elements for menus, headers, footers, sidebars,
+notices, adverts, forms, comments and code.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
+from statistics import fmean
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -105,36 +108,69 @@ def page_tokens(page: str) -> list[tuple[str, str, bool]]:
     return tokens
 
 
+def _in_order(orders: list[list[tuple[str, str]]]) -> Counter:
+    """On how many pages each token follows the order that the pages have in common, for the
+    tokens of a class as each page orders them."""
+    ranks = defaultdict(list)
+    for order in orders:
+        for at, token in enumerate(order):
+            ranks[token].append((at + 1) / (len(order) + 1))
+    usual = {token: i for i, token in enumerate(sorted(ranks, key=lambda t: (fmean(ranks[t]), t)))}
+    kept = Counter()
+    for order in orders:
+        # The longest run of tokens in the usual order, by the smallest end of each length.
+        ends, runs = [], []
+        for token in order:
+            length = bisect_left(ends, usual[token])
+            ends[length:length + 1] = [usual[token]]
+            runs[length:length + 1] = [(token, runs[length - 1] if length else None)]
+        run = runs[-1] if runs else None
+        while run:
+            kept[run[0]] += 1
+            run = run[1]
+    return kept
+
+
 def template_texts(pages: list[list[tuple[str, str, bool]]]) -> set[tuple[str, str]]:
     """Texts, with their places, that belong to the template of a group of pages.
 
-    They are in the class of tokens that occur once on every page, in the same order. Pages
+    They occur as often as an element around them on every page, in the same order. Pages
     with the same texts count as one, so that copies of a page do not make it a template."""
     different = list({tuple(text for _, text, _ in page): page for page in pages}.values())
     if len(different) < LEAST_PAGES:
         return set()
-    vectors = Counter()
-    for page in different:
-        vectors.update(token for token, count in Counter((p, t) for p, t, _ in page).items() if count == 1)
-    everywhere = {token for token, count in vectors.items() if count == len(different)}
-    orders = [[(p, t) for p, t, _ in page if (p, t) in everywhere] for page in different]
-    ranks = [{token: i for i, token in enumerate(order)} for order in orders]
-    in_order, reached = set(), [-1] * len(ranks)
-    for token in orders[0]:
-        here = [rank[token] for rank in ranks]
-        if all(a > b for a, b in zip(here, reached)):
-            in_order.add(token)
-            reached = here
-    return {(place, text) for place, text in in_order if text}
+    counts = [Counter((place, text) for place, text, _ in page) for page in different]
+    for count in counts:
+        count["", ""] = 1  # the page itself
+    having = Counter(token for count in counts for token in count)
+    classes = defaultdict(set)
+    for token, held in having.items():
+        element, text = token
+        while text and held == len(different):
+            if all(count[token] == count[element, ""] for count in counts):
+                classes[element].add(token)
+                break
+            if not element:
+                break
+            element = element.rpartition("/")[0]
+    template = set()
+    for members in classes.values():
+        orders = [list(dict.fromkeys((p, t) for p, t, _ in page if (p, t) in members)) for page in different]
+        template |= {token for token, kept in _in_order(orders).items() if kept == having[token]}
+    return template
 
 
 def main_text(tokens: list[tuple[str, str, bool]], template: set[tuple[str, str]]) -> str:
-    """The text of a page's slots, a line per block. If the page marks its article, only that
-    counts, and texts inside it are never taken for template."""
+    """The text of a page's slots, a line per block. Where elements marked as article or main
+    part hold at least half of it, only what they hold counts; else they may be teasers."""
     article = re.compile(r"/(article|main)\b")
-    marked = any(text and not skipped and article.search(place) for place, text, skipped in tokens)
+    slots = [bool(text) and not skipped and (place, text) not in template for place, text, skipped in tokens]
+    marked = [slot and bool(article.search(place)) for slot, (place, _, _) in zip(slots, tokens)]
+    length = lambda chosen: sum(len(text) for (_, text, _), held in zip(tokens, chosen) if held)
+    if any(marked) and 2 * length(marked) >= length(slots):
+        slots = marked
     blocks, parts = [], []
-    for place, text, skipped in [*tokens, ("/end", "", False)]:
+    for (place, text, _), slot in zip([*tokens, ("/end", "", False)], [*slots, False]):
         if not text:
             tag = place.removesuffix("/end").rpartition("/")[2]
             if tag == "br":
@@ -142,7 +178,7 @@ def main_text(tokens: list[tuple[str, str, bool]], template: set[tuple[str, str]
             elif tag not in INLINE_TAGS:
                 blocks.append("".join(parts))
                 parts = []
-        elif not skipped and (article.search(place) if marked else (place, text) not in template):
+        elif slot:
             parts.append(text)
     lines = (" ".join(html.unescape(block).split()) for block in blocks)
     return "\n".join(line for line in lines if line)

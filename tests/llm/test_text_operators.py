@@ -162,6 +162,22 @@ def test_main_text_leaves_page_furniture_out(spark):
     assert got == {1: ("Head & line\nFirst bold part\nSecond part", 39), 2: ("", 0), 3: ("plain", 5)}
 
 
+def _main_texts(pages):
+    read = [page_text.page_tokens(page) for page in pages]
+    template = page_text.template_texts(read)
+    return [page_text.main_text(tokens, template) for tokens in read]
+
+
+def test_template_decides_inside_and_outside_articles():
+    teasers = "<article><a>Read this too</a></article><article><a>And that</a></article>"
+    outside = [f"<div><p>Body {i} in a plain element, {i * i} words long</p></div>{teasers}" for i in range(9)]
+    assert _main_texts(outside) == [f"Body {i} in a plain element, {i * i} words long" for i in range(9)]
+    entries = lambda i: "".join(f"<li>Entry {i}.{k}<br>Reply</li>" for k in range(i % 3 + 1))
+    inside = [f"<article><p>Share this page</p><p>Story {i}</p><ul>{entries(i)}</ul></article>" for i in range(9)]
+    assert _main_texts(inside) == ["\n".join([f"Story {i}", *(f"Entry {i}.{k}" for k in range(i % 3 + 1))])
+                                   for i in range(9)]
+
+
 def test_licence_lines_match_in_any_spelling(spark):
     df = spark.createDataFrame([(1, "Text\nreleased under  the MIT licence"), (2, None),
                                 (3, "(c) 2020 A. Person\nReleased under the MIT License."), (4, "MIT")],
