@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -193,6 +194,25 @@ def test_whole_licence_matches_however_its_lines_break(spark):
     assert [tuple(r) for r in scan_licences(df).collect()] == [(1, None, "MIT")]
 
 
+def test_whole_licences_match_with_title_and_owner(spark):
+    """The owners are made up; the long texts are those that Debian systems hold."""
+    texts = {name: text for name, text in KNOWN_TEXTS if len(text) > 500}
+    owner = "\n\nCopyright (c) 2021 A. Person\n\n"
+    rows = [("MIT", "MIT License" + owner + texts["MIT"]),
+            ("MIT", "The MIT License (MIT)" + owner + texts["MIT"]),
+            ("ISC", "ISC License" + owner + texts["ISC"].replace("THE\nAUTHOR", "A. PERSON")),
+            ("BSD-2-Clause", "BSD 2-Clause License" + owner + texts["BSD-2-Clause"]),
+            ("BSD-3-Clause", "BSD 3-Clause License" + owner + texts["BSD-3-Clause"]
+             .replace("the copyright holder nor", "Person Ltd. nor").replace("3. ", "* "))]
+    folder = Path("/usr/share/common-licenses")
+    rows += [(name, (folder / file).read_text()) for name, file in (
+        ("Apache-2.0", "Apache-2.0"), ("GPL-2.0", "GPL-2"), ("GPL-3.0", "GPL-3"), ("LGPL-3.0", "LGPL-3"),
+        ("MPL-2.0", "MPL-2.0"), ("CC0-1.0", "CC0-1.0")) if (folder / file).exists()]
+    df = spark.createDataFrame([*rows, ("none", "MIT License\n" + texts["MIT"] + " more")], "doc_id string, text string")
+    whole = scan_licences(df).where("line is null").collect()
+    assert sorted((r["doc_id"], r["licence"]) for r in whole) == sorted((name, name) for name, _ in rows)
+
+
 def test_pages_of_large_hosts_read_alike_on_both_joins(spark, monkeypatch):
     rows = [(i, f"http://h{i % 2}.example/{i}", f"<p>Menu</p><p>Page {i} says {i * i}</p>") for i in range(80)]
     df = spark.createDataFrame([*rows, (None, None, None)], "page_id long, url string, html string")
