@@ -22,8 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 GROUP_PAGES = 128
-# Text counts as template only where at least so many different pages share it.
-LEAST_PAGES = 8
+# So many pages of a layout show its template even where most pages of the group have another.
+LAYOUT_PAGES = 8
+# Fewer pages that share their longest text may be versions of one page.
+VERSION_PAGES = 4
 # So many hosts with several groups, a few MB, may be broadcast.
 MOST_BROADCAST_HOSTS = 100_000
 
@@ -131,32 +133,51 @@ def _in_order(orders: list[list[tuple[str, str]]]) -> Counter:
     return kept
 
 
+def different_pages(pages: list[list[tuple[str, str, bool]]]) -> list[list[tuple[str, str, bool]]]:
+    """The pages that tell something about a template: one of each text, none without tokens.
+
+    Versions of a page share its longest text and count as one, unless VERSION_PAGES or more
+    have that text, so that it is no page's own."""
+    different = list({tuple(text for _, text, _ in page): page for page in pages if page}.values())
+    longest = [max((text for _, text, skipped in page if not skipped), key=len, default="") for page in different]
+    holders = Counter(text for page in different for text in {text for _, text, _ in page})
+    own = {text for text in longest if text and holders[text] < VERSION_PAGES}
+    return list({text if text in own else at: page
+                 for at, (text, page) in enumerate(zip(longest, different))}.values())
+
+
 def template_texts(pages: list[list[tuple[str, str, bool]]]) -> set[tuple[str, str]]:
     """Texts, with their places, that belong to the template of a group of pages.
 
-    They occur as often as an element around them on every page, in the same order. Pages
-    with the same texts count as one, so that copies of a page do not make it a template."""
-    different = list({tuple(text for _, text, _ in page): page for page in pages}.values())
-    if len(different) < LEAST_PAGES:
-        return set()
+    They occur as often as an element around them, in the same order, on most pages that have
+    the element. These are most pages of the group or enough to be a layout of their own. Two of
+    several pages may share a title by chance, so two are enough only where there are no more."""
+    different = different_pages(pages)
     counts = [Counter((place, text) for place, text, _ in page) for page in different]
     for count in counts:
         count["", ""] = 1  # the page itself
-    having = Counter(token for count in counts for token in count)
+    having = defaultdict(list)
+    for count in counts:
+        for token in count:
+            having[token].append(count)
+
+    def enough(found: int, element: str) -> bool:
+        return (found >= max(2, min(3, len(different))) and 2 * found > len(having[element, ""])
+                and (2 * found > len(different) or found >= LAYOUT_PAGES))
+
     classes = defaultdict(set)
-    for token, held in having.items():
-        element, text = token
-        while text and held == len(different):
-            if all(count[token] == count[element, ""] for count in counts):
-                classes[element].add(token)
-                break
+    for token in [token for token, held in having.items() if token[1] and len(held) > 1]:
+        element = token[0]
+        while not enough(sum(count[token] == count[element, ""] for count in having[token]), element):
             if not element:
                 break
             element = element.rpartition("/")[0]
+        else:
+            classes[element].add(token)
     template = set()
-    for members in classes.values():
+    for element, members in classes.items():
         orders = [list(dict.fromkeys((p, t) for p, t, _ in page if (p, t) in members)) for page in different]
-        template |= {token for token, kept in _in_order(orders).items() if kept == having[token]}
+        template |= {token for token, kept in _in_order(orders).items() if enough(kept, element)}
     return template
 
 

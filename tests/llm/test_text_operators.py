@@ -179,6 +179,21 @@ def test_template_decides_inside_and_outside_articles():
                                    for i in range(9)]
 
 
+def test_template_of_small_hosts_and_beside_other_layouts():
+    page = lambda i: f"<div>Site notice</div><p>Page {i} has a text of its own</p>"
+    text = lambda i: f"Page {i} has a text of its own"
+    for n in (2, 3, 20):
+        assert _main_texts([*map(page, range(n)), "", ""]) == [*map(text, range(n)), "", ""]
+    assert _main_texts([*map(page, range(5)), "<h1>Not found</h1>"]) == [*map(text, range(5)), "Not found"]
+    shop = [f"<section><p>Add to cart</p><p>Thing {i}</p></section>" for i in range(9)]
+    assert _main_texts([*map(page, range(12)), *shop]) == [*map(text, range(12)), *(f"Thing {i}" for i in range(9))]
+
+
+def test_versions_of_a_page_are_no_template():
+    versions = [f"<p>A long paragraph that both versions share</p><p>Seen {i} times</p>" for i in range(2)]
+    assert _main_texts(versions) == [f"A long paragraph that both versions share\nSeen {i} times" for i in range(2)]
+
+
 def test_licence_lines_match_in_any_spelling(spark):
     df = spark.createDataFrame([(1, "Text\nreleased under  the MIT licence"), (2, None),
                                 (3, "(c) 2020 A. Person\nReleased under the MIT License."), (4, "MIT")],
