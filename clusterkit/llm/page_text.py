@@ -44,6 +44,11 @@ SKIPPED_NAMES = {"ad", "ads", "advert", "advertisement", "advertising", "banner"
                  "footer", "header", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
                  "notice", "popup", "promo", "related", "share", "sharing", "sidebar", "signup",
                  "social", "sponsor", "sponsored", "subscribe", "widget"}
+# Words that only say which of several menus, footers and so on an element is.
+PLACING_WORDS = {"area", "bar", "block", "bottom", "box", "container", "inner", "left", "links", "list",
+                 "main", "primary", "right", "secondary", "section", "site", "top", "wrapper", ""}
+# Elements that hold the main text whatever they are called.
+HOLDING_TAGS = {"html", "body", "main", "article"}
 # Elements that only hold code end at their own closing tag, whatever looks like a tag inside.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|noscript|template|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -56,12 +61,21 @@ _CLOSED_BY = {"p": {"p", "div", "ul", "ol", "table", "section", "article", "h1",
 
 
 def _skipped(tag: str, attributes: str) -> bool:
+    """Whether an element keeps no main text, by its tag, its role, or a class or id that as a
+    whole names such an element: ``site-footer`` does, ``has-sidebar`` does not."""
     if tag in SKIPPED_TAGS:
         return True
-    for kind, *values in _NAMES.findall(attributes) if attributes else ():
-        words = set(re.split(r"[^a-z]+", "".join(values).lower()))
-        if words & (SKIPPED_ROLES if kind.lower() == "role" else SKIPPED_NAMES):
-            return True
+    if tag in HOLDING_TAGS or not attributes:
+        return False
+    for kind, *values in _NAMES.findall(attributes):
+        for name in "".join(values).lower().split():
+            if kind.lower() == "role":
+                if name in SKIPPED_ROLES:
+                    return True
+                continue
+            words = set(re.split(r"[^a-z]+", name))
+            if words & SKIPPED_NAMES and words <= SKIPPED_NAMES | PLACING_WORDS:
+                return True
     return False
 
 

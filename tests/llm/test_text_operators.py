@@ -189,6 +189,14 @@ def test_template_of_small_hosts_and_beside_other_layouts():
     assert _main_texts([*map(page, range(12)), *shop]) == [*map(text, range(12)), *(f"Thing {i}" for i in range(9))]
 
 
+@pytest.mark.parametrize("start", [
+    "<body class='has-sidebar'><div>", "<body class='sidebar'><div>", "<div id=content class='with-sidebar'>",
+    "<article class='post comments-open'>", "<main id='menu'>"])
+def test_names_that_only_mention_furniture_keep_the_text(start):
+    page = f"{start}<p>Main text</p><div class='site-footer'>Imprint</div><div id='comments'>Nice!</div>"
+    assert _main_texts([page]) == ["Main text"]
+
+
 def test_versions_of_a_page_are_no_template():
     versions = [f"<p>A long paragraph that both versions share</p><p>Seen {i} times</p>" for i in range(2)]
     assert _main_texts(versions) == [f"A long paragraph that both versions share\nSeen {i} times" for i in range(2)]
