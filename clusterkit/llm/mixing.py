@@ -102,9 +102,10 @@ def source_cuts(sized: DataFrame, weights: Sequence[float],
     return stored(cuts, "mix-cuts")
 
 
-def mixing_key(doc_id: Column, seed: int) -> Column:
-    """A random key from 0 to 2^63 - 1 that is the same in every run."""
-    return F.xxhash64(doc_id, F.lit(seed)).bitwiseAND(2**63 - 1)
+def mixing_key(doc_id: Column, text: Column, seed: int) -> Column:
+    """A random key from 0 to 2^63 - 1 that is the same in every run. It depends on the text
+    too, so that documents with equal or null ids do not end a budget together."""
+    return F.xxhash64(doc_id, text, F.lit(seed)).bitwiseAND(2**63 - 1)
 
 
 def mix_shares(docs: DataFrame, weights: Sequence[float], seed: int = 1, text: str = "text",
@@ -114,11 +115,11 @@ def mix_shares(docs: DataFrame, weights: Sequence[float], seed: int = 1, text: s
 
     Returns ``doc_id``, ``size`` (words of the text, 0 for null), ``source_size``, ``target``
     and ``taken``, where a document taken twice counts twice. Rows without text take no
-    part; rows that share a doc_id share its key and are taken alike.
+    part; rows with the same doc_id and text share a key and are taken alike.
     """
     sized = stored(docs.select(
         F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
-        mixing_key(F.col(doc_id), seed).alias("key"), count_words(text).alias("size")), "mix-sizes")
+        mixing_key(F.col(doc_id), F.col(text), seed).alias("key"), count_words(text).alias("size")), "mix-sizes")
     cuts = source_cuts(sized, weights, most_repeats).withColumnRenamed("source", "of")
     once_more = (F.when(F.col("key") < F.col("cut_key"), F.col("size"))
                  .when(F.col("key") == F.col("cut_key"), F.least("size", "cut_words"))
@@ -136,12 +137,12 @@ def mix_documents(docs: DataFrame, weights: Sequence[float], seed: int = 1, text
     The document in which a source's budget ends appears with its first words up to there.
     """
     sized = stored(docs.select(
-        F.col(source).alias("source"), mixing_key(F.col(doc_id), seed).alias("key"),
+        F.col(source).alias("source"), mixing_key(F.col(doc_id), F.col(text), seed).alias("key"),
         count_words(text).alias("size")), "mix-sizes")
     cuts = source_cuts(sized, weights, most_repeats)
     cuts = cuts.select(F.struct("source", "whole_passes", "cut_key", "cut_words").alias("cut"))
     cut, again = free_name(docs, "cut"), free_name(docs, "again")
-    key = mixing_key(F.col(doc_id), seed)
+    key = mixing_key(F.col(doc_id), F.col(text), seed)
     at = F.col(cut)
     rows = docs.join(cuts.withColumnRenamed("cut", cut), F.col(source).eqNullSafe(at["source"]))
     # One entry per time the document is taken: null for its whole text, else a word limit.

@@ -103,6 +103,14 @@ def test_mix_meets_every_target(docs):
     assert words == shares["taken"].sum()
 
 
+def test_mix_cuts_one_document_of_a_source_without_ids(spark):
+    texts = [" ".join(f"w{i}x{k}" for k in range(10)) for i in range(40)]
+    df = spark.createDataFrame([(None, text, "ab"[i % 2]) for i, text in enumerate(texts)],
+                               "doc_id long, text string, source string")
+    cut = [row for row in mix_documents(df, (5, 2)).collect() if row["text"] not in texts]
+    assert len(cut) <= 2 and len({row["source"] for row in cut}) == len(cut)
+
+
 def test_bucket_limits_are_optimal():
     rng = np.random.default_rng(0)
     for _ in range(40):
