@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterkit.llm.exact_dedup import copy_groups
+from clusterkit.llm.importance import Resemblance, draw_ranks
 from clusterkit.llm.licences import scan_licences
 from clusterkit.llm.mixing import mix_shares
 from clusterkit.llm.near_dedup import near_copies
@@ -14,6 +15,7 @@ from clusterkit.llm.neighbours import nearest
 from clusterkit.llm.packing import pack
 from clusterkit.llm.page_text import extract_main_text
 from clusterkit.llm.quality import fit_quality, quality_score
+from clusterkit.llm.quality_rules import judged
 from clusterkit.llm.samples import held_out
 from clusterkit.llm.toxicity import fit_toxicity, toxicity
 
@@ -78,3 +80,16 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     return extract_main_text(table(spark, folder, "pages"))
+
+
+def documents_by_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts and whether it keeps the quality rules."""
+    return judged(table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of the documents drawn for resembling the benchmark by their single words."""
+    docs = table(spark, folder, "documents")
+    model = Resemblance.fit(docs, table(spark, folder, "benchmark"), most_words=1)
+    return draw_ranks(docs, model).select("doc_id", "n_features", "weight", "score", "rank")
