@@ -75,7 +75,7 @@ def matrix_column_means(songs: DataFrame) -> DataFrame:
     return songs.select(F.col(KEY), *_totals_columns()).select(KEY, *_means_from_totals())
 
 
-def _with_totals(songs: DataFrame, term_index: int) -> DataFrame:
+def _with_totals(songs: DataFrame, term_index: int, carry: tuple[str, ...] = ()) -> DataFrame:
     """Key, one term, scalars, the raw series, series sums and per-matrix column totals.
 
     The totals and sums are computed here once; the next projection reads each of
@@ -85,7 +85,7 @@ def _with_totals(songs: DataFrame, term_index: int) -> DataFrame:
     return songs.select(F.col(KEY), pick_term(TERMS, term_index).alias(TERMS),
                         *[F.col(c) for c in SCALARS], *[F.col(s) for s in SERIES],
                         *[array_sum(s).alias(f"_{s}_sum") for s in SERIES],
-                        *_totals_columns())
+                        *_totals_columns(), *carry)
 
 
 def _series_from_sums() -> list[Column]:
@@ -104,7 +104,8 @@ def summarize_songs(songs: DataFrame, term_index: int = 1) -> DataFrame:
         KEY, TERMS, *SCALARS, *_means_from_totals(), *_series_from_sums())
 
 
-def summarize_songs_once(songs: DataFrame, term_index: int = 1) -> DataFrame:
+def summarize_songs_once(songs: DataFrame, term_index: int = 1,
+                         carry: tuple[str, ...] = ()) -> DataFrame:
     """``summarize_songs`` with its array summaries evaluated exactly once per row.
 
     A filter on summary columns (such as dropping incomplete rows) would otherwise be
@@ -114,20 +115,21 @@ def summarize_songs_once(songs: DataFrame, term_index: int = 1) -> DataFrame:
     above the generator, which runs the expressions a single time.
     """
     summaries = [*_means_from_totals(), *_series_from_sums()]
-    return _with_totals(songs, term_index).select(
-        KEY, TERMS, *SCALARS, F.inline(F.array(F.struct(*summaries))))
+    return _with_totals(songs, term_index, carry).select(
+        KEY, TERMS, *SCALARS, F.inline(F.array(F.struct(*summaries))), *carry)
 
 
 def featurize(songs: DataFrame, split_column: str = "split", term_index: int = 1,
               train_fraction: float = 0.8, seed: int = 123,
-              labels: tuple[str, str] = (TRAIN_SET, TEST_SET)) -> DataFrame:
+              labels: tuple[str, str] = (TRAIN_SET, TEST_SET),
+              carry: tuple[str, ...] = ()) -> DataFrame:
     """Songs table to clean feature rows with a repeatable train/test label.
 
     Keeps rows whose artist hotness is not 0 or NULL, summarizes each row on its
     own, drops rows with NULL or NaN in any of the 56 feature columns, and labels
-    each row by the hash of its key.
+    each row by the hash of its key. Columns named in ``carry`` come along unchanged.
     """
-    summarized = summarize_songs_once(filter_nonzero(songs), term_index)
+    summarized = summarize_songs_once(filter_nonzero(songs), term_index, carry)
     clean = drop_incomplete(summarized, FEATURE_COLUMNS)
     return clean.withColumn(
         split_column, split_label(KEY, labels[0], labels[1], train_fraction, seed)

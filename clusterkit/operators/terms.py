@@ -56,6 +56,25 @@ def term_split_counts(features: DataFrame, term: str = TERMS) -> DataFrame:
                  F.count(F.when(F.col(SPLIT_SET) == TEST_SET, 1)).alias("n_test")))
 
 
+def term_drift(df: DataFrame, n: int = 6, term: str = TERMS, cluster: str = "cluster") -> DataFrame:
+    """Each cluster's terms that rank among the first ``n`` in the training or the held-out rows, with
+    their rows, rank and share of the cluster in both.
+
+    Ranks go by rows, then term. Without rows in a split, a term has no rank there, and a cluster
+    no shares.
+    """
+    counts = df.groupBy(F.col(cluster).cast("int").alias("cluster"), F.col(term).alias("term")).agg(
+        *(F.count_if(F.col(SPLIT_SET) == label).alias(f"n_{name}")
+          for name, label in (("train", TRAIN_SET), ("test", TEST_SET))))
+    for name in ("train", "test"):
+        rows = F.col(f"n_{name}")
+        best = Window.partitionBy("cluster").orderBy(rows.desc(), "term")
+        total = F.sum(rows).over(Window.partitionBy("cluster"))
+        counts = counts.withColumns({
+            f"rank_{name}": F.when(rows > 0, F.row_number().over(best)).cast("int"),
+            f"share_{name}": F.try_divide(rows, total)})
+    return counts.where((F.col("rank_train") <= n) | (F.col("rank_test") <= n)).select(
+        "cluster", "term", "n_train", "n_test", "rank_train", "rank_test", "share_train", "share_test")
 
 
 def term_lift(df: DataFrame, term: str = TERMS, cluster: str = "cluster") -> DataFrame:

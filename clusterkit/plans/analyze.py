@@ -20,7 +20,7 @@ from clusterkit.operators.silhouette import mean_silhouette_value
 from clusterkit.operators.terms import crosstab, top_terms, top_terms_grid
 from clusterkit.plans.clusters import ClusteredFeatures, cluster_and_project
 from clusterkit.plans.find_k import SWEEP_KS, k_sweep
-from clusterkit.schema import KEY, SPLIT_SET, TEST_SET, TRAIN_SET
+from clusterkit.schema import KEY, MODEL_INPUTS, SPLIT_SET, TEST_SET, TRAIN_SET
 from clusterkit.sources.formats import read_feature_split, read_feature_splits, write_report
 
 
@@ -34,8 +34,9 @@ class Analysis:
     grid: DataFrame
 
 
-def analyze(features: DataFrame, k: int = 4, seed: int = 123, n_top: int = 6) -> Analysis:
-    fitted, comps = cluster_and_project(features, k=k, seed=seed, components=3)
+def analyze(features: DataFrame, k: int = 4, seed: int = 123, n_top: int = 6,
+            inputs: list[str] = MODEL_INPUTS) -> Analysis:
+    fitted, comps = cluster_and_project(features, k=k, seed=seed, components=3, inputs=inputs)
     train = fitted.train
     x = F.col("scaled")
     coords = train.select(KEY, *[comps.project(x, i).alias(f"pc{i + 1}") for i in range(3)],

@@ -40,9 +40,9 @@ def scale_features(features: DataFrame, inputs: list[str] = MODEL_INPUTS
 
 
 def cluster_features(features: DataFrame, k: int = 4, seed: int = 123, max_iter: int = 20,
-                     tol: float = 1e-4) -> ClusteredFeatures:
+                     tol: float = 1e-4, inputs: list[str] = MODEL_INPUTS) -> ClusteredFeatures:
     """Scale, fit k-means on the training rows and assign every row to its nearest centre."""
-    ranges, scaled = scale_features(features)
+    ranges, scaled = scale_features(features, inputs)
     train = scaled.where(F.col(SPLIT_SET) == TRAIN_SET)
     model = fit_kmeans(train, k=k, seed=seed, max_iter=max_iter, tol=tol)
     rows = model.assign(scaled)
@@ -50,13 +50,14 @@ def cluster_features(features: DataFrame, k: int = 4, seed: int = 123, max_iter:
 
 
 def cluster_and_project(features: DataFrame, k: int = 4, seed: int = 123,
-                        components: int = 3) -> tuple[ClusteredFeatures, Components]:
+                        components: int = 3, inputs: list[str] = MODEL_INPUTS
+                        ) -> tuple[ClusteredFeatures, Components]:
     """``cluster_features`` plus the top principal components of the scaled train rows.
 
     The k-means and PCA fits read the same scaled training rows but do not depend
     on each other, so they are submitted together.
     """
-    ranges, scaled = scale_features(features)
+    ranges, scaled = scale_features(features, inputs)
     train = scaled.where(F.col(SPLIT_SET) == TRAIN_SET)
     with ThreadPoolExecutor(max_workers=2) as pool:
         inherit = inheritable_thread_target(train.sparkSession)

@@ -17,14 +17,15 @@ from pyspark.storagelevel import StorageLevel
 from clusterkit.operators.clustering import fit_kmeans
 from clusterkit.operators.silhouette import mean_silhouette_value, silhouette_by_cluster
 from clusterkit.plans.clusters import scale_features
-from clusterkit.schema import KEY, SPLIT_SET, TRAIN_SET
+from clusterkit.schema import KEY, MODEL_INPUTS, SPLIT_SET, TRAIN_SET
 
 # The values of k the sweep fits.
 SWEEP_KS = (3, 4, 5, 6, 7, 8, 9, 10, 15, 20, 30)
 
 
-def _sweep(features: DataFrame, ks, seed: int, score: bool, parallelism: int) -> list[tuple]:
-    _, scaled = scale_features(features)
+def _sweep(features: DataFrame, ks, seed: int, score: bool, parallelism: int,
+           inputs: list[str]) -> list[tuple]:
+    _, scaled = scale_features(features, inputs)
     train = (scaled.where(F.col(SPLIT_SET) == TRAIN_SET).select(KEY, "features")
              .persist(StorageLevel.MEMORY_AND_DISK))
 
@@ -43,17 +44,17 @@ def _sweep(features: DataFrame, ks, seed: int, score: bool, parallelism: int) ->
         train.unpersist()
 
 
-def k_sweep(features: DataFrame, ks=SWEEP_KS, seed: int = 123, parallelism: int = 4
-            ) -> DataFrame:
+def k_sweep(features: DataFrame, ks=SWEEP_KS, seed: int = 123, parallelism: int = 4,
+            inputs: list[str] = MODEL_INPUTS) -> DataFrame:
     """(k, silhouette) of the training rows under a fit for each k; NULL for one cluster."""
-    rows = _sweep(features, ks, seed, score=True, parallelism=parallelism)
+    rows = _sweep(features, ks, seed, score=True, parallelism=parallelism, inputs=inputs)
     return features.sparkSession.createDataFrame(rows, "k int, silhouette double")
 
 
-def cost_by_k(features: DataFrame, ks=SWEEP_KS, seed: int = 123, parallelism: int = 4
-              ) -> DataFrame:
+def cost_by_k(features: DataFrame, ks=SWEEP_KS, seed: int = 123, parallelism: int = 4,
+              inputs: list[str] = MODEL_INPUTS) -> DataFrame:
     """(k, training_cost): squared distance of train rows to their nearest centre, summed."""
-    rows = _sweep(features, ks, seed, score=False, parallelism=parallelism)
+    rows = _sweep(features, ks, seed, score=False, parallelism=parallelism, inputs=inputs)
     return features.sparkSession.createDataFrame(rows, "k int, training_cost double")
 
 

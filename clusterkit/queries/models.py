@@ -12,16 +12,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clusterkit.operators.clustering import adjusted_rand_index, best_of, fit_kmeans, multi_start
+from clusterkit.operators.featurize import featurize
 from clusterkit.operators.projection import covariance_matrix, fit_pca
 from clusterkit.operators.scaling import FeatureRanges, assemble, select_model_inputs, train_rows
 from clusterkit.operators.silhouette import mean_silhouette_value, silhouette_by_cluster
 from clusterkit.operators.terms import (
-    crosstab, term_lift, term_split_counts, top_terms, top_terms_grid,
+    crosstab, term_drift, term_lift, term_split_counts, top_terms, top_terms_grid,
 )
 from clusterkit.plans.clusters import cluster_and_project, cluster_features, scale_features
 from clusterkit.plans.find_k import SWEEP_KS, cost_by_k, k_sweep, k_sweep_by_cluster
+from clusterkit.plans.input_sets import TEXT_BLOCKS, cluster_with_text, compare_inputs
+from clusterkit.plans.terms import predict_terms_job
 from clusterkit.schema import KEY, MODEL_INPUTS, SPLIT_SET, TERMS, TEST_SET, TRAIN_SET
-from clusterkit.sources.tables import feature_rows
+from clusterkit.session import work_path
+from clusterkit.sources.tables import feature_rows, songs
 
 
 def select_model_inputs_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,3 +229,27 @@ def cluster_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 def silhouette_by_k_per_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per k of the sweep and cluster: train rows and their mean silhouette."""
     return k_sweep_by_cluster(feature_rows(spark, data_dir), SWEEP_KS)
+
+
+def predict_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row's most probable term, learnt from the training songs' sound; the shares of
+    test rows named right are written beside it."""
+    return predict_terms_job(feature_rows(spark, data_dir), work_path(spark, "predicted-terms"))
+
+
+def compare_input_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters and held-out silhouette of the same k-means over different model inputs."""
+    return compare_inputs(feature_rows(spark, data_dir))
+
+
+def cluster_term_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cluster's top terms in the training and in the held-out songs, side by side."""
+    return term_drift(cluster_features(feature_rows(spark, data_dir)).rows)
+
+
+def cluster_songs_with_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs clustered by sound, artist, title and similar artists together."""
+    rows = featurize(songs(spark, data_dir), carry=TEXT_BLOCKS)
+    finite = rows.where(" AND ".join(f"abs(`{c}`) < double('Infinity')" for c in MODEL_INPUTS))
+    _, clustered = cluster_with_text(finite, "split")
+    return clustered.select(KEY, "split", "numbers", "text", "cluster")
