@@ -13,8 +13,8 @@ import heapq
 
 import numpy as np
 
-FAN_OUT = 8
-LEAF_VECTORS = 128
+FAN_OUT = 16
+LEAF_VECTORS = 512
 SLACK = 1e-6
 
 
