@@ -4,7 +4,7 @@ Records are dealt to buckets by a hash of their whole normalised text. A bucket
 hash table of complete texts and lets the first record of each text through. Texts for
 which a bucket's table has no room left go to the next level, where another hash deals
 them to new buckets, until every text has found a place. The buckets between levels are
-Spark's shuffle files and a table in the shared checkpoint folder.
+Spark's shuffle files and checkpoints in the shared folder.
 
 Texts are equal when identical after lower-casing A-Z only; a null text counts as empty.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clusterkit.llm.storage import free_name, stored
+from clusterkit.llm.storage import checkpointed, free_name
 
 BUCKET_BYTES = 96 << 20
 
@@ -89,7 +89,7 @@ def drop_copies(docs: DataFrame, text: str = "text", order: str = "doc_id",
     while survivors is None or not waiting.isEmpty():
         dealt = (waiting.repartition(F.xxhash64(digest_column, F.lit(level)))
                  .sortWithinPartitions(F.col(order).desc_nulls_last()))
-        level_rows = stored(dealt.mapInArrow(admit, admitted), f"exact-dedup-{level}")
+        level_rows = checkpointed(dealt.mapInArrow(admit, admitted))
         placed = level_rows.where(~F.col(waits)).drop(waits)
         survivors = placed if survivors is None else survivors.unionByName(placed)
         waiting = level_rows.where(waits).drop(waits)

@@ -24,14 +24,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clusterkit.llm.components import component_roots
-from clusterkit.llm.storage import checkpointed
+from clusterkit.operators.components import component_roots
+from clusterkit.llm.storage import Scratch, checkpointed, free_name
 from clusterkit.llm.words import mix, shingle_sets
 
 SIMILAR_PERCENT = 80
 GROUP_SETS = 64
 COMMON_TOKENS = 1 << 17
 COMMON_IN_BATCH = 2
+# So many rows of a list of keys are sent to every executor, some 100 MB; longer lists are joined
+# by a shuffle.
+MOST_SENT = 2_000_000
 # A profile counts a set's tokens by their first 7 bits; a count of 255 stands for any number.
 PROFILE_BYTES = 128
 
@@ -131,6 +134,11 @@ def deflated(texts: pa.Array) -> pa.Array:
                     pa.binary())
 
 
+def row_key(doc_id: Column, text: Column) -> Column:
+    """Tells rows apart that share a doc_id or have none."""
+    return F.xxhash64(doc_id, text)
+
+
 class OpenGroup:
     """The sets of a group that queries are compared with."""
 
@@ -193,7 +201,7 @@ def linker(percent: int):
             for number, side, set_id, own in rows:
                 if number != opened:
                     opened, group = number, OpenGroup(percent)
-                # Another text under the same doc_id is not the one that the group holds.
+                # Another text under the same key is not the one that the group holds.
                 if not len(own) or set_number(own) != set_id:
                     continue
                 if side == 0:
@@ -206,25 +214,32 @@ def linker(percent: int):
     return link
 
 
-def similar_sets(docs: DataFrame, sets: DataFrame, percent: int = SIMILAR_PERCENT,
-                 group_sets: int = GROUP_SETS) -> DataFrame:
-    """Links (``set_a``, ``set_b``) that connect all sets connected by similarity.
+def is_short(keys: DataFrame) -> bool:
+    """Whether a stored list of keys may be broadcast."""
+    return keys.count() <= MOST_SENT
+
 
-    ``docs`` has ``doc_id`` and ``text``; ``sets`` describes each document as ``rare_first``
-    does. Groups gather sets with the same anchor and hold at most ``group_sets``.
+def set_groups(sets: DataFrame, group_sets: int = GROUP_SETS) -> DataFrame:
+    """Groups of sets with the same anchor, at most ``group_sets`` in each, with their union of tokens.
+
+    ``sets`` describes each document as ``rare_first`` does and has its ``row``, the ``row_key``.
     """
     within = Window.partitionBy("anchor").orderBy("set_id")
     distinct = (sets.where("set_id is not null").dropDuplicates(["set_id"])
-                .select("doc_id", "set_id", "size", "tokens", "anchor", "profile")
+                .select("row", "set_id", "size", "tokens", "anchor", "profile")
                 .withColumn("block", F.floor((F.row_number().over(within) - 1) / group_sets)))
-    groups = checkpointed(distinct.groupBy("anchor", "block").agg(
-        F.collect_list(F.struct("doc_id", "set_id")).alias("members"),
+    return (distinct.groupBy("anchor", "block").agg(
+        F.collect_list(F.struct("row", "set_id")).alias("members"),
         F.min("size").alias("least"), F.max("size").alias("most"),
         F.collect_list("profile").alias("profiles"),
         F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("tokens"))
         .withColumn("profile", joint_profile("profiles")).drop("profiles")
         .withColumn("group", F.xxhash64("anchor", "block")))
 
+
+def visits(groups: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """Which sets a task must see together: ``row``, ``opened``, ``side`` and ``set_id``. A group is opened
+    with its own sets (side 0), and the sets of other groups come as queries (side 1)."""
     matrix = groups.select("group", F.explode("tokens").alias("token"))
     meets = (matrix.withColumnRenamed("group", "a")
              .join(matrix.withColumnRenamed("group", "b"), "token").where("a < b")
@@ -249,32 +264,49 @@ def similar_sets(docs: DataFrame, sets: DataFrame, percent: int = SIMILAR_PERCEN
               .unionAll(groups.where(F.size("members") > 1).select("group")).distinct()
               .select("opened", F.lit(0).alias("side"), F.col("opened").alias("group")))
 
-    members = (groups.select("group", F.explode("members").alias("m")).select("group", "m.*")
-               .join(meets.unionAll(opened), "group")
-               .select("opened", "side", "set_id", F.col("doc_id").alias("member")))
-    texts = docs.select("doc_id", deflated("text").alias("text"))
-    together = (texts.join(members, texts["doc_id"].eqNullSafe(members["member"]))
-                .select("opened", "side", "set_id", "text")
+    return (groups.select("group", F.explode("members").alias("m")).select("group", "m.*")
+            .join(meets.unionAll(opened), "group").select("row", "opened", "side", "set_id"))
+
+
+def similar_sets(docs: DataFrame, members: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """Links (``set_a``, ``set_b``) that connect all sets connected by similarity, from the texts of
+    ``docs`` (``doc_id``, ``text``) that ``members``, a stored table, brings together as ``visits`` says."""
+    texts = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("row"), "text")
+    if is_short(members):  # only texts that a group needs are deflated and shuffled
+        wanted = texts.join(F.broadcast(members), "row").withColumn("text", deflated("text"))
+    else:
+        wanted = texts.withColumn("text", deflated("text")).join(members, "row")
+    together = (wanted.select("opened", "side", "set_id", "text")
                 .repartition("opened").sortWithinPartitions("opened", "side"))
     return together.mapInArrow(linker(percent), "set_a long, set_b long")
 
 
+def _labelled(docs: DataFrame, percent: int) -> DataFrame:
+    """``row``, ``doc_id``, ``size`` and ``root``, equal within a group and null without words, of each
+    row of ``docs`` (``doc_id``, ``text``)."""
+    describe = rare_first(common_tokens(docs.select("text")), percent)
+    described = Scratch(docs.select("doc_id", row_key(F.col("doc_id"), F.col("text")).alias("row"),
+                                    describe("text").alias("s")).select("doc_id", "row", "s.*"), "shingle-sets")
+    sets = checkpointed(described.table.select("row", "doc_id", "size", "set_id"))
+    groups = Scratch(set_groups(described.table), "set-groups")
+    described.delete()
+    members = checkpointed(visits(groups.table, percent))
+    groups.delete()
+    roots = component_roots(similar_sets(docs, members, percent))
+    return (sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+            .withColumn("root", F.coalesce("root", "set_id")))
+
+
 def near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
                 percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Every document with its group of near copies: ``doc_id``, ``n_shingles`` (distinct
     five-word shingles) and ``component_id``, the smallest doc_id reachable over links.
 
     A text of fewer words counts as one shingle; documents without words, null texts too,
-    link with nothing and keep their own id. Rows that repeat a doc_id with another text are
+    link with nothing and keep their own id. Rows that repeat a doc_id or have none are
     compared each by its own text.
     """
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    describe = rare_first(common_tokens(docs.select("text")), percent)
-    sets = checkpointed(docs.select("doc_id", describe("text").alias("s")).select("doc_id", "s.*"))
-    roots = component_roots(similar_sets(docs, sets, percent))
-    labelled = (sets.select("doc_id", "size", "set_id")
-                .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-                .withColumn("root", F.coalesce("root", "set_id")))
+    labelled = _labelled(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), percent)
     first = labelled.groupBy("root").agg(F.min("doc_id").alias("first"))
     return labelled.join(first, "root", "left").select(
         "doc_id", F.col("size").alias("n_shingles"),
@@ -283,12 +315,18 @@ def near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
 def drop_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
                      percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """``docs`` with one document of each group of near copies, that with the smallest id.
+    """``docs`` with one document of each group of near copies: that with the smallest id, rows
+    without an id last.
 
-    Rows without a doc_id stay. Rows that share a doc_id stay or go together: they go if none
-    of them is its group's first.
+    Documents without words stay. Rows with equal id and text stay or go together.
     """
-    groups = near_copies(docs, text, doc_id, percent).where("doc_id is not null")
-    first = F.max(F.col("doc_id") == F.col("component_id"))
-    gone = groups.groupBy(F.col("doc_id").alias("gone")).agg(first.alias("stays")).where("not stays")
-    return docs.join(gone, docs[doc_id] == gone["gone"], "left_anti")
+    labelled = checkpointed(_labelled(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), percent)
+                            .where("root is not null")
+                            .select("root", "row", F.struct(F.isnull("doc_id"), "doc_id", "row").alias("place")))
+    first = labelled.groupBy("root").agg(F.min("place").alias("first")).select("root", "first.row")
+    key = free_name(docs, "row")
+    gone = checkpointed(labelled.select("row").join(first.select("row"), "row", "left_anti").distinct()
+                        .withColumnRenamed("row", key))
+    return (docs.withColumn(key, row_key(F.col(doc_id), F.col(text)))
+            .join(F.broadcast(gone) if is_short(gone) else gone, key, "left_anti")
+            .select(*docs.columns))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from clusterkit.session import checkpoint_root, work_path
+from clusterkit.session import checkpointed, work_path
+
+__all__ = ["Scratch", "checkpointed", "free_name", "stored"]
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -15,10 +17,19 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` cut off from its lineage through the shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+class Scratch:
+    """``df`` written to a new folder under the shared checkpoint folder, as ``table``, until ``delete``.
+
+    Delete it only once everything derived from the table is stored itself."""
+
+    def __init__(self, df: DataFrame, label: str):
+        self.spark, self.path = df.sparkSession, work_path(df.sparkSession, label)
+        df.write.parquet(self.path)
+        self.table = self.spark.read.schema(df.schema).parquet(self.path)
+
+    def delete(self) -> None:
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def free_name(df: DataFrame, name: str) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clusterkit.llm.chat import format_conversations, parse_chat, unescaped
 from clusterkit.llm.exact_dedup import copy_groups, drop_copies
-from clusterkit.llm import page_text
+from clusterkit.llm import near_dedup, page_text
 from clusterkit.llm.licences import KNOWN_TEXTS, scan_licences
 from clusterkit.llm.mixing import mix_documents, mix_shares
 from clusterkit.llm.near_dedup import drop_near_copies, near_copies
@@ -68,6 +68,13 @@ def test_near_copies_equal_all_pairs(docs):
     assert Counter(map(tuple, near_copies(docs).collect())) == _components(rows)
 
 
+def test_near_copies_with_lists_too_long_to_send(docs, monkeypatch):
+    monkeypatch.setattr(near_dedup, "MOST_SENT", 0)
+    rows = [tuple(r) for r in docs.select("doc_id", "text").collect()]
+    assert Counter(map(tuple, near_copies(docs).collect())) == _components(rows)
+    assert drop_near_copies(docs).count() < len(rows)
+
+
 def test_near_copies_keep_one_document_each(docs):
     groups = {r["component_id"] for r in near_copies(docs).where("doc_id is not null").collect()}
     kept = [r["doc_id"] for r in drop_near_copies(docs).where("doc_id is not null").collect()]
@@ -269,3 +276,11 @@ def test_chain_marginals_equal_enumeration():
                                       lambda d: mix_shares(d, (1,)), lambda d: mix_documents(d, (1,))])
 def test_empty_tables_stay_empty(docs, operator):
     assert operator(docs.limit(0)).count() == 0
+
+
+def test_near_copies_without_ids(spark):
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join([*words, f"end{i}"]) for i in range(1500)]  # made up: all near copies of one text
+    df = spark.createDataFrame([(None, text) for text in texts] + [(None, None), (7, "alone " * 9)], "doc_id long, text string")
+    kept = drop_near_copies(df).collect()
+    assert len(kept) == 3 and {r["text"] for r in kept} - set(texts) == {None, "alone " * 9}
