@@ -113,8 +113,8 @@ def mix_shares(docs: DataFrame, weights: Sequence[float], seed: int = 1, text: s
                most_repeats: float = MOST_REPEATS) -> DataFrame:
     """How many words of each document the mix takes.
 
-    Returns ``doc_id``, ``size`` (words of the text, 0 for null), ``source_size``, ``target``
-    and ``taken``, where a document taken twice counts twice. Rows without text take no
+    Returns ``doc_id``, ``size`` (words of the text, 0 for null), ``source_size``, ``target``,
+    ``taken``, where a document taken twice counts twice, and ``source``. Rows without text take no
     part; rows with the same doc_id and text share a key and are taken alike.
     """
     sized = stored(docs.select(
@@ -125,8 +125,8 @@ def mix_shares(docs: DataFrame, weights: Sequence[float], seed: int = 1, text: s
                  .when(F.col("key") == F.col("cut_key"), F.least("size", "cut_words"))
                  .otherwise(0))
     return sized.join(cuts, F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "source", "size", "source_size", "target",
-        (F.col("whole_passes") * F.col("size") + once_more).cast("long").alias("taken"))
+        "doc_id", "size", "source_size", "target",
+        (F.col("whole_passes") * F.col("size") + once_more).cast("long").alias("taken"), "source")
 
 
 def mix_documents(docs: DataFrame, weights: Sequence[float], seed: int = 1, text: str = "text",

@@ -75,6 +75,20 @@ def test_near_copies_with_lists_too_long_to_send(docs, monkeypatch):
     assert drop_near_copies(docs).count() < len(rows)
 
 
+def test_near_copies_of_a_cluster_with_many_groups(spark, monkeypatch):
+    """Made-up chains of edits: neighbours are similar, ends are not, and groups hold few sets."""
+    monkeypatch.setattr(near_dedup.set_groups, "__defaults__", (3,))
+    rng, rows = np.random.default_rng(8), []
+    for chain in range(3):
+        words = [f"c{chain}w{i}" for i in range(70)]
+        for step in range(60):
+            words[int(rng.integers(0, 70))] = f"c{chain}new{step}"
+            rows.append((len(rows), " ".join(words)))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_copies(df).collect()
+    assert Counter(map(tuple, got)) == _components(rows) and len({r["component_id"] for r in got}) < 100
+
+
 def test_near_copies_keep_one_document_each(docs):
     groups = {r["component_id"] for r in near_copies(docs).where("doc_id is not null").collect()}
     kept = [r["doc_id"] for r in drop_near_copies(docs).where("doc_id is not null").collect()]
