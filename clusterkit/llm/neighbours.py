@@ -40,7 +40,7 @@ class CollisionIndex:
 
     def search(self, ids: np.ndarray, queries: np.ndarray,
                k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query the ids and cosines of its ``k`` nearest vectors found, the nearest
+        """For each query the ids and cosines of its ``k`` nearest ids found, the nearest
         first and equal ones by id. Vectors with the query's own id are left out."""
         lengths = np.sqrt((queries * queries).sum(axis=1))
         projected = (queries / lengths[:, None]) @ self.lines
@@ -66,10 +66,13 @@ class CollisionIndex:
                     rows = np.flatnonzero(unseen & (collisions >= COLLISIONS))
                 unseen[rows] = False
                 cosines[rows] = (self.vectors[rows] * query).sum(axis=1) / (self.lengths[rows] * lengths[q])
-                if reach and np.count_nonzero(cosines >= 1 - reach**2 / 2) >= k:
+                near = reach and np.flatnonzero(cosines >= 1 - reach**2 / 2)
+                if reach and len(near) >= k and len(np.unique(self.ids[near])) >= k:
                     break
             rows = np.flatnonzero(~np.isnan(cosines))
-            best = rows[np.lexsort((self.ids[rows], -cosines[rows]))[:k]]
+            rows = rows[np.lexsort((self.ids[rows], -cosines[rows]))]
+            # An id may have several vectors; its nearest one counts.
+            best = rows[np.sort(np.unique(self.ids[rows], return_index=True)[1])[:k]]
             yield self.ids[best], cosines[best]
 
 
@@ -104,7 +107,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, vector: str = "emb
     def dealt(rows: DataFrame, own: str, own_blocks: int, other: str, others: int) -> DataFrame:
         # A row belongs to one block of its own side and visits every block of the other.
         return (rows.withColumn(own, F.pmod(F.xxhash64("id", F.lit(own)), F.lit(own_blocks)))
-                .withColumn(other, F.explode(F.array(*(F.lit(i).cast("long") for i in range(others))))))
+                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long")))))
 
     keys = ["size", "block", "query_block"]
     searched = dealt(usable, "block", blocks, "query_block", query_blocks).groupBy(*keys)
