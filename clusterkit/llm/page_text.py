@@ -6,7 +6,8 @@ element around it, in the same order everywhere, comes with that element: it is
 classes nest as their elements do, from what stands once on a page to what each entry of a
 list repeats. What lies between are slots that differ from page to page. The main text is
 what the slots hold, apart from slots inside elements for menus, headers, footers, sidebars,
-notices, adverts, forms, comments and code.
+notices, adverts, forms, comments and code. Articles may share a heading or a closing line by
+chance, so their text is template only where many pages show it.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 GROUP_PAGES = 128
-# So many pages of a layout show its template even where most pages of the group have another.
+# So many pages of a layout show its template even where most pages of the group have another,
+# and a template's share in articles.
 LAYOUT_PAGES = 8
 # Fewer pages that share their longest text may be versions of one page.
 VERSION_PAGES = 4
@@ -36,7 +38,7 @@ INLINE_TAGS = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "dat
                "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 SKIPPED_TAGS = {"aside", "button", "dialog", "footer", "form", "head", "header", "iframe", "menu",
                 "nav", "noscript", "object", "script", "select", "style", "svg", "template",
-                "textarea"}
+                "textarea", "title"}
 SKIPPED_ROLES = {"alert", "banner", "complementary", "contentinfo", "dialog", "form", "menu",
                  "navigation", "search"}
 SKIPPED_NAMES = {"ad", "ads", "advert", "advertisement", "advertising", "banner", "breadcrumb",
@@ -47,13 +49,17 @@ SKIPPED_NAMES = {"ad", "ads", "advert", "advertisement", "advertising", "banner"
 # Words that only say which of several menus, footers and so on an element is.
 PLACING_WORDS = {"area", "bar", "block", "bottom", "box", "container", "inner", "left", "links", "list",
                  "main", "primary", "right", "secondary", "section", "site", "top", "wrapper", ""}
-# Elements that hold the main text whatever they are called.
-HOLDING_TAGS = {"html", "body", "main", "article"}
+# Elements that hold main text whatever they are called.
+HOLDING_TAGS = {"html", "body", "main", "article", "h1", "h2", "h3", "h4", "h5", "h6"}
+# A page's head ends at the first other element, closing tag or not.
+HEAD_TAGS = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
+_ARTICLE = re.compile(r"/(article|main)\b")
 # Elements that only hold code end at their own closing tag, whatever looks like a tag inside.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|noscript|template|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)/?>", re.S | re.I)
-_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+    r"|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*+)"
+    r"((?:=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s\"'>][^\s>]*+)|[^<>])*+)>", re.S | re.I)
+_NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _CLOSED_BY = {"p": {"p", "div", "ul", "ol", "table", "section", "article", "h1", "h2", "h3", "h4", "h5",
                     "h6", "blockquote", "pre", "footer", "nav", "aside", "header", "form"},
               "li": {"li"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"},
@@ -105,6 +111,10 @@ def page_tokens(page: str) -> list[tuple[str, str, bool]]:
             if depth is not None:
                 close(depth)
             continue
+        if tag not in HEAD_TAGS:
+            head = next((i for i, held in enumerate(open_tags[:2]) if held[0] == "head"), None)
+            if head is not None:
+                close(head)
         if tag not in INLINE_TAGS:
             # An opening tag ends elements whose closing tag may be left out.
             for depth in range(len(open_tags) - 1, -1, -1):
@@ -165,7 +175,8 @@ def template_texts(pages: list[list[tuple[str, str, bool]]]) -> set[tuple[str, s
 
     They occur as often as an element around them, in the same order, on most pages that have
     the element. These are most pages of the group or enough to be a layout of their own. Two of
-    several pages may share a title by chance, so two are enough only where there are no more."""
+    several pages may share a title by chance, so two are enough only where there are no more.
+    Texts in articles always need enough pages for a layout."""
     different = different_pages(pages)
     counts = [Counter((place, text) for place, text, _ in page) for page in different]
     for count in counts:
@@ -175,14 +186,16 @@ def template_texts(pages: list[list[tuple[str, str, bool]]]) -> set[tuple[str, s
         for token in count:
             having[token].append(count)
 
-    def enough(found: int, element: str) -> bool:
-        return (found >= max(2, min(3, len(different))) and 2 * found > len(having[element, ""])
+    def enough(found: int, element: str, place: str) -> bool:
+        least = LAYOUT_PAGES if _ARTICLE.search(place) else max(2, min(3, len(different)))
+        return (found >= least and 2 * found > len(having[element, ""])
                 and (2 * found > len(different) or found >= LAYOUT_PAGES))
 
     classes = defaultdict(set)
     for token in [token for token, held in having.items() if token[1] and len(held) > 1]:
         element = token[0]
-        while not enough(sum(count[token] == count[element, ""] for count in having[token]), element):
+        while not enough(sum(count[token] == count[element, ""] for count in having[token]), element,
+                         token[0]):
             if not element:
                 break
             element = element.rpartition("/")[0]
@@ -191,16 +204,15 @@ def template_texts(pages: list[list[tuple[str, str, bool]]]) -> set[tuple[str, s
     template = set()
     for element, members in classes.items():
         orders = [list(dict.fromkeys((p, t) for p, t, _ in page if (p, t) in members)) for page in different]
-        template |= {token for token, kept in _in_order(orders).items() if enough(kept, element)}
+        template |= {token for token, kept in _in_order(orders).items() if enough(kept, element, token[0])}
     return template
 
 
 def main_text(tokens: list[tuple[str, str, bool]], template: set[tuple[str, str]]) -> str:
     """The text of a page's slots, a line per block. Where elements marked as article or main
     part hold at least half of it, only what they hold counts; else they may be teasers."""
-    article = re.compile(r"/(article|main)\b")
     slots = [bool(text) and not skipped and (place, text) not in template for place, text, skipped in tokens]
-    marked = [slot and bool(article.search(place)) for slot, (place, _, _) in zip(slots, tokens)]
+    marked = [slot and bool(_ARTICLE.search(place)) for slot, (place, _, _) in zip(slots, tokens)]
     length = lambda chosen: sum(len(text) for (_, text, _), held in zip(tokens, chosen) if held)
     if any(marked) and 2 * length(marked) >= length(slots):
         slots = marked

@@ -181,6 +181,19 @@ def test_neighbours_are_nearly_all_found(spark):
     assert hits >= 0.9 * 60
 
 
+def test_neighbours_with_repeated_ids_and_ties_equal_brute_force(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(300, 8))
+    near = [(1, (vectors[0] + rng.normal(size=8) / 1000).tolist()) for _ in range(7)]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + near + [(400 + i, (vectors[50] * 2).tolist()) for i in range(7)]
+    got = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0)
+    found = {}
+    for r in got.orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    assert all(len(ids) == len(set(ids)) == 5 for ids in found.values())
+    assert found[0][0] == 1 and found[50] == [400, 401, 402, 403, 404]
+
+
 def test_main_text_leaves_page_furniture_out(spark):
     page = ("<html><head><title>t</title><style>p{}</style></head><body><nav><a>Menu</a></nav>"
             "<div class='cookie notice'>Accept</div><article><h1>Head &amp; line</h1><p>First <b>bold"
@@ -226,6 +239,26 @@ def test_names_that_only_mention_furniture_keep_the_text(start):
     assert _main_texts([page]) == ["Main text"]
 
 
+def test_articles_of_small_hosts_keep_the_lines_they_share():
+    """Made-up articles that have a heading, an ingredient and a closing line in common."""
+    intro = [f"<article><h2>Introduction</h2><p>Text {i} is its own</p></article>" for i in range(2)]
+    assert _main_texts(intro) == [f"Introduction\nText {i} is its own" for i in range(2)]
+    recipes = [f"<div>Home</div><main><h1>Dish {i}</h1><ul><li>Salt</li><li>{i} eggs, beaten</li></ul>"
+               "<p>Serve warm.</p></main>" for i in range(4)]
+    assert _main_texts(recipes) == [f"Dish {i}\nSalt\n{i} eggs, beaten\nServe warm." for i in range(4)]
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<html><head><title>t</title><body><p>Body text</p></body></html>", "Body text"),
+    ("<head><meta charset=utf-8><p>No body tag</p>", "No body tag"),
+    ("<title>Not a block</title><p title=it's>One</p><p>it's two</p>", "One\nit's two"),
+    ("<h2 class='section-header'>Heading</h2><p data-id='comments'>Text", "Heading\nText"),
+    ("<p title='a > b'>Quoted</p><a href=/x/>link</a><br/>", "Quoted\nlink"),
+])
+def test_unusual_markup_keeps_the_text(page, text):
+    assert _main_texts([page]) == [text]
+
+
 def test_versions_of_a_page_are_no_template():
     versions = [f"<p>A long paragraph that both versions share</p><p>Seen {i} times</p>" for i in range(2)]
     assert _main_texts(versions) == [f"A long paragraph that both versions share\nSeen {i} times" for i in range(2)]
