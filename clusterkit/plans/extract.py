@@ -1,7 +1,7 @@
 """Extraction: a folder of song files to the songs table as gzip JSON lines.
 
-The corpus is listed recursively by Spark's binary-file source (``*.h5`` names
-only), each payload is decoded in the task that read it, and the decoded rows are
+The corpus is listed recursively in executor tasks (``*.h5`` names only, hidden and
+empty files too), each file is read and decoded in one task, and the decoded rows are
 checkpointed to the shared checkpoint folder once. Both outputs, the songs and
 the quarantine list of undecodable files, are then written from that checkpoint,
 so no file is decoded twice and a lost executor costs a re-read of checkpoint
@@ -16,38 +16,22 @@ from pyspark.sql.window import Window
 
 from clusterkit.schema import KEY, SONGS_COLUMNS
 from clusterkit.session import checkpoint_root
+from clusterkit.sources.corpus import list_files
 from clusterkit.sources.formats import write_songs_json
-from clusterkit.sources.songfile import EMPTY, decode_song_files, decoded_songs, quarantined
+from clusterkit.sources.songfile import (
+    SONG_FILE_SUFFIX, decode_song_files, decoded_songs, quarantined,
+)
 
+# A task reads about this much of the corpus.
+TASK_BYTES = 128 << 20
 
-def scan_song_files(spark: SparkSession, corpus: str, pattern: str = "*.h5") -> DataFrame:
-    """List a corpus folder recursively as (path, modification_time, length, content)."""
-    return (spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", pattern)
-            .load(corpus)
-            .withColumnRenamed("modificationTime", "modification_time"))
 
-
-def empty_song_files(spark: SparkSession, corpus: str, suffix: str = ".h5") -> DataFrame:
-    """(path, reason) for the zero-length song files under ``corpus``.
-
-    Spark's binary-file source skips files with no bytes, so they never reach the
-    decoder; this listing (the same recursive listing the file source performs)
-    finds them so that they are quarantined as ``empty``.
-    """
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(corpus)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = []
-    if fs.exists(root):
-        files = fs.listFiles(root, True)
-        while files.hasNext():
-            status = files.next()
-            path = status.getPath()
-            if status.getLen() == 0 and path.getName().endswith(suffix):
-                found.append((path.toString(), EMPTY))
-    return spark.createDataFrame(found, "path string, reason string")
+def scan_song_files(spark: SparkSession, corpus: str) -> DataFrame:
+    """List the song files of a corpus folder as (path, modification_time, length), dealt to
+    tasks that read about ``TASK_BYTES`` each."""
+    files = list_files(spark, corpus, SONG_FILE_SUFFIX)
+    total = files.agg(F.sum("length")).first()[0] or 0
+    return files.repartition(max(spark.sparkContext.defaultParallelism, -(-total // TASK_BYTES)))
 
 
 def decode_once(files: DataFrame, columns: list[str] = SONGS_COLUMNS) -> DataFrame:
@@ -56,19 +40,15 @@ def decode_once(files: DataFrame, columns: list[str] = SONGS_COLUMNS) -> DataFra
     return decode_song_files(files, columns).checkpoint(eager=True)
 
 
-def extract(files: DataFrame, output: str, quarantine: str | None = None,
-            empty: DataFrame | None = None) -> DataFrame:
+def extract(files: DataFrame, output: str, quarantine: str | None = None) -> DataFrame:
     """Decode song files, write the songs as gzip JSON lines and return the quarantine.
 
     ``output`` is overwritten. When ``quarantine`` is given, undecodable files are
-    written there as Parquet (path, reason), also overwriting. ``empty`` adds files
-    the listing could not deliver (zero-length files) to the quarantine.
+    written there as Parquet (path, reason), also overwriting.
     """
     decoded = decode_once(files)
     write_songs_json(decoded_songs(decoded), output)
     bad = quarantined(decoded)
-    if empty is not None:
-        bad = bad.unionByName(empty).dropDuplicates(["path"])
     if quarantine:
         bad.write.mode("overwrite").parquet(quarantine)
     return bad
@@ -77,7 +57,7 @@ def extract(files: DataFrame, output: str, quarantine: str | None = None,
 def extract_job(spark: SparkSession, corpus: str, output: str) -> None:
     """Entry point: corpus folder in, songs JSON folder and its quarantine out."""
     extract(scan_song_files(spark, corpus), output,
-            quarantine=f"{output.rstrip('/')}_quarantine", empty=empty_song_files(spark, corpus))
+            quarantine=f"{output.rstrip('/')}_quarantine")
 
 
 def latest_versions(songs_with_time: DataFrame) -> DataFrame:

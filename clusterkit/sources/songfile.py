@@ -16,6 +16,7 @@ that order.
 from __future__ import annotations
 
 import io
+import math
 import zipfile
 from collections.abc import Iterator
 
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clusterkit.schema import ARRAY_GROUPS, SCALAR_GROUPS, SONGS_COLUMNS, SONGS_FIELDS
+from clusterkit.sources.corpus import read_file
 
 EMPTY = "empty"
 UNREADABLE = "unreadable"
@@ -37,6 +39,7 @@ SONG_FILE_SUFFIX = ".h5"
 _FIELD_TYPES = dict(SONGS_FIELDS)
 _SCALAR_SOURCE = {c: g for g, cols in SCALAR_GROUPS.items() for c in cols}
 _ARRAY_SOURCE = {c: g for g, cols in ARRAY_GROUPS.items() for c in cols}
+_TEXT_LISTS = {c for c in _ARRAY_SOURCE if _FIELD_TYPES[c] == T.ArrayType(T.StringType())}
 
 
 class SongFileError(Exception):
@@ -52,8 +55,23 @@ def _decode_text(raw: bytes) -> str:
         raise SongFileError(UNREADABLE, f"text is not UTF-8: {exc}") from exc
 
 
-def read_song_arrays(content: bytes | None) -> dict[str, np.ndarray]:
-    """Every array in a song file, by dataset path, after the archive checks."""
+def _outline(member: io.BufferedIOBase) -> np.ndarray:
+    """An array of the shape and type that a stored one declares, all of one value that takes
+    no memory. The values are passed over in pieces, so a damaged or short array still fails."""
+    version = np.lib.format.read_magic(member)
+    read_header = (np.lib.format.read_array_header_1_0 if version == (1, 0)
+                   else np.lib.format.read_array_header_2_0)
+    shape, _, dtype = read_header(member)
+    length = sum(map(len, iter(lambda: member.read(1 << 16), b"")))
+    if dtype.hasobject or length < dtype.itemsize * math.prod(shape):
+        raise ValueError("array is incomplete or holds objects")
+    return np.broadcast_to(np.zeros((), dtype), shape)
+
+
+def read_song_arrays(content: bytes | None, skipped: set[str] = frozenset()
+                     ) -> dict[str, np.ndarray]:
+    """Every array in a song file, by dataset path, after the archive checks. Of ``skipped``
+    ones only shape and type are read."""
     if content is None or len(content) == 0:
         raise SongFileError(EMPTY)
     try:
@@ -62,8 +80,9 @@ def read_song_arrays(content: bytes | None) -> dict[str, np.ndarray]:
         for name in archive.namelist():
             if not name.endswith(".npy"):
                 continue
-            with archive.open(name) as handle:
-                arrays[name[:-4]] = np.load(io.BytesIO(handle.read()), allow_pickle=False)
+            with archive.open(name) as member:
+                arrays[name[:-4]] = (_outline(member) if name[:-4] in skipped else
+                                     np.load(io.BytesIO(member.read()), allow_pickle=False))
     except SongFileError:
         raise
     except Exception as exc:
@@ -78,7 +97,9 @@ def decode_song(content: bytes | None, columns: list[str] = SONGS_COLUMNS[1:]) -
     when only some columns are requested, so a projected decode accepts exactly the
     files a full decode accepts.
     """
-    arrays = read_song_arrays(content)
+    arrays = read_song_arrays(content, {
+        f"{group}/{column}" for column, group in _ARRAY_SOURCE.items()
+        if column not in columns and column not in _TEXT_LISTS})
     for group in SCALAR_GROUPS:
         if f"{group}/songs" not in arrays:
             raise SongFileError(MISSING_FIELD, f"{group}/songs")
@@ -237,11 +258,12 @@ def _decoder(columns: list[str], carry: list[str]):
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches, FILES_PER_BATCH):
             paths = batch.column("path").to_pylist()
-            contents = batch.column("content")
+            contents = batch.column("content") if "content" in batch.schema.names else None
             reasons, rows = [], []
             for i in range(batch.num_rows):
                 try:
-                    rows.append(decode_song(contents[i].as_py(), value_columns))
+                    content = read_file(paths[i]) if contents is None else contents[i].as_py()
+                    rows.append(decode_song(content, value_columns))
                     reasons.append(None)
                 except SongFileError as exc:
                     rows.append(None)
@@ -274,11 +296,13 @@ def decode_song_files(files: DataFrame, columns: list[str] = SONGS_COLUMNS,
                       carry: list[str] = ()) -> DataFrame:
     """Decode (path, content) rows into path, reason, ``carry`` and the song columns.
 
+    Without a ``content`` column, each file is read from its path by the task that decodes it.
     Only ``.h5`` names are decoded. Rows with a NULL reason are songs; the others
     are files to quarantine, with their song columns NULL. ``carry`` names listing
     columns (such as modification_time) passed through unchanged.
     """
-    rows = song_file_rows(files).select("path", "content", *carry)
+    content = [c for c in files.columns if c == "content"]
+    rows = song_file_rows(files).select("path", *content, *carry)
     carried = [rows.schema[c] for c in carry]
     return rows.mapInArrow(_decoder(list(columns), list(carry)),
                            decoded_schema(list(columns), carried))

@@ -11,6 +11,9 @@ rows are written to a staging folder and renamed into place as
 ``<output>/songs/batch_id=<n>`` and ``<output>/quarantine/batch_id=<n>``. A batch
 that was published before a stop is recognised on replay and not decoded again,
 and readers never see a half-written batch.
+
+Spark's file source passes over empty files and hidden names. A sweep of the corpus
+extracts those after each completed run.
 """
 
 from __future__ import annotations
@@ -18,17 +21,24 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.storagelevel import StorageLevel
 
 from clusterkit.schema import SONGS_COLUMNS, SONGS_SCHEMA
-from clusterkit.sources.songfile import decode_song_files, decoded_songs, quarantined
+from clusterkit.sources.corpus import list_files, qualified
+from clusterkit.sources.songfile import (
+    SONG_FILE_SUFFIX, decode_song_files, decoded_songs, quarantined,
+)
 
 # Files of any age are new to the stream; the default would skip files more than a
 # week older than the newest one seen.
 ANY_FILE_AGE = "36500d"
 
+# A name, of a file or a folder above it, that Spark's file sources pass over.
+HIDDEN = r"/(\.|_(?!metadata|common_metadata)[^/=]*(/|$))"
+
 # The fixed schema of Spark's binary-file source.
 BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), False),
@@ -75,84 +85,87 @@ class _StopRequested(Exception):
     pass
 
 
-def _new_empty_files(spark: SparkSession, corpus: str, output: str) -> DataFrame:
-    """Zero-length song files in the corpus not yet in any published quarantine batch."""
-    from clusterkit.plans.extract import empty_song_files
-
-    empty = empty_song_files(spark, corpus)
-    published, fs = _hadoop_fs(spark, f"{output}/quarantine")
-    if not fs.exists(published):
-        return empty
-    return empty.join(read_quarantine(spark, output).select("path"), "path", "left_anti")
+def _publish_files(files: DataFrame, output: str, batch: str) -> None:
+    """Decode ``files`` once and publish their songs and quarantine, unless both are there."""
+    spark = files.sparkSession
+    songs_dir, quarantine_dir = (f"{output}/{kind}/batch_id={batch}"
+                                 for kind in ("songs", "quarantine"))
+    songs_path, fs = _hadoop_fs(spark, songs_dir)
+    quarantine_path, _ = _hadoop_fs(spark, quarantine_dir)
+    if fs.exists(songs_path) and fs.exists(quarantine_path):
+        return
+    decoded = decode_song_files(files).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        publish(spark, decoded_songs(decoded), songs_dir, "json", {"compression": "gzip"})
+        publish(spark, quarantined(decoded), quarantine_dir, "parquet")
+    finally:
+        decoded.unpersist()
 
 
-def _batch_writer(output: str, max_batches: int | None, corpus: str | None):
+def _batch_writer(output: str, max_batches: int | None):
     done = {"n": 0}
 
     def write_batch(files: DataFrame, batch_id: int) -> None:
         if max_batches is not None and done["n"] >= max_batches:
             raise _StopRequested(f"stopping before batch {batch_id}")
-        spark = files.sparkSession
-        songs_dir = f"{output}/songs/batch_id={batch_id}"
-        quarantine_dir = f"{output}/quarantine/batch_id={batch_id}"
-        songs_path, fs = _hadoop_fs(spark, songs_dir)
-        quarantine_path, _ = _hadoop_fs(spark, quarantine_dir)
-        if not (fs.exists(songs_path) and fs.exists(quarantine_path)):
-            decoded = decode_song_files(files).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                publish(spark, decoded_songs(decoded), songs_dir, "json",
-                        {"compression": "gzip"})
-                bad = quarantined(decoded)
-                if corpus:
-                    bad = bad.unionByName(_new_empty_files(spark, corpus, output))
-                publish(spark, bad, quarantine_dir, "parquet")
-            finally:
-                decoded.unpersist()
+        _publish_files(files, output, str(batch_id))
         done["n"] += 1
 
     return write_batch
 
 
 def start_extraction(files: DataFrame, output: str, checkpoint: str,
-                     available_now: bool = True, max_batches: int | None = None,
-                     corpus: str | None = None) -> StreamingQuery:
+                     available_now: bool = True, max_batches: int | None = None
+                     ) -> StreamingQuery:
     """Start extracting a stream of song files into ``output``.
 
     With ``available_now`` the query processes every file present and stops;
     otherwise it keeps polling for new files. ``max_batches`` ends this run after
-    that many batches; a later run with the same checkpoint carries on. With
-    ``corpus``, zero-length song files there (which the file source never delivers)
-    are quarantined once, with the batch that first sees them.
+    that many batches; a later run with the same checkpoint carries on. Beside a
+    polling query, call ``sweep_hidden_files`` from time to time.
     """
-    writer = (files.writeStream.foreachBatch(_batch_writer(output.rstrip("/"), max_batches,
-                                                           corpus))
+    writer = (files.writeStream.foreachBatch(_batch_writer(output.rstrip("/"), max_batches))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="10 seconds")
     return writer.start()
 
 
-def sweep_empty_files(spark: SparkSession, corpus: str, output: str) -> None:
-    """Quarantine zero-length song files no batch has recorded yet.
+def sweep_hidden_files(spark: SparkSession, corpus: str, output: str) -> None:
+    """Extract the song files that the file source never delivers, each once.
 
-    The file source never delivers such files, so one that arrives with no other new
-    file triggers no batch; this sweep publishes them under a fresh quarantine
-    folder, each file once.
+    These are empty files and those with a hidden name or folder. A sweep first publishes
+    the list of its files and then their rows, so one that was stopped is finished from its
+    list by the next. Run one sweep of an output at a time.
     """
-    root = output.rstrip("/")
-    empty = _new_empty_files(spark, corpus, root)
-    if empty.head(1):
-        publish(spark, empty, f"{root}/quarantine/batch_id=sweep-{uuid.uuid4().hex[:12]}",
-                "parquet")
+    output = output.rstrip("/")
+    lists, fs = _hadoop_fs(spark, f"{output}/sweeps/batch_id=*")
+    done = len(fs.globStatus(lists) or [])
+
+    def finish(sweep: int) -> None:
+        listed = spark.read.schema("path string").parquet(f"{output}/sweeps/batch_id={sweep}")
+        _publish_files(listed.repartition(spark.sparkContext.defaultParallelism), output,
+                       f"sweep-{sweep}")
+
+    inside = F.substring("path", len(qualified(spark, corpus)) + 1, 1 << 30)
+    files = (list_files(spark, corpus, SONG_FILE_SUFFIX)
+             .where((F.col("length") == 0) | inside.rlike(HIDDEN)).select("path"))
+    if done:
+        finish(done - 1)
+        swept = spark.read.schema("path string").parquet(f"{output}/sweeps")
+        files = files.join(swept.select("path"), "path", "left_anti")
+    if files.head(1):
+        publish(spark, files, f"{output}/sweeps/batch_id={done}", "parquet")
+        finish(done)
 
 
 def run_extraction(files: DataFrame, output: str, checkpoint: str,
                    max_batches: int | None = None, corpus: str | None = None) -> bool:
     """Process the files available now; return False if stopped early by ``max_batches``.
 
-    With ``corpus``, a completed run ends with a sweep for empty song files.
+    With ``corpus``, a completed run ends with a sweep for empty and hidden song files.
     """
-    query = start_extraction(files, output, checkpoint, True, max_batches, corpus)
+    query = start_extraction(files, output, checkpoint, True, max_batches)
     try:
         query.awaitTermination()
     except Exception as exc:
@@ -160,7 +173,7 @@ def run_extraction(files: DataFrame, output: str, checkpoint: str,
             return False
         raise
     if corpus:
-        sweep_empty_files(files.sparkSession, corpus, output)
+        sweep_hidden_files(files.sparkSession, corpus, output)
     return True
 
 
@@ -175,4 +188,4 @@ def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
 
 
 __all__ = ["song_file_stream", "start_extraction", "run_extraction", "read_extracted",
-           "read_quarantine", "publish"]
+           "read_quarantine", "publish", "sweep_hidden_files"]

@@ -302,3 +302,28 @@ def test_conform_binds_by_name_not_position(spark):
     assert tuple(out.first()) == (7, 2.5, "x")
     with pytest.raises(ValueError):
         conform(df.drop("a"), target)
+
+
+@pytest.mark.parametrize("payload", [
+    make_song(3), make_song(3, rows=2), make_song(3)[:-40],
+    make_song(3).replace(b"\x93NUMPY", b"\x93NUMPX"),
+    make_song(3, replace={"analysis/bars_start": np.array([b"text"])}.items()),
+    make_song(3, replace={"analysis/bars_start": np.zeros((2, 2))}.items()),
+])
+def test_few_columns_accept_the_same_files(payload):
+    def outcome(columns):
+        try:
+            return decode_song(payload, columns)["title"]
+        except SongFileError as exc:
+            return exc.reason
+    assert outcome(["title"]) == outcome(SONGS_COLUMNS[1:])
+
+
+def test_damaged_values_of_unread_arrays_are_noticed():
+    """A bit is flipped on purpose in an array that is not asked for."""
+    marked = np.full(9, 1234.5)
+    payload = make_song(3, replace={"analysis/bars_start": marked}.items())
+    at = payload.index(marked.tobytes())
+    broken = payload[:at] + bytes([payload[at] ^ 1]) + payload[at + 1:]
+    with pytest.raises(SongFileError, match="unreadable"):
+        decode_song(broken, ["title"])

@@ -6,10 +6,14 @@ The song files are made up for the test (see test_sources.make_song).
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
+from clusterkit.plans.extract import extract_job
+from clusterkit.sources.formats import read_songs_json
+from clusterkit.streaming import extract as stream_extract
 from clusterkit.streaming.extract import (
-    read_extracted, read_quarantine, run_extraction, song_file_stream,
+    read_extracted, read_quarantine, run_extraction, song_file_stream, sweep_hidden_files,
 )
 from test_sources import make_song
 
@@ -67,3 +71,47 @@ def test_empty_file_arriving_alone_is_quarantined_once(spark, tmp_path):
     assert [(os.path.basename(r["path"]), r["reason"]) for r in bad] == [
         ("TRNOTHING.h5", "empty")]
     assert [r["filename"] for r in read_extracted(spark, out).collect()] == ["TRONE.h5"]
+
+
+def test_hidden_names_are_extracted_alike_by_all_runs(spark, tmp_path):
+    """Good, broken and empty made-up files, some with names that Spark's file sources skip."""
+    corpus, out, ck = str(tmp_path / "corpus dir"), str(tmp_path / "out"), str(tmp_path / "ck")
+    names = ["a.h5", "._b.h5", "_c.h5", "_x/d.h5", "_k=1/e.h5", "y/.z/f g%20.h5"]
+    for i, name in enumerate(names):
+        _drop(corpus, name, make_song(i + 1), 2010)
+        _drop(corpus, name.replace(".h5", "-bad.h5"), b"no archive", 2010)
+        _drop(corpus, name.replace(".h5", "-empty.h5"), b"", 2010)
+    _drop(corpus, "_x/notes.txt", b"no song", 2010)
+    bad = sorted((os.path.join(corpus, n.replace(".h5", f"-{kind}.h5")), reason) for n in names
+                 for kind, reason in (("bad", "unreadable"), ("empty", "empty")))
+    songs = sorted(os.path.basename(n) for n in names)
+
+    extract_job(spark, corpus, str(tmp_path / "batch"))
+    batch = read_songs_json(spark, str(tmp_path / "batch"))
+    quarantine = spark.read.parquet(str(tmp_path / "batch_quarantine"))
+    assert sorted(r["filename"] for r in batch.collect()) == songs
+    assert sorted((r["path"].removeprefix("file:"), r["reason"]) for r in quarantine.collect()) == bad
+
+    for _ in range(2):
+        assert run_extraction(song_file_stream(spark, corpus, 20), out, ck, corpus=corpus)
+    streamed = read_extracted(spark, out)
+    assert sorted(r["filename"] for r in streamed.collect()) == songs
+    assert streamed.exceptAll(batch).count() == 0
+    assert sorted((r["path"].removeprefix("file:"), r["reason"])
+                  for r in read_quarantine(spark, out).collect()) == bad
+
+
+def test_stopped_sweep_is_finished_from_its_list(spark, tmp_path, monkeypatch):
+    corpus, out = str(tmp_path / "corpus"), str(tmp_path / "out")
+    _drop(corpus, "_a.h5", make_song(1), 2010)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped, pytest.raises(KeyboardInterrupt):
+        stopped.setattr(stream_extract, "_publish_files", stop)
+        sweep_hidden_files(spark, corpus, out)
+    _drop(corpus, "_b.h5", make_song(2), 2010)
+    for _ in range(2):
+        sweep_hidden_files(spark, corpus, out)
+    assert sorted(r["filename"] for r in read_extracted(spark, out).collect()) == ["_a.h5", "_b.h5"]
