@@ -6,8 +6,9 @@ fitted centres are model-sized (k x d doubles).
 
 Cluster ids are renumbered by each cluster's smallest training key, so an id does
 not depend on MLlib's internal ordering: one aggregation over the training rows
-finds each cluster's smallest key, and a k-entry lookup maps MLlib's index to the
-new id. Clusters that no training row falls in are numbered last.
+finds each cluster's smallest key, and the centres are put in that order inside the
+model. So equal distances go to the lower id. Clusters that no training row falls in
+are numbered last.
 """
 
 from __future__ import annotations
@@ -37,8 +38,7 @@ def squared_distance(x: Column, centre: list[float]) -> Column:
 class ClusterModel:
     """A fitted k-means model with centres ordered by cluster id.
 
-    ``order[i]`` is the MLlib index of cluster i; ``train_sizes[i]`` the number of
-    training rows nearest to it.
+    ``train_sizes[i]`` is the number of training rows nearest to centre i.
     """
 
     centres: tuple[tuple[float, ...], ...]
@@ -46,7 +46,6 @@ class ClusterModel:
     training_cost: float
     seed: int
     model: KMeansModel
-    order: tuple[int, ...]
 
     @property
     def k(self) -> int:
@@ -56,19 +55,10 @@ class ClusterModel:
     def non_empty(self) -> list[int]:
         return [i for i, n in enumerate(self.train_sizes) if n > 0]
 
-    def cluster_of(self, index: Column) -> Column:
-        """Map MLlib's centre index to the cluster id."""
-        new_id = [0] * len(self.order)
-        for cid, idx in enumerate(self.order):
-            new_id[idx] = cid
-        return F.element_at(F.array(*[F.lit(i) for i in new_id]), index + 1).cast("int")
-
     def assign(self, df: DataFrame, vector: str = "features", output: str = "cluster"
                ) -> DataFrame:
         """Add ``output``: the id of the centre nearest to ``vector``."""
-        self.model.setFeaturesCol(vector).setPredictionCol(PREDICTION)
-        scored = self.model.transform(df)
-        return scored.withColumn(output, self.cluster_of(F.col(PREDICTION))).drop(PREDICTION)
+        return self.model.setFeaturesCol(vector).setPredictionCol(output).transform(df)
 
     def centres_frame(self, spark: SparkSession, only_non_empty: bool = True) -> DataFrame:
         ids = self.non_empty if only_non_empty else range(self.k)
@@ -80,20 +70,30 @@ class ClusterModel:
         return spark.createDataFrame(rows, schema)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Save the MLlib model and the id order under ``path``."""
+        """Save the MLlib model and the size of each cluster under ``path``."""
         self.model.write().overwrite().save(f"{path}/kmeans")
-        rows = [(cid, idx, n) for cid, (idx, n) in enumerate(zip(self.order, self.train_sizes))]
-        spark.createDataFrame(rows, "cluster int, kmeans_index int, train_rows long") \
-            .coalesce(1).write.mode("overwrite").parquet(f"{path}/order")
+        spark.createDataFrame(list(enumerate(self.train_sizes)), "cluster int, train_rows long") \
+            .coalesce(1).write.mode("overwrite").parquet(f"{path}/sizes")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ClusterModel:
         model = KMeansModel.load(f"{path}/kmeans")
-        rows = sorted(spark.read.parquet(f"{path}/order").collect(), key=lambda r: r["cluster"])
-        raw = [list(map(float, c)) for c in model.clusterCenters()]
-        order = tuple(r["kmeans_index"] for r in rows)
-        return cls(tuple(tuple(raw[i]) for i in order), tuple(r["train_rows"] for r in rows),
-                   float("nan"), -1, model, order)
+        rows = sorted(spark.read.parquet(f"{path}/sizes").collect(), key=lambda r: r["cluster"])
+        return cls(tuple(tuple(map(float, c)) for c in model.clusterCenters()),
+                   tuple(r["train_rows"] for r in rows), float("nan"), -1, model)
+
+
+def _with_centres(spark: SparkSession, centres: list[list[float]]) -> KMeansModel:
+    """A model that has these centres in this order."""
+    jvm = spark.sparkContext._jvm
+    vectors = jvm.java.util.ArrayList()
+    for centre in centres:
+        values = spark.sparkContext._gateway.new_array(jvm.double, len(centre))
+        for i, value in enumerate(centre):
+            values[i] = value
+        vectors.add(jvm.org.apache.spark.mllib.linalg.Vectors.dense(values))
+    fitted = jvm.org.apache.spark.mllib.clustering.KMeansModel(vectors)
+    return KMeansModel(jvm.org.apache.spark.ml.clustering.KMeansModel("kmeans", fitted))
 
 
 def fit_kmeans(train: DataFrame, k: int = 4, seed: int = 123, max_iter: int = 20,
@@ -118,8 +118,7 @@ def fit_kmeans(train: DataFrame, k: int = 4, seed: int = 123, max_iter: int = 20
         train_sizes=tuple(int(by_index[i][1]) if i in by_index else 0 for i in order),
         training_cost=cost,
         seed=seed,
-        model=model,
-        order=tuple(order),
+        model=_with_centres(train.sparkSession, [raw[i] for i in order]),
     )
 
 
