@@ -25,6 +25,24 @@ ROWS_PER_FILE = 1_000_000
 # Text comes back as it was: spaces are kept, and NULL is told from an empty text.
 _EXACT_TEXT = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
                "nullValue": "\\N"}
+# A text that looks like the marker for NULL gets a sign more in front while it is in a file.
+_LIKE_NULL = r"^=*\\N$"
+
+
+def _texts(rows: DataFrame, change) -> DataFrame:
+    """``rows`` with ``change`` applied to texts that look like the marker for NULL."""
+    return rows.withColumns({
+        f.name: F.when(F.col(f"`{f.name}`").rlike(_LIKE_NULL), change(F.col(f"`{f.name}`")))
+        .otherwise(F.col(f"`{f.name}`"))
+        for f in rows.schema.fields if isinstance(f.dataType, T.StringType)})
+
+
+def _marked(rows: DataFrame) -> DataFrame:
+    return _texts(rows, lambda text: F.concat(F.lit("="), text))
+
+
+def _unmarked(rows: DataFrame) -> DataFrame:
+    return _texts(rows, lambda text: F.substring(text, 2, 1 << 30))
 
 
 def write_songs_json(songs: DataFrame, path: str) -> None:
@@ -47,7 +65,7 @@ def write_feature_splits(features: DataFrame, root: str, split_column: str = SPL
     written = 0
     for label in labels:
         rows = Observation()
-        part = (features.where(F.col(split_column) == label).drop(split_column)
+        part = (_marked(features.where(F.col(split_column) == label).drop(split_column))
                 .observe(rows, F.count(F.lit(1)).alias("rows")))
         (part.write.mode("overwrite").options(**_EXACT_TEXT, maxRecordsPerFile=ROWS_PER_FILE)
          .csv(f"{root.rstrip('/')}/{label}"))
@@ -64,7 +82,8 @@ def read_feature_split(spark: SparkSession, root: str, split: str = TRAIN_SET,
     ``avg(segments_timbre[0])``, are renamed to ours.
     """
     path = f"{root.rstrip('/')}/{split}"
-    raw = spark.read.options(**_EXACT_TEXT, multiLine=True, inferSchema=schema is None).csv(path)
+    raw = _unmarked(spark.read.options(**_EXACT_TEXT, multiLine=True, inferSchema=schema is None)
+                    .csv(path))
     for old, new in _LEGACY_MATRIX_HEADERS.items():
         if old in raw.columns:
             raw = raw.withColumnRenamed(old, new)
@@ -97,7 +116,7 @@ def write_report(report: DataFrame, path: str, order_by: list[str], one_file: bo
     Reports bounded by clusters, ranks or terms go to one file. A report with a row per song
     needs ``one_file=False``: its files, in name order, hold the rows in sorted order.
     """
-    ordered = report.orderBy(*order_by)
+    ordered = _marked(report.orderBy(*order_by))
     (ordered.coalesce(1) if one_file else ordered).write.mode("overwrite") \
         .options(**_EXACT_TEXT).csv(path)
 
@@ -105,7 +124,8 @@ def write_report(report: DataFrame, path: str, order_by: list[str], one_file: bo
 def read_report(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """A report as it was written, typed by ``schema`` or, without one, by its values."""
     reader = spark.read.options(**_EXACT_TEXT, multiLine=True)
-    return (reader.schema(schema) if schema else reader.option("inferSchema", True)).csv(path)
+    return _unmarked((reader.schema(schema) if schema else reader.option("inferSchema", True))
+                     .csv(path))
 
 
 __all__ = [

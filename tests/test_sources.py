@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from clusterkit.schema import ARRAY_GROUPS, SCALAR_GROUPS, SONGS_COLUMNS, SONGS_FIELDS
 from clusterkit.sources.formats import (
-    read_feature_split, read_songs_json, write_feature_splits, write_songs_json,
+    read_feature_split, read_report, read_songs_json, write_feature_splits, write_report,
+    write_songs_json,
 )
 from clusterkit.sources.songfile import decode_song, decode_song_files, SongFileError
 from clusterkit.sources.tables import SONG_FILES_SCHEMA
@@ -327,3 +328,15 @@ def test_damaged_values_of_unread_arrays_are_noticed():
     broken = payload[:at] + bytes([payload[at] ^ 1]) + payload[at + 1:]
     with pytest.raises(SongFileError, match="unreadable"):
         decode_song(broken, ["title"])
+
+
+def test_text_like_the_null_marker_survives_csv(spark, tmp_path):
+    texts = ["\\N", "=\\N", "==\\N", "N", "=", None, "", "\\\\N"]
+    rows = spark.createDataFrame([(t, i) for i, t in enumerate(texts)], "text string, i int")
+    write_report(rows, str(tmp_path / "r"), ["i"])
+    back = read_report(spark, str(tmp_path / "r"), "text string, i int").orderBy("i").collect()
+    assert [r["text"] for r in back] == texts
+    write_feature_splits(rows.selectExpr("text AS filename", "i AS year", "'trainSet' AS split_set"),
+                         str(tmp_path / "f"))
+    split = read_feature_split(spark, str(tmp_path / "f"), schema=None).orderBy("year").collect()
+    assert [r["filename"] for r in split] == texts
