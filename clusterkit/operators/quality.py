@@ -8,12 +8,17 @@ rows at all: a 128-bit fingerprint per row stands in for the row.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clusterkit.functions.arrays import null_safe_size
-from clusterkit.schema import KEY, SONGS_COLUMNS, SONGS_FIELDS
+from clusterkit.operators.featurize import HOTNESS, summarize_songs_once
+from clusterkit.schema import (
+    KEY, MATRICES, SCALARS, SERIES, SONGS_COLUMNS, SONGS_FIELDS, TERMS, matrix_mean_columns,
+)
 
 
 def _is_numeric(kind: T.DataType) -> bool:
@@ -144,3 +149,23 @@ def split_valid(songs: DataFrame) -> tuple[DataFrame, DataFrame]:
     clean = checked.where(F.size("problems") == 0).select(*SONGS_COLUMNS)
     bad = checked.where(F.size("problems") > 0).select(KEY, "problems")
     return clean, bad
+
+
+def loss_causes(songs: DataFrame) -> DataFrame:
+    """Rows per combination of ``causes`` that keep songs out of the feature table.
+
+    A cause is a column that is missing, or whose summary is; for artist hotness, 0 too. Names
+    stand in binary order, joined by commas; rows that are kept have an empty text.
+    """
+    summaries = ({c: [c] for c in (KEY, TERMS, *SCALARS)}
+                 | {s: [f"{s}_mean", f"{s}_std"] for s in SERIES}
+                 | {m: matrix_mean_columns(m) for m in MATRICES})
+
+    def lost(column: str) -> Column:
+        missing = [F.col(c).isNull() if c in (KEY, TERMS) else F.col(c).isNull() | F.isnan(c)
+                   for c in summaries[column]]
+        return reduce(Column.__or__, missing + [F.col(c) == 0 for c in (HOTNESS,) if c == column])
+
+    names = F.array_compact(F.array(*(F.when(lost(c), c) for c in sorted(summaries))))
+    return (summarize_songs_once(songs).groupBy(F.array_join(names, ",").alias("causes"))
+            .agg(F.count(F.lit(1)).alias("n_rows")))

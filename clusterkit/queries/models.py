@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clusterkit.functions.split import split_label
 from clusterkit.operators.clustering import adjusted_rand_index, best_of, fit_kmeans, multi_start
 from clusterkit.operators.featurize import featurize
 from clusterkit.operators.projection import covariance_matrix, fit_pca
@@ -19,10 +20,12 @@ from clusterkit.operators.silhouette import mean_silhouette_value, silhouette_by
 from clusterkit.operators.terms import (
     crosstab, term_drift, term_lift, term_split_counts, top_terms, top_terms_grid,
 )
+from clusterkit.operators.timbre import count_timbre_codes
 from clusterkit.plans.clusters import cluster_and_project, cluster_features, scale_features
 from clusterkit.plans.find_k import SWEEP_KS, cost_by_k, k_sweep, k_sweep_by_cluster
 from clusterkit.plans.input_sets import TEXT_BLOCKS, cluster_with_text, compare_inputs
 from clusterkit.plans.terms import predict_terms_job
+from clusterkit.plans.years import estimate_years_job
 from clusterkit.schema import KEY, MODEL_INPUTS, SPLIT_SET, TERMS, TEST_SET, TRAIN_SET
 from clusterkit.session import work_path
 from clusterkit.sources.tables import feature_rows, songs
@@ -237,6 +240,19 @@ def predict_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_terms_job(feature_rows(spark, data_dir), work_path(spark, "predicted-terms"))
 
 
+def estimate_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row's release year as its sound suggests; the errors on test rows are written beside it."""
+    return estimate_years_job(feature_rows(spark, data_dir), work_path(spark, "estimated-years"))
+
+
+def timbre_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many timbre segments of each song lie nearest to each of 64 typical sounds."""
+    rows = songs(spark, data_dir).where(F.col(KEY).isNotNull()).select(
+        KEY, split_label(KEY, TRAIN_SET, TEST_SET).alias("split"), "segments_timbre")
+    return count_timbre_codes(rows, F.col("split") == TRAIN_SET).select(
+        KEY, "split", "code", "centre", F.col("n_segments").cast("long").alias("n_segments"))
+
+
 def compare_input_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters and held-out silhouette of the same k-means over different model inputs."""
     return compare_inputs(feature_rows(spark, data_dir))

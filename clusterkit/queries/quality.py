@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clusterkit.operators.approx import approx_distinct, approx_quantiles, frequent_terms
-from clusterkit.operators.quality import column_profile, dedupe, duplicate_keys, split_valid
+from clusterkit.operators.quality import column_profile, dedupe, duplicate_keys, loss_causes, split_valid
 from clusterkit.schema import MODEL_INPUTS, SONGS_COLUMNS
 from clusterkit.session import work_path
 from clusterkit.sources.formats import write_songs_json
@@ -17,6 +17,11 @@ def column_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_profile(songs(spark, data_dir))
 
 
+def explain_lost_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many songs each combination of causes keeps out of the feature table."""
+    return loss_causes(songs(spark, data_dir))
+
+
 def dedupe_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The songs table with exact repeated rows collapsed to one copy."""
     return dedupe(songs(spark, data_dir)).select(*SONGS_COLUMNS)

@@ -10,7 +10,8 @@ than written out.
 from __future__ import annotations
 
 from clusterkit.schema import (
-    FEATURE_COLUMNS, KEY, MODEL_INPUTS, SCALARS, SERIES, SONGS_COLUMNS, SONGS_FIELDS,
+    FEATURE_COLUMNS, KEY, MATRICES, MODEL_INPUTS, SCALARS, SERIES, SONGS_COLUMNS, SONGS_FIELDS,
+    TERMS, matrix_mean_columns,
 )
 
 _SCALAR_LIST = ", ".join(SCALARS)
@@ -67,9 +68,9 @@ def _not_missing(columns: list[str], float_columns: set[str]) -> str:
 _FLOAT_FEATURES = {c for c in FEATURE_COLUMNS if c not in
                    {KEY, "artist_terms", "key", "mode", "time_signature", "year"}}
 
-SUMMARIZED_SONGS_SQL = (
-    f"SELECT filename, {_SECOND_TERM}, {_SCALAR_LIST}, {', '.join(_summaries())} "
-    "FROM tracks WHERE artist_hotttnesss <> 0")
+SUMMARIES_SQL = (
+    f"SELECT filename, {_SECOND_TERM}, {_SCALAR_LIST}, {', '.join(_summaries())} FROM tracks")
+SUMMARIZED_SONGS_SQL = f"{SUMMARIES_SQL} WHERE artist_hotttnesss <> 0"
 
 CLEAN_FEATURE_ROWS_SQL = (
     f"SELECT *, {_TRAIN_TEST.format(train='trainSet', test='testSet')} AS split "
@@ -267,6 +268,15 @@ WORD_LISTS_SQL = ("SELECT filename, " + ", ".join(
     f"{_tokens(c)} AS {c}_words" for c in ("artist_id", "artist_name", "title"))
     + " FROM tracks")
 
+_LOSS_CAUSES = {c: f"{c} IS NULL" for c in (KEY, TERMS)} | {
+    c: " OR ".join(f"{part} IS NULL OR isnan({part}::DOUBLE)" for part in parts)
+    for c, parts in ({c: [c] for c in SCALARS} | {s: [f"{s}_mean", f"{s}_std"] for s in SERIES}
+                     | {m: matrix_mean_columns(m) for m in MATRICES}).items()}
+_LOSS_CAUSES["artist_hotttnesss"] += " OR artist_hotttnesss = 0"
+LOST_SONGS_SQL = ("SELECT concat_ws(',', " + ", ".join(
+    f"CASE WHEN {lost} THEN '{c}' END" for c, lost in sorted(_LOSS_CAUSES.items()))
+    + f") AS causes, count(*) AS n_rows FROM ({SUMMARIES_SQL}) GROUP BY 1")
+
 # Query name -> SQL stating its exact result.
 RESULT_SQL: dict[str, str] = {
     "file_basename": FILE_KEYS_SQL,
@@ -300,5 +310,6 @@ RESULT_SQL: dict[str, str] = {
     "write_songs_json": SONGS_ROUND_TRIP_SQL,
     "column_quality_profile": COLUMN_PROFILE_SQL,
     "validate_song_rows": ROW_DEFECTS_SQL,
+    "explain_lost_songs": LOST_SONGS_SQL,
     "tokenize_text_fields": WORD_LISTS_SQL,
 }

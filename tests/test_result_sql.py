@@ -44,6 +44,7 @@ QUERIES = {
     "write_songs_json": qj.write_songs_json_query,
     "column_quality_profile": qq.column_quality_profile,
     "validate_song_rows": qq.validate_song_rows,
+    "explain_lost_songs": qq.explain_lost_songs,
     "tokenize_text_fields": qt.tokenize_text_fields,
 }
 
