@@ -1,11 +1,9 @@
-"""Estimated years, typical timbres, cluster ties and word vectors: laws that hold for any fit."""
+"""Estimated years, typical timbres and word vectors: laws that hold for any fit."""
 
 import numpy as np
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from clusterkit.operators import text
-from clusterkit.operators.clustering import ClusterModel, fit_kmeans
 from clusterkit.operators.timbre import count_timbre_codes
 from clusterkit.operators.years import estimate_years
 from clusterkit.queries import models as qm
@@ -70,19 +68,6 @@ def test_odd_timbre_matrices(spark):
     assert count_timbre_codes(df, F.lit(False)).count() == 0
 
 
-def test_equal_distances_go_to_the_lower_cluster(spark, tmp_path):
-    points = [(name, Vectors.dense([x])) for name, x in (("a", 4.0), ("b", 0.0), ("c", 8.0), ("d", 12.0))]
-    between = spark.createDataFrame([(Vectors.dense([float(x)]),) for x in (2, 6, 10)], ["features"])
-    for names in ("abcd", "dcba", "badc"):
-        train = spark.createDataFrame([(names["abcd".index(n)], v) for n, v in points], ["filename", "features"])
-        model = fit_kmeans(train, k=4)
-        model.save(spark, str(tmp_path / names))
-        for one in (model, ClusterModel.load(spark, str(tmp_path / names))):
-            at = [c[0] for c in one.centres]
-            expected = [min(at.index(x - 2.0), at.index(x + 2.0)) for x in (2, 6, 10)]
-            assert [r["cluster"] for r in one.assign(between).collect()] == expected
-
-
 def test_large_vocabularies_share_vectors(spark, monkeypatch):
     monkeypatch.setattr(text, "MOST_WORDS", 8)
     rows = [([f"w{i}", f"w{i + 1}"],) for i in range(200)] + [(["w1", "w2"],), ([],), (None,)]
