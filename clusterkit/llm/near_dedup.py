@@ -4,8 +4,8 @@ Two documents link when the Jaccard similarity of their shingle sets reaches a t
 Similar sets are put into small groups, and each group's union of tokens is stored as rows
 of a (token, group) matrix. A set can only be similar to a member of a group that holds
 enough of its tokens, so only groups that meet in the matrix and whose token counts leave
-room for enough common tokens are brought together, and of these a query opens only groups
-whose union overlaps it enough.
+room for enough common tokens are brought together. Of these, a group gets just the sets that hold
+one of its tokens themselves, and a query opens only groups whose union overlaps it enough.
 
 The matrix needs just each set's rarest tokens: a set of n tokens shares at least t * n of
 them with any set of similarity t, so two similar sets have a token in common among the
@@ -37,6 +37,8 @@ COMMON_IN_BATCH = 2
 MOST_SENT = 2_000_000
 # A profile counts a set's tokens by their first 7 bits; a count of 255 stands for any number.
 PROFILE_BYTES = 128
+# The sets of a group differ by less than this factor in size.
+SIZE_STEP = 1.25
 
 
 def common_tokens(texts: DataFrame, most: int = COMMON_TOKENS) -> tuple[np.ndarray, np.ndarray]:
@@ -117,6 +119,27 @@ def joint_profile(members: pa.Array) -> pa.Array:
                      .max(axis=0).tobytes() for profiles in members.to_pylist()], pa.binary())
 
 
+@F.arrow_udf(T.ArrayType(T.StructType([T.StructField("token", T.LongType()), T.StructField("holders", T.LongType())])))
+def token_holders(members: pa.Array) -> pa.Array:
+    """The distinct tokens of each group, from its members' lists, and which members hold each:
+    the bit of member i, modulo 64, is set in ``holders``."""
+    held = members.flatten()
+    first = np.cumsum(np.concatenate([[0], members.value_lengths().to_numpy()]))
+    group = np.repeat(np.arange(len(members)), np.diff(first))
+    bits = np.left_shift(np.int64(1), (np.arange(len(held)) - first[group]) % 64)
+    counts = held.value_lengths().to_numpy()
+    tokens, group, bits = held.flatten().to_numpy(), np.repeat(group, counts), np.repeat(bits, counts)
+    order = np.lexsort((tokens, group))
+    tokens, group, bits = tokens[order], group[order], bits[order]
+    new = np.ones(len(tokens), bool)
+    new[1:] = (tokens[1:] != tokens[:-1]) | (group[1:] != group[:-1])
+    at = np.flatnonzero(new)
+    holders = np.bitwise_or.reduceat(bits, at) if len(at) else bits
+    offsets = np.searchsorted(group[at], np.arange(len(members) + 1))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(
+        [pa.array(tokens[at]), pa.array(holders)], names=["token", "holders"]))
+
+
 @F.arrow_udf(T.LongType())
 def shared_at_most(a: pa.Array, b: pa.Array) -> pa.Array:
     """The most tokens that sets with these profiles can have in common."""
@@ -220,52 +243,58 @@ def is_short(keys: DataFrame) -> bool:
 
 
 def set_groups(sets: DataFrame, group_sets: int = GROUP_SETS) -> DataFrame:
-    """Groups of sets with the same anchor, at most ``group_sets`` in each, with their union of tokens.
+    """Groups of sets with the same anchor and about the same size, at most ``group_sets`` in each, with
+    their union of tokens.
 
     ``sets`` describes each document as ``rare_first`` does and has its ``row``, the ``row_key``.
+    Texts that have just one common line in common share an anchor too; their sizes keep most of them apart.
     """
-    within = Window.partitionBy("anchor").orderBy("set_id")
+    within = Window.partitionBy("anchor", "step").orderBy("size", "set_id")
     distinct = (sets.where("set_id is not null").dropDuplicates(["set_id"])
-                .select("row", "set_id", "size", "tokens", "anchor", "profile")
+                .select("row", "set_id", "size", "tokens", "anchor", "profile",
+                        F.floor(F.log(SIZE_STEP, "size")).alias("step"))
                 .withColumn("block", F.floor((F.row_number().over(within) - 1) / group_sets)))
-    return (distinct.groupBy("anchor", "block").agg(
-        F.collect_list(F.struct("row", "set_id")).alias("members"),
-        F.min("size").alias("least"), F.max("size").alias("most"),
-        F.collect_list("profile").alias("profiles"),
-        F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("tokens"))
-        .withColumn("profile", joint_profile("profiles")).drop("profiles")
-        .withColumn("group", F.xxhash64("anchor", "block")))
+    return (distinct.groupBy("anchor", "step", "block").agg(
+        F.collect_list(F.struct("row", "set_id", "tokens", "profile")).alias("held"),
+        F.min("size").alias("least"), F.max("size").alias("most"))
+        .select(F.xxhash64("anchor", "step", "block").alias("group"), "least", "most",
+                F.transform("held", lambda m: F.struct(m["row"], m["set_id"])).alias("members"),
+                joint_profile("held.profile").alias("profile"), token_holders("held.tokens").alias("tokens")))
 
 
 def visits(groups: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Which sets a task must see together: ``row``, ``opened``, ``side`` and ``set_id``. A group is opened
-    with its own sets (side 0), and the sets of other groups come as queries (side 1)."""
-    matrix = groups.select("group", F.explode("tokens").alias("token"))
-    meets = (matrix.withColumnRenamed("group", "a")
-             .join(matrix.withColumnRenamed("group", "b"), "token").where("a < b")
-             .select("a", "b").distinct())
+    with its own sets (side 0), and those sets of other groups that hold one of its tokens come as
+    queries (side 1)."""
+    matrix = groups.select("group", F.inline("tokens"))
+    meets = (matrix.withColumnsRenamed({"group": "a", "holders": "of_a"})
+             .join(matrix.withColumnsRenamed({"group": "b", "holders": "of_b"}), "token").where("a < b")
+             .groupBy("a", "b").agg(F.bit_or("of_a").alias("of_a"), F.bit_or("of_b").alias("of_b")))
     # Similar sets have similar sizes, and their groups' profiles leave room for enough
     # common tokens.
     described = lambda of: groups.select(
         F.col("group").alias(of), F.struct("least", "most", "profile", F.size("members").alias("held"))
         .alias(f"about_{of}"))
     room = shared_at_most("about_a.profile", "about_b.profile")
+    # The group with fewer sets to send sends them to the other; of equals, the smaller group does.
+    sends = lambda of: F.struct(F.bit_count(f"of_{of}"), f"about_{of}.held")
+    visit = lambda opened, group: F.struct(F.col(opened).alias("opened"), F.lit(1).alias("side"),
+                                           F.col(group).alias("group"), F.col(f"of_{group}").alias("sent"))
     meets = (meets.join(described("a"), "a").join(described("b"), "b")
              .where((percent * F.col("about_a.least") <= 100 * F.col("about_b.most"))
                     & (percent * F.col("about_b.least") <= 100 * F.col("about_a.most")))
              .where((100 + percent) * room
                     >= percent * (F.col("about_a.least") + F.col("about_b.least")))
-             # The smaller group's sets are sent as queries to the larger group.
-             .select(F.when(F.col("about_a.held") > F.col("about_b.held"), F.struct("a", "b"))
-                     .otherwise(F.struct(F.col("b").alias("a"), F.col("a").alias("b"))).alias("ab"))
-             .select(F.col("ab.a").alias("opened"), F.lit(1).alias("side"), F.col("ab.b").alias("group")))
+             .select(F.when(sends("a") > sends("b"), visit("a", "b")).otherwise(visit("b", "a")).alias("v"))
+             .select("v.*"))
     meets = checkpointed(meets)
     opened = (meets.select("opened")
               .unionAll(groups.where(F.size("members") > 1).select("group")).distinct()
-              .select("opened", F.lit(0).alias("side"), F.col("opened").alias("group")))
+              .select("opened", F.lit(0).alias("side"), F.col("opened").alias("group"), F.lit(-1).alias("sent")))
 
-    return (groups.select("group", F.explode("members").alias("m")).select("group", "m.*")
-            .join(meets.unionAll(opened), "group").select("row", "opened", "side", "set_id"))
+    return (groups.select("group", F.posexplode("members").alias("place", "m")).select("group", "place", "m.*")
+            .join(meets.unionAll(opened), "group").where("shiftright(sent, place) & 1 = 1")
+            .select("row", "opened", "side", "set_id"))
 
 
 def similar_sets(docs: DataFrame, members: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:

@@ -89,6 +89,17 @@ def test_near_copies_of_a_cluster_with_many_groups(spark, monkeypatch):
     assert Counter(map(tuple, got)) == _components(rows) and len({r["component_id"] for r in got}) < 100
 
 
+def test_texts_with_one_common_line_are_not_brought_together(spark):
+    """Made-up texts of all lengths that share their first line and nothing else."""
+    line = " ".join(f"line{i}" for i in range(12))
+    rows = [(i, f"{line} " + " ".join(f"d{i}w{j}" for j in range(4 + i % 300))) for i in range(1200)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    describe = near_dedup.rare_first(near_dedup.common_tokens(df.select("text")), 80)
+    sets = df.select(F.col("doc_id").alias("row"), describe("text").alias("s")).select("row", "s.*")
+    sent = near_dedup.visits(near_dedup.set_groups(sets)).where("side = 1").count()
+    assert sent < len(rows) / 4
+
+
 def test_near_copies_keep_one_document_each(docs):
     groups = {r["component_id"] for r in near_copies(docs).where("doc_id is not null").collect()}
     kept = [r["doc_id"] for r in drop_near_copies(docs).where("doc_id is not null").collect()]
