@@ -1,9 +1,11 @@
 """Copies and neighbours of songs against plain Python versions. All rows are made up."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from clusterkit.operators import similar
 from clusterkit.operators.copies import song_copies
 from clusterkit.operators.similar import nearest_songs
 from clusterkit.queries.links import similar_songs
@@ -75,6 +77,19 @@ def test_neighbours_are_true_and_complete(spark, points, cell_vectors):
     assert len({(r["filename"], r["neighbour"]) for r in got}) == len(got)
 
 
+def test_only_near_vectors_are_measured(monkeypatch):
+    vectors = np.random.default_rng(3).random((1000, 49))
+    listed = pa.array(vectors.tolist())
+    names = [f"s{i:03}" for i in range(1000)]
+    measured, measure = [], similar.squared_distances
+    monkeypatch.setattr(similar, "squared_distances", lambda a, b: measured.append(measure(a, b)) or measured[-1])
+    found = similar._search(7)(pa.table({"spot": names[:300], "vector": listed[:300]}),
+                               pa.table({"vector": listed, "names": [[name] for name in names]})).to_pylist()
+    truth = [np.argsort(((vectors - v) ** 2).sum(axis=1))[:7] for v in vectors[:300]]
+    assert [r["neighbour"] for r in found] == [names[i] for near in truth for i in near]
+    assert sum(np.size(part) for part in measured) < 300 * 1000 / 10
+
+
 def test_few_songs_have_few_neighbours(spark, points):
     df = spark.createDataFrame(points[:3] + points[:1], "filename string, v array<double>")
     assert nearest_songs(df, "v").groupBy("filename").count().where("count != 2").count() == 0
