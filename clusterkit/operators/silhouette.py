@@ -11,15 +11,32 @@ ClusteringEvaluator uses, but it also yields per-row and per-cluster values.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-def _dot(x: Column, point: list[float]) -> Column:
-    lit = F.array(*[F.lit(float(v)) for v in point])
-    return F.aggregate(F.zip_with(x, lit, lambda a, b: a * b), F.lit(0.0).cast("double"),
-                       lambda s, v: s + v)
+def mean_distances(x: Column, means: list[list[float]], norms: list[float]) -> Column:
+    """Mean squared distances of an array column to clusters with these mean vectors and mean squared
+    norms. Arrays that are null, hold nulls or have another length get nulls."""
+    centres, squares = np.array(means, float), np.array(norms, float)
+
+    @F.arrow_udf(T.ArrayType(T.DoubleType()))
+    def distances(arrays: pa.Array) -> pa.Array:
+        known = arrays.value_lengths().fill_null(0).to_numpy(zero_copy_only=False) == centres.shape[1]
+        points = arrays.filter(pa.array(known)).flatten()
+        whole = points.is_valid().to_numpy(zero_copy_only=False).reshape(-1, centres.shape[1]).all(axis=1)
+        points = points.to_numpy(zero_copy_only=False).astype(float).reshape(-1, centres.shape[1])
+        known[known] = whole
+        out = np.zeros((len(arrays), len(centres)))
+        points = points[whole]
+        out[known] = (points * points).sum(axis=1)[:, None] - 2.0 * (points @ centres.T) + squares
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(arrays) + 1) * len(centres), pa.int32()),
+                                        pa.array(out.ravel(), mask=np.repeat(~known, len(centres))))
+    return distances(x)
 
 
 def cluster_stats(df: DataFrame, array: str, cluster: str, width: int) -> dict[int, tuple]:
@@ -49,14 +66,8 @@ def with_silhouette(df: DataFrame, array: str = "scaled", cluster: str = "cluste
             raise ValueError("silhouette needs at least two non-empty clusters")
         return df.withColumn(output, F.lit(None).cast("double"))
     ids = sorted(stats)
-    x = F.col(array)
-    # Squared norm first, then the mean distance to every cluster, each computed once
-    # per row; Catalyst keeps these projections apart because later steps reference
-    # the arrays several times.
-    with_norm = df.withColumn("_xx", F.aggregate(x, F.lit(0.0).cast("double"),
-                                                  lambda s, v: s + v * v))
-    mean_to = [F.col("_xx") - 2.0 * _dot(x, stats[cid][1]) + F.lit(stats[cid][2]) for cid in ids]
-    with_d = with_norm.withColumn("_d", F.array(*mean_to))
+    with_d = df.withColumn("_d", mean_distances(F.col(array), [stats[cid][1] for cid in ids],
+                                                [stats[cid][2] for cid in ids]))
     pos = F.array_position(F.array(*[F.lit(cid) for cid in ids]), F.col(cluster)).cast("int")
     own_n = F.element_at(F.array(*[F.lit(stats[cid][0]) for cid in ids]), pos).cast("double")
     a = F.element_at(F.col("_d"), pos) * own_n / (own_n - 1.0)
@@ -67,7 +78,7 @@ def with_silhouette(df: DataFrame, array: str = "scaled", cluster: str = "cluste
          .when(a < b, 1.0 - a / b)
          .when(a > b, b / a - 1.0)
          .otherwise(0.0))
-    return with_d.withColumn(output, s.cast("double")).drop("_xx", "_d")
+    return with_d.withColumn(output, s.cast("double")).drop("_d")
 
 
 def mean_silhouette(df: DataFrame, array: str = "scaled", cluster: str = "cluster",

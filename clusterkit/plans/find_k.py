@@ -10,6 +10,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -66,11 +67,13 @@ def k_sweep_by_cluster(features: DataFrame, ks=SWEEP_KS, seed: int = 123,
     the n_rows-weighted mean over a k's clusters is that k's sweep silhouette.
     """
     _, scaled = scale_features(features)
-    train = scaled.where(F.col(SPLIT_SET) == TRAIN_SET).persist(StorageLevel.MEMORY_AND_DISK)
+    train = (scaled.where(F.col(SPLIT_SET) == TRAIN_SET).select(KEY, "features")
+             .persist(StorageLevel.MEMORY_AND_DISK))
 
     def one(k: int) -> list[tuple]:
         model = fit_kmeans(train, k=k, seed=seed)
-        rows = silhouette_by_cluster(model.assign(train)).collect()
+        assigned = model.assign(train).select("cluster", vector_to_array("features").alias("scaled"))
+        rows = silhouette_by_cluster(assigned).collect()
         return [(int(k), int(r["cluster"]), int(r["n_rows"]), r["silhouette"]) for r in rows]
 
     try:

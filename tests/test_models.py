@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from clusterkit.operators.clustering import fit_kmeans
 from clusterkit.operators.projection import covariance_matrix, fit_pca
 from clusterkit.operators.scaling import FeatureRanges
-from clusterkit.operators.silhouette import mean_silhouette, with_silhouette
+from clusterkit.operators.silhouette import mean_distances, mean_silhouette, with_silhouette
 from clusterkit.operators.terms import crosstab, top_terms, top_terms_grid
+from clusterkit.plans import find_k
 from clusterkit.plans.clusters import cluster_features, scale_features
 from clusterkit.queries import models as qm
 from clusterkit.schema import MODEL_INPUTS, SPLIT_SET, TRAIN_SET
@@ -311,3 +312,16 @@ def test_per_cluster_sweep_agrees_with_sweep(spark, sf001):
         assert sum(r["n_rows"] for r in rows) == n_train
         weighted = sum(r["n_rows"] * r["silhouette"] for r in rows) / n_train
         assert weighted == pytest.approx(overall, abs=1e-9)
+
+
+def test_per_cluster_sweep_keeps_only_keys_and_vectors(spark, sf001, monkeypatch):
+    kept, fit = [], find_k.fit_kmeans
+    monkeypatch.setattr(find_k, "fit_kmeans", lambda train, **how: kept.append(train.columns) or fit(train, **how))
+    rows = find_k.k_sweep_by_cluster(feature_rows(spark, sf001), ks=(3,)).collect()
+    assert len(rows) == 3 and kept == [["filename", "features"]]
+
+
+def test_mean_distances_of_incomplete_arrays_are_null(spark):
+    df = spark.createDataFrame([([1.0, 2.0],), ([1.0, None],), (None,), ([1.0],)], "x array<double>")
+    got = df.select(mean_distances(F.col("x"), [[0.0, 0.0], [1.0, 1.0]], [0.5, 2.0])).collect()
+    assert [r[0] for r in got] == [[5.5, 1.0], [None, None], [None, None], [None, None]]
