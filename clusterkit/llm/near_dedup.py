@@ -250,7 +250,8 @@ def set_groups(sets: DataFrame, group_sets: int = GROUP_SETS) -> DataFrame:
     Texts that have just one common line in common share an anchor too; their sizes keep most of them apart.
     """
     within = Window.partitionBy("anchor", "step").orderBy("size", "set_id")
-    distinct = (sets.where("set_id is not null").dropDuplicates(["set_id"])
+    # Equal sets have the same anchor, so one shuffle by anchor serves all steps.
+    distinct = (sets.where("set_id is not null").repartition("anchor").dropDuplicates(["anchor", "set_id"])
                 .select("row", "set_id", "size", "tokens", "anchor", "profile",
                         F.floor(F.log(SIZE_STEP, "size")).alias("step"))
                 .withColumn("block", F.floor((F.row_number().over(within) - 1) / group_sets)))
