@@ -59,6 +59,23 @@ def test_stopped_run_resumes_without_repeats(spark, tmp_path):
     assert read_extracted(spark, out).where(F.col("title").isNull()).count() == 0
 
 
+def test_looking_up_files_takes_fewer_tasks_than_files(spark, tmp_path, monkeypatch):
+    corpus, out, ck = str(tmp_path / "corpus"), str(tmp_path / "out"), str(tmp_path / "ck")
+    for i in range(100):
+        _drop(corpus, f"A/TR{i}.h5", b"no archive", 2010)
+    queries, start = [], stream_extract.start_extraction
+    monkeypatch.setattr(stream_extract, "start_extraction",
+                        lambda *args: queries.append(start(*args)) or queries[-1])
+    before = spark.conf.get(stream_extract.LISTING_TASKS)
+    assert run_extraction(song_file_stream(spark, corpus), out, ck)
+    assert spark.conf.get(stream_extract.LISTING_TASKS) == before
+    assert read_quarantine(spark, out).count() == 100
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(str(queries[0].runId))]
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert 0 < max(stage.numTasks for stage in stages if stage) < 100
+
+
 def test_empty_file_arriving_alone_is_quarantined_once(spark, tmp_path):
     corpus, out, ck = str(tmp_path / "corpus"), str(tmp_path / "out"), str(tmp_path / "ck")
     os.makedirs(corpus)
