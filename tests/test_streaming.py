@@ -76,6 +76,24 @@ def test_looking_up_files_takes_fewer_tasks_than_files(spark, tmp_path, monkeypa
     assert 0 < max(stage.numTasks for stage in stages if stage) < 100
 
 
+def test_small_files_are_decoded_many_to_a_task(spark, tmp_path):
+    """The song files are made up and cannot be decoded."""
+    corpus, out, ck = str(tmp_path / "corpus"), str(tmp_path / "out"), str(tmp_path / "ck")
+    for i in range(100):
+        _drop(corpus, f"A/TR{i}.h5", b"no archive", 2010)
+    most, cost = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
+    before = {name: spark.conf.get(name) for name in (most, cost)}
+    spark.conf.set(most, "16m")
+    try:
+        assert run_extraction(song_file_stream(spark, corpus), out, ck)
+    finally:
+        spark.conf.set(most, before[most])
+    assert spark.conf.get(cost) == before[cost]
+    assert read_quarantine(spark, out).count() == 100
+    parts = list((tmp_path / "out/quarantine/batch_id=0").glob("part-*"))
+    assert len(parts) <= spark.sparkContext.defaultParallelism + 1
+
+
 def test_empty_file_arriving_alone_is_quarantined_once(spark, tmp_path):
     corpus, out, ck = str(tmp_path / "corpus"), str(tmp_path / "out"), str(tmp_path / "ck")
     os.makedirs(corpus)
