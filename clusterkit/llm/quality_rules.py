@@ -124,7 +124,10 @@ def order_rules(sample: DataFrame, rules: dict[str, Column]) -> list[TimedRule]:
     those that reject nothing more come last, the cheapest first.
     """
     clock = lambda: F.reflect(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")
-    timed = sample.select(*(F.struct(clock().alias("begin"), F.coalesce(rule, F.lit(False)).alias("ok"),
+    # Spark computes what several rules share ahead of all of them, which no clock would see, but
+    # it leaves alone what stands under a condition. A clock reading is never null.
+    alone = lambda rule: F.coalesce(F.when(clock().isNotNull(), rule), F.lit(False))
+    timed = sample.select(*(F.struct(clock().alias("begin"), alone(rule).alias("ok"),
                                      clock().alias("end")).alias(f"r{i}")
                             for i, rule in enumerate(rules.values())))
     numbers = range(len(rules))
