op11_hard_negatives: compare anchors with a tree's leaves together

Symptom: Finding hard negatives spent most of its CPU time in Python, on one tree search per anchor and block.
Evidence: Over 51,282 vectors the profiler showed 617 Python CPU seconds per GB of input; the two stages that visit the trees took 12 of the tasks' seconds.
Fix: A block's tree is searched for all its anchors at once. Anchors that turn to the same leaf are scored by one matrix product, each anchor's most promising leaf first; leaves are still ruled out by the tree's radii.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 201 -> 168 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.10 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 5343 -> 987 s, shuffle 1.73 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.00 GB, longest task 220 -> 38 s, peak JVM execution memory of a task 338 -> 338 MB; with hot keys, at 0.6 GB of input CPU 204 -> 151 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.09 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -3,18 +3,17 @@
 Every vector gets one more component that brings all to the same length, so that they lie on a
 sphere and inner products with a query depend on angles alone. A node of the tree covers its
 vectors with a radius around its centre, and centre and radius bound the inner products of all
-of them. The search opens the node with the highest bound first and leaves out nodes that cannot
-hold a score within any window.
+of them. A search turns to the leaves with the highest bounds first and leaves out those that cannot
+hold a score within any window. Queries that turn to the same leaf are compared with it together.
 """
 
 from __future__ import annotations
 
-import heapq
-
 import numpy as np
 
 FAN_OUT = 16
 LEAF_VECTORS = 512
+HELD_VALUES = 65_536
 SLACK = 1e-6
 
 
@@ -57,6 +56,7 @@ class CoverTree:
         # The angle that a radius spans, seen from the middle of the sphere.
         self.reach = 2 * np.arcsin(np.minimum(table[:, 4] / 2, 1.0))
         self.centres = np.array(centres).reshape(len(nodes), points.shape[1])[:, :-1]
+        self.leaves = np.flatnonzero(self.child == 0)
         self.ids, self.labels, self.vectors = ids[order], labels[order], vectors[order]
 
     @staticmethod
@@ -73,41 +73,74 @@ class CoverTree:
         used = np.unique(nearest)
         return [chosen[i] for i in used], np.searchsorted(used, nearest)
 
-    def search(self, query: np.ndarray, own_id: int, label: int, same_label: bool, lows: np.ndarray,
-               highs: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each window of scores from ``lows`` to ``highs``: ids and scores of the ``k`` best
-        vectors within it, the highest score first and ties by id. Only vectors of the query's label
-        count, or only those of others, and never one with its own id."""
-        none = (np.zeros(0, np.int64), np.zeros(0))
-        found, least = [none] * len(lows), lows.astype(float)
-        if not len(self.ids):
-            return found
-        most = float(np.linalg.norm(query)) * self.length
-        cosines = np.clip(self.centres @ query / (most / self.length or 1.0), -1.0, 1.0)
-        angles = np.arccos(cosines)
+    def search(self, queries: np.ndarray, own_ids: np.ndarray, labels: np.ndarray, same_label: bool,
+               lows: np.ndarray, highs: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        """For each query and each of its windows of scores from ``lows`` to ``highs``: the ``k`` best
+        vectors within it, ties to the smaller id. Only vectors of the query's label count, or only
+        those of others, and never one with its own id. However many queries there are, about
+        ``HELD_VALUES`` bounds or scores are held at once.
+
+        ``lows`` and ``highs`` have a row per query and a column per window. Returns the positions of
+        query and window, ids and scores.
+        """
+        ids = np.zeros((*lows.shape, k), np.int64)
+        scores = np.full(ids.shape, -np.inf)
+        step = max(1, HELD_VALUES // max(1, len(self.centres)))
+        for at in range(0, len(queries) if len(self.ids) else 0, step):
+            part = slice(at, at + step)
+            self._search(queries[part], own_ids[part], labels[part], same_label, lows[part], highs[part],
+                         ids[part], scores[part])
+        query, window, place = np.nonzero(scores > -np.inf)
+        return query, window, ids[query, window, place], scores[query, window, place]
+
+    def _search(self, queries: np.ndarray, own_ids: np.ndarray, labels: np.ndarray, same_label: bool,
+                lows: np.ndarray, highs: np.ndarray, best_ids: np.ndarray, best_scores: np.ndarray) -> None:
+        """Fills ``best_ids`` and ``best_scores``, the best vectors by query, window and place."""
+        uppers, lowers = self._leaf_bounds(queries)
+        turns = np.argsort(np.argsort(-uppers, axis=1), axis=1)
+        first, last = 0, 1
+        # Every query sees its most promising leaf first, then twice as many leaves each time.
+        while first < len(self.leaves):
+            for leaf, node in enumerate(self.leaves):
+                least = np.maximum(lows, best_scores[:, :, -1])
+                open_windows = (uppers[:, leaf, None] >= least) & (lowers[:, leaf, None] <= highs)
+                asking = np.flatnonzero((turns[:, leaf] >= first) & (turns[:, leaf] < last) & open_windows.any(axis=1))
+                rows = slice(self.begin[node], self.end[node])
+                step = max(1, HELD_VALUES // (rows.stop - rows.start))
+                for some in (asking[at:at + step] for at in range(0, len(asking), step)):
+                    scores = queries[some] @ self.vectors[rows].T
+                    counts = (((self.labels[rows] == labels[some, None]) == same_label)
+                              & (self.ids[rows] != own_ids[some, None])
+                              & (scores >= least[some].min(axis=1)[:, None]))
+                    query, found = np.nonzero(counts)
+                    query, ids, scores = some[query], self.ids[rows][found], scores[query, found]
+                    for w in range(lows.shape[1]) if len(query) else ():
+                        within = (scores >= least[query, w]) & (scores <= highs[query, w])
+                        if within.any():
+                            _keep_best(best_ids[:, w], best_scores[:, w], query[within], ids[within], scores[within])
+            first, last = last, 2 * last
+
+    def _leaf_bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The highest and the lowest score that each leaf can hold for each query."""
+        lengths = np.linalg.norm(queries, axis=1)[:, None]
+        most = lengths * self.length
+        angles = np.arccos(np.clip(queries @ self.centres.T / np.where(lengths > 0, lengths, 1.0), -1.0, 1.0))
         uppers = most * np.cos(np.maximum(angles - self.reach, 0.0)) + SLACK * most
         lowers = most * np.cos(np.minimum(angles + self.reach, np.pi)) - SLACK * most
-        heap = [(-uppers[0], 0)]
-        while heap:
-            upper, node = -heap[0][0], heapq.heappop(heap)[1]
-            if upper < least.min():
-                break
-            if not ((upper >= least) & (lowers[node] <= highs)).any():
-                continue
-            if self.child[node]:
-                for child in range(self.child[node], self.last_child[node]):
-                    heapq.heappush(heap, (-uppers[child], child))
-                continue
-            rows = slice(self.begin[node], self.end[node])
-            ids, scores = self.ids[rows], self.vectors[rows] @ query
-            counts = ((self.labels[rows] == label) == same_label) & (ids != own_id) & (scores >= least.min())
-            ids, scores = ids[counts], scores[counts]
-            for w in range(len(lows)) if len(ids) else ():
-                within = (scores >= least[w]) & (scores <= highs[w])
-                if within.any():
-                    ids_w, scores_w = (np.concatenate(pair) for pair in zip(found[w], (ids[within], scores[within])))
-                    best = np.lexsort((ids_w, -scores_w))[:k]
-                    found[w] = ids_w[best], scores_w[best]
-                    if len(best) == k:
-                        least[w] = scores_w[best[-1]]
-        return found
+        for node in np.flatnonzero(self.child):  # What bounds a node bounds its children.
+            children = slice(self.child[node], self.last_child[node])
+            uppers[:, children] = np.minimum(uppers[:, children], uppers[:, node, None])
+            lowers[:, children] = np.maximum(lowers[:, children], lowers[:, node, None])
+        return uppers[:, self.leaves], lowers[:, self.leaves]
+
+
+def _keep_best(best_ids: np.ndarray, best_scores: np.ndarray, query: np.ndarray, ids: np.ndarray,
+               scores: np.ndarray) -> None:
+    """Puts new ``ids`` and ``scores`` of the queries at ``query`` among their best, a row per query."""
+    known, k = np.unique(query), best_ids.shape[1]
+    query = np.concatenate([np.repeat(known, k), query])
+    ids, scores = np.concatenate([best_ids[known].ravel(), ids]), np.concatenate([best_scores[known].ravel(), scores])
+    order = np.lexsort((ids, -scores, query))
+    starts = np.searchsorted(query[order], known)
+    kept = order[starts[:, None] + np.arange(k)]
+    best_ids[known], best_scores[known] = ids[kept], scores[kept]

@@ -36,6 +36,16 @@ def _plant(key: tuple, rows: pa.Table) -> pa.Table:
     return pa.table({"size": [key[0].as_py()], "block": [key[1].as_py()], "tree": pa.array([tree], pa.binary())})
 
 
+def _windows(lists: pa.ListArray) -> tuple[np.ndarray, ...]:
+    """Names, lows and highs of lists of windows, a row per list. Shorter lists end in windows that hold no score."""
+    sizes = lists.value_lengths().to_numpy()
+    given = np.arange(sizes.max()) < sizes[:, None]
+    tables = np.zeros(given.shape, np.int64), np.full(given.shape, np.inf), np.full(given.shape, -np.inf)
+    for table, values in zip(tables, lists.flatten().flatten()):
+        table[given] = values.to_numpy()
+    return tables
+
+
 def _visit(trees: DataFrame, anchors: DataFrame, blocks: int, anchor_blocks: int, same_label: bool,
            k: int) -> DataFrame:
     """The ``k`` best candidates in every window of every anchor: ``id``, ``window``, ``other``,
@@ -48,14 +58,14 @@ def _visit(trees: DataFrame, anchors: DataFrame, blocks: int, anchor_blocks: int
 
     def search(visitors: pa.Table, visited: pa.Table) -> pa.Table:
         out = [(np.zeros(0, np.int64),) * 3 + (np.zeros(0),)]
-        for blob in visited["tree"].to_pylist() if len(visitors) else ():
-            tree = pickle.loads(blob)
+        if len(visitors):
             vectors = _matrix(visitors["vector"], len(visitors))
-            for own, label, query, windows in zip(visitors["id"].to_pylist(), visitors["label"].to_pylist(),
-                                                  vectors, visitors["windows"].to_pylist()):
-                names, lows, highs = (np.array([w[part] for w in windows]) for part in ("window", "low", "high"))
-                for name, (ids, scores) in zip(names, tree.search(query, own, label, same_label, lows, highs, k)):
-                    out.append((np.full(len(ids), own), np.full(len(ids), name), ids, scores))
+            ids, labels = visitors["id"].to_numpy(), visitors["label"].to_numpy()
+            names, lows, highs = _windows(visitors["windows"].combine_chunks())
+            for blob in visited["tree"]:
+                query, window, others, scores = pickle.loads(blob.as_buffer()).search(
+                    vectors, ids, labels, same_label, lows, highs, k)
+                out.append((ids[query], names[query, window], others, scores))
         found = dict(zip(("id", "window", "other", "score"), map(np.concatenate, zip(*out))))
         return pa.table(found | {"score": found["score"].astype(np.int64)})
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clusterkit.llm.checksums import PrefixChecksums
+from clusterkit.llm.cover_tree import CoverTree
 from clusterkit.llm.hard_negatives import hard_negatives
 from clusterkit.llm.importance import Resemblance, draw_documents, draw_ranks
 from clusterkit.llm.quality_rules import TimedRule, cascade, judged, measured, order_rules
@@ -113,6 +114,30 @@ def test_rules_that_reject_most_per_second_come_first(spark):
     assert trial.where("ok").count() == 0
 
 
+@pytest.mark.parametrize("same_label", [True, False])
+def test_many_queries_search_a_tree_at_once(same_label):
+    rng = np.random.default_rng(5)
+    vectors = np.concatenate([rng.integers(-300, 300, (1500, 4)), rng.integers(-3, 3, (1500, 4)) + 200,
+                              np.full((700, 4), 150), np.zeros((3, 4))]).astype(float)  # a third near copies, 700 equal
+    ids, labels = rng.permutation(len(vectors)), rng.integers(0, 3, len(vectors))
+    asked = np.concatenate([np.arange(0, len(vectors), 9), [len(vectors) - 1]])
+    own = (vectors[asked] ** 2).sum(axis=1)
+    lows = np.column_stack([np.full(len(asked), -np.inf), own // 2, np.full(len(asked), np.inf)])
+    highs = np.column_stack([np.full(len(asked), np.inf), own - 1000, np.full(len(asked), -np.inf)])
+    expected = []
+    for q, row in enumerate(asked):
+        scores = vectors @ vectors[row]
+        counts = ((labels == labels[row]) == same_label) & (ids != ids[row])
+        for w in range(3):
+            within = np.flatnonzero(counts & (scores >= lows[q, w]) & (scores <= highs[q, w]))
+            best = within[np.lexsort((ids[within], -scores[within]))[:4]]
+            expected += [(q, w, ids[i], scores[i]) for i in best]
+    found = CoverTree(ids, labels, vectors).search(vectors[asked], ids[asked], labels[asked], same_label, lows, highs, 4)
+    assert list(zip(*found)) == expected
+    nothing = CoverTree(ids[:0], labels[:0], vectors[:0]).search(vectors[:2], ids[:2], labels[:2], same_label, lows[:2], highs[:2], 4)
+    assert [len(part) for part in nothing] == [0] * 4
+
+
 def test_hard_negatives_equal_all_pairs(spark):
     rng = np.random.default_rng(4)
     near = rng.normal(size=6)
