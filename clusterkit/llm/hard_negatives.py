op11_hard_negatives: check and round each vector once per read

Symptom: Preparing the vectors cost more JVM time than anything else in the search for hard negatives.
Evidence: Filters on the rounded vectors made Spark check and round every vector three times in each of four reads; the plan shows the expressions copied into the filter. the profiler counted 287 JVM CPU seconds per GB and 205,142 rows read over 51,282 vectors.
Fix: Rows are filtered by their given vectors and rounded afterwards. Rows that are no anchors are dropped before their vectors are checked, and the anchors are stored for both visits of the trees instead of being derived twice.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 201 -> 168 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.10 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 5343 -> 987 s, shuffle 1.73 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.00 GB, longest task 220 -> 38 s, peak JVM execution memory of a task 338 -> 338 MB; with hot keys, at 0.6 GB of input CPU 204 -> 151 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.09 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -89,20 +89,21 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, label: str = "label",
     dimension. Of rows that repeat an id one counts, that with the least label and vector. A positive
     below zero has no negatives.
     """
-    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = (vectors.select(F.col(vec_id).cast("long").alias("id"), F.col(label).cast("long").alias("label"),
-                             F.coalesce(is_anchor, F.lit(False)).alias("is_anchor"),
-                             F.when(finite, F.transform(vector, lambda x: F.floor(SCALE * x.cast("double"))
-                                                        .cast("double"))).alias("vector"))
-              .where("id is not null and label is not null and vector is not null")
-              .withColumn("size", F.size("vector").cast("long")).where("size > 0"))
+    finite = F.forall("vector", lambda x: F.abs(x) < float("inf"))  # Neither null nor NaN is below infinity.
+    whole = F.transform("vector", lambda x: F.floor(SCALE * x.cast("double")).cast("double"))
+    labelled = (vectors.select(F.col(vec_id).cast("long").alias("id"), F.col(label).cast("long").alias("label"),
+                               F.coalesce(is_anchor, F.lit(False)).alias("is_anchor"), F.col(vector).alias("vector"),
+                               F.size(vector).cast("long").alias("size"))
+                .where("id is not null and label is not null and size > 0"))
+    # Filters look at the vectors as given; they are rounded once, and only in rows that stay.
+    usable = labelled.where(finite)
     total, asked = usable.agg(F.count(F.lit(1)), F.count_if("is_anchor")).first()
     blocks, anchor_blocks = max(1, -(-total // block_vectors)), max(1, -(-asked // BLOCK_ANCHORS))
     # Rows of one id share a block, so that each block can tell its repeated ids by itself.
-    trees = stored(usable.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))).groupBy("size", "block")
-                   .applyInArrow(_plant, "size long, block long, tree binary"), "cover-trees")
-    anchors = (usable.where("is_anchor").groupBy("id").agg(F.min(F.struct("label", "vector", "size")).alias("a"))
-               .select("id", "a.*"))
+    trees = stored(usable.withColumn("vector", whole).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
+                   .groupBy("size", "block").applyInArrow(_plant, "size long, block long, tree binary"), "cover-trees")
+    anchors = stored(labelled.where("is_anchor").where(finite).withColumn("vector", whole).groupBy("id")
+                     .agg(F.min(F.struct("label", "vector", "size")).alias("a")).select("id", "a.*"), "anchors")
 
     anywhere = F.array(F.struct(F.lit(0).cast("long").alias("window"), F.lit(float("-inf")).alias("low"),
                                 F.lit(float("inf")).alias("high")))

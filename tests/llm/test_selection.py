@@ -160,3 +160,17 @@ def test_hard_negatives_equal_all_pairs(spark):
     got = hard_negatives(df, F.col("vec_id") % 4 == 0, block_vectors=400)
     assert sorted(map(tuple, got.collect())) == sorted(expected)
     assert hard_negatives(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_hard_negatives_read_their_vectors_three_times(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = [(i, i % 2, [1.0, i / 50]) for i in range(50)] + [(50, 1, None), (51, 1, [None, 1.0]), (7, 1, [1.0, 0.0])]
+    df = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), "vec_id long, label int, embedding array<float>")
+    found = hard_negatives(df, F.col("vec_id") < 10).collect()
+    assert {r["anchor_id"] for r in found} == set(range(10))
+    assert read.value <= 3 * len(rows)  # to count them, to build trees, and for the anchors
