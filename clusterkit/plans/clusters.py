pca_2d: scale the training rows once for k-means and PCA

Symptom: The map of songs on principal components read and scaled its feature rows again for almost every step of the two fits.
Evidence: Spark's event log shows eight stages that scan feature_rows in full, one of them twice; the profiler counted 2,532,543 rows read for a table of 120,080 and 614 JVM CPU seconds per GB.
Fix: The scaled training vectors are persisted in memory and on disk until both fits are done, as the sweep over k does. MLlib then keeps no copy of them of its own.
Effect: at 1 GB of input CPU 473 -> 326 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.93 -> 8.53 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 1699 -> 919 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 44.85 -> 48.48 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 475 -> 441 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.92 -> 8.53 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -13,11 +13,12 @@ from dataclasses import dataclass
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from clusterkit.operators.clustering import ClusterModel, fit_kmeans
 from clusterkit.operators.projection import Components, fit_pca
 from clusterkit.operators.scaling import FeatureRanges, train_rows, with_scaled
-from clusterkit.schema import MODEL_INPUTS, SPLIT_SET, TRAIN_SET
+from clusterkit.schema import KEY, MODEL_INPUTS, SPLIT_SET, TRAIN_SET
 
 
 @dataclass
@@ -55,13 +56,19 @@ def cluster_and_project(features: DataFrame, k: int = 4, seed: int = 123,
     """``cluster_features`` plus the top principal components of the scaled train rows.
 
     The k-means and PCA fits read the same scaled training rows but do not depend
-    on each other, so they are submitted together.
+    on each other, so they are submitted together. Both pass over the rows several
+    times, so their vectors are persisted until both are done.
     """
     ranges, scaled = scale_features(features, inputs)
-    train = scaled.where(F.col(SPLIT_SET) == TRAIN_SET)
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        inherit = inheritable_thread_target(train.sparkSession)
-        model_future = pool.submit(inherit(fit_kmeans), train, k, seed)
-        pca_future = pool.submit(inherit(fit_pca), train, components)
-        model, comps = model_future.result(), pca_future.result()
+    train = (scaled.where(F.col(SPLIT_SET) == TRAIN_SET).select(KEY, "features")
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        train.count()  # Fills the store, so that the fits do not both scale the rows.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            inherit = inheritable_thread_target(train.sparkSession)
+            model_future = pool.submit(inherit(fit_kmeans), train, k, seed)
+            pca_future = pool.submit(inherit(fit_pca), train, components)
+            model, comps = model_future.result(), pca_future.result()
+    finally:
+        train.unpersist()
     return ClusteredFeatures(ranges, model, model.assign(scaled)), comps

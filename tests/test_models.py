@@ -14,7 +14,7 @@ from clusterkit.operators.scaling import FeatureRanges
 from clusterkit.operators.silhouette import mean_distances, mean_silhouette, with_silhouette
 from clusterkit.operators.terms import crosstab, top_terms, top_terms_grid
 from clusterkit.plans import find_k
-from clusterkit.plans.clusters import cluster_features, scale_features
+from clusterkit.plans.clusters import cluster_and_project, cluster_features, scale_features
 from clusterkit.queries import models as qm
 from clusterkit.schema import MODEL_INPUTS, SPLIT_SET, TRAIN_SET
 from clusterkit.sources.tables import feature_rows
@@ -135,6 +135,27 @@ def test_pca_matches_numpy_eigh(spark, sf001):
     assert np.allclose(covariance_matrix(train), cov, atol=1e-10)
 
 
+def test_both_fits_share_one_pass_over_the_features(spark, sf001):
+    features = feature_rows(spark, sf001)
+    rows = features.collect()
+    rows += [rows[0], rows[0], type(rows[0])(*[None, *rows[1][1:]])]  # a repeated row, and one without filename
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    table = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), features.schema)
+    persisted = spark.sparkContext._jsc.getPersistentRDDs().size()
+    fitted, comps = cluster_and_project(table)
+    assert read.value == 2 * len(rows)  # for the ranges, and for the scaled rows
+    plain = spark.createDataFrame(rows, features.schema).repartition(1)
+    train = scale_features(plain)[1].where(F.col(SPLIT_SET) == TRAIN_SET)
+    assert np.allclose(comps.vectors, fit_pca(train).vectors)
+    assert sum(fitted.model.train_sizes) == fitted.train.count() == train.count()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= persisted
+
+
 def test_pca_2d_equals_first_two_of_3d(spark, sf001):
     two = {r["filename"]: (r["pc1"], r["pc2"]) for r in qm.pca_2d(spark, sf001).collect()}
     three = {r["filename"]: (r["pc1"], r["pc2"]) for r in qm.pca_3d(spark, sf001).collect()}
