@@ -156,6 +156,18 @@ def test_both_fits_share_one_pass_over_the_features(spark, sf001):
     assert spark.sparkContext._jsc.getPersistentRDDs().size() <= persisted
 
 
+def test_pca_3d_places_repeated_and_nameless_songs(spark, sf001, tmp_path):
+    features = feature_rows(spark, sf001)
+    song = features.where(F.col(SPLIT_SET) == TRAIN_SET).orderBy("filename").limit(1)
+    extra = song.unionAll(song.withColumn("filename", F.lit(None).cast("string")))
+    features.unionAll(extra).write.parquet(f"{tmp_path}/feature_rows.parquet")
+    got = qm.pca_3d(spark, str(tmp_path)).collect()
+    name = song.first()["filename"]
+    same = {tuple(r)[1:] for r in got if r["filename"] in (name, None)}
+    assert len(got) == features.where(F.col(SPLIT_SET) == TRAIN_SET).count() + 2
+    assert [r["filename"] for r in got].count(name) == 2 and len(same) == 1
+
+
 def test_pca_2d_equals_first_two_of_3d(spark, sf001):
     two = {r["filename"]: (r["pc1"], r["pc2"]) for r in qm.pca_2d(spark, sf001).collect()}
     three = {r["filename"]: (r["pc1"], r["pc2"]) for r in qm.pca_3d(spark, sf001).collect()}
